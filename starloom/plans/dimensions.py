@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numeric import exact_mean, to_decimal
+from starloom.functions.sqltext import double_to_decimal, exact_mean_sql
 from starloom.functions.timeparse import date_key, day_name, day_of_week_sunday_zero, month_name
 from starloom.operators.dedup import keep_first, latest_by_time
 from starloom.operators.surrogate import assign_surrogate_keys
@@ -129,3 +130,57 @@ def product_attributes(staged: DataFrame) -> DataFrame:
 def build_dim_product(staged: DataFrame) -> DataFrame:
     """The product dimension, type 1, keyed 1..n in product id order."""
     return assign_surrogate_keys(product_attributes(staged), [F.col("product_id")], "product_sk")
+
+
+# Reference SQL for each dimension, as the body of a common table expression over ``staged``.
+
+DIM_DATE_SQL = """
+SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_id, CAST(d AS DATE) AS full_date,
+       CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, strftime(d, '%B') AS month_name,
+       CAST(quarter(d) AS INTEGER) AS quarter, CAST(dayofweek(d) AS INTEGER) AS day_of_week, strftime(d, '%A') AS day_name
+FROM (
+  SELECT unnest(generate_series(CAST(min(CAST(order_date_dateorders AS DATE)) AS TIMESTAMP),
+                                CAST(max(CAST(order_date_dateorders AS DATE)) AS TIMESTAMP), INTERVAL 1 DAY)) AS d
+  FROM staged
+)
+"""
+
+DIM_GEOGRAPHY_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY order_country, order_region, order_city) AS BIGINT) AS geography_id,
+       order_city, order_state, order_country, order_region, market, latitude, longitude
+FROM (
+  SELECT order_city, order_country, order_region, min(order_state) AS order_state, min(market) AS market,
+         CAST({exact_mean_sql(double_to_decimal('latitude', 38, COORDINATE_SCALE), COORDINATE_SCALE, 4)} AS DECIMAL(9,4)) AS latitude,
+         CAST({exact_mean_sql(double_to_decimal('longitude', 38, COORDINATE_SCALE), COORDINATE_SCALE, 4)} AS DECIMAL(9,4)) AS longitude
+  FROM staged
+  WHERE order_city IS NOT NULL AND order_country IS NOT NULL AND order_region IS NOT NULL
+  GROUP BY order_city, order_country, order_region
+)
+"""
+
+DIM_SHIPPING_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY shipping_mode NULLS LAST, delivery_status NULLS LAST,
+                                 days_for_shipment_scheduled NULLS LAST, days_for_shipping_real NULLS LAST) AS BIGINT) AS shipping_id,
+       shipping_mode, delivery_status, days_for_shipment_scheduled, days_for_shipping_real,
+       days_for_shipping_real - days_for_shipment_scheduled AS delay_days
+FROM (SELECT DISTINCT shipping_mode, delivery_status, days_for_shipment_scheduled, days_for_shipping_real FROM staged)
+"""
+
+DIM_CUSTOMER_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY customer_id) AS BIGINT) AS customer_sk, customer_id,
+       customer_fname || ' ' || customer_lname AS customer_name, customer_segment AS segment, customer_city AS city,
+       customer_state AS state, customer_country AS country, CAST(CAST(customer_zipcode AS BIGINT) AS VARCHAR) AS zipcode
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY order_date_dateorders DESC NULLS FIRST, order_item_id DESC) AS __rn
+  FROM staged WHERE customer_id IS NOT NULL
+) WHERE __rn = 1
+"""
+
+DIM_PRODUCT_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY product_card_id) AS BIGINT) AS product_sk, product_card_id AS product_id,
+       product_name, category_name, department_name, {double_to_decimal('product_price', 10, 2)} AS product_price
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_card_id ORDER BY order_date_dateorders DESC NULLS FIRST, order_item_id DESC) AS __rn
+  FROM staged WHERE product_card_id IS NOT NULL
+) WHERE __rn = 1
+"""

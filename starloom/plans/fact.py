@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numeric import to_decimal
+from starloom.functions.sqltext import double_to_decimal
 from starloom.functions.timeparse import date_key
 from starloom.plans.dimensions import GEOGRAPHY_KEY, SHIPPING_KEY
 
@@ -84,3 +85,32 @@ def load_fact_orders(
     """One fact row per staged line that has both a customer and a product."""
     linked = link_dimensions(staged, dim_customer, dim_product, dim_geography, dim_shipping)
     return fact_measures(linked).select(*FACT_COLUMNS)
+
+
+# Reference SQL for the fact, as the body of a common table expression over ``staged`` and the
+# five dimension expressions.
+
+FACT_ORDERS_SQL = f"""
+SELECT s.order_item_id, s.order_id, c.customer_sk, p.product_sk,
+       CAST(strftime(CAST(s.order_date_dateorders AS DATE), '%Y%m%d') AS INTEGER) AS date_id,
+       g.geography_id, sh.shipping_id,
+       CAST(s.order_item_quantity AS INTEGER) AS quantity,
+       {double_to_decimal('s.order_item_product_price', 10, 2)} AS unit_price,
+       {double_to_decimal('s.order_item_discount', 10, 2)} AS discount_amount,
+       {double_to_decimal('s.order_item_discount_rate', 6, 4)} AS discount_rate,
+       {double_to_decimal('s.order_item_total', 12, 2)} AS line_total,
+       {double_to_decimal('s.sales', 12, 2)} AS sales,
+       {double_to_decimal('s.benefit_per_order', 12, 2)} AS benefit,
+       {double_to_decimal('s.order_profit_per_order', 12, 2)} AS profit,
+       {double_to_decimal('s.order_item_profit_ratio', 6, 4)} AS profit_ratio,
+       CAST(s.late_delivery_risk AS INTEGER) AS late_delivery_risk,
+       s.order_status, s.type AS payment_type
+FROM staged s
+JOIN dim_customer c ON s.customer_id = c.customer_id
+JOIN dim_product p ON s.product_card_id = p.product_id
+LEFT JOIN dim_geography g
+  ON s.order_city = g.order_city AND s.order_country = g.order_country AND s.order_region = g.order_region
+LEFT JOIN dim_shipping sh
+  ON s.shipping_mode = sh.shipping_mode AND s.delivery_status = sh.delivery_status
+ AND s.days_for_shipment_scheduled = sh.days_for_shipment_scheduled AND s.days_for_shipping_real = sh.days_for_shipping_real
+"""

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numeric import exact_mean, exact_sum
+from starloom.functions.sqltext import exact_mean_sql
+from starloom.plans.star_sql import warehouse_sql
 
 
 def mart_delivery_performance(fact: DataFrame, dim_geography: DataFrame, dim_shipping: DataFrame) -> DataFrame:
@@ -92,3 +94,69 @@ def mart_fact_reconciliation(
         F.col("fact_lines").cast("bigint").alias("fact_lines"),
         (F.col("fact_lines") - F.coalesce(F.col("mart_lines"), F.lit(0))).cast("bigint").alias("missing_lines"),
     )
+
+
+# Reference SQL of the marts, as common table expressions over the star schema's tables.
+
+MART_DELIVERY_PERFORMANCE_CTE = f"""
+SELECT g.market, g.order_region, s.shipping_mode, s.delivery_status,
+       count(*) AS total_orders, CAST(sum(f.late_delivery_risk) AS BIGINT) AS late_orders,
+       {exact_mean_sql('f.late_delivery_risk', 0, 1, 100)} AS late_rate_pct,
+       {exact_mean_sql('s.delay_days', 0, 2)} AS avg_delay_days,
+       CAST(min(s.delay_days) AS BIGINT) AS min_delay_days, CAST(max(s.delay_days) AS BIGINT) AS max_delay_days
+FROM fact_orders f
+JOIN dim_geography g ON f.geography_id = g.geography_id
+JOIN dim_shipping s ON f.shipping_id = s.shipping_id
+GROUP BY g.market, g.order_region, s.shipping_mode, s.delivery_status
+"""
+
+MART_PRODUCT_PROFITABILITY_CTE = f"""
+SELECT p.department_name, p.category_name, count(*) AS total_orders,
+       CAST(sum(f.quantity) AS BIGINT) AS total_units_sold,
+       CAST(sum(f.sales) AS DECIMAL(38,2)) AS total_revenue, CAST(sum(f.profit) AS DECIMAL(38,2)) AS total_profit,
+       {exact_mean_sql('f.profit', 2, 2)} AS avg_profit_per_order,
+       {exact_mean_sql('f.profit_ratio', 4, 1, 100)} AS avg_margin_pct,
+       {exact_mean_sql('f.discount_rate', 4, 1, 100)} AS avg_discount_pct
+FROM fact_orders f
+JOIN dim_product p ON f.product_sk = p.product_sk
+GROUP BY p.department_name, p.category_name
+"""
+
+MART_MONTHLY_REVENUE_CTE = f"""
+SELECT d.year, d.month, d.month_name, d.quarter, g.market,
+       count(DISTINCT f.order_id) AS total_orders, count(*) AS total_line_items,
+       CAST(sum(f.sales) AS DECIMAL(38,2)) AS total_revenue, CAST(sum(f.profit) AS DECIMAL(38,2)) AS total_profit,
+       {exact_mean_sql('f.profit_ratio', 4, 1, 100)} AS avg_margin_pct,
+       {exact_mean_sql('f.discount_rate', 4, 1, 100)} AS avg_discount_pct,
+       CAST(sum(f.late_delivery_risk) AS BIGINT) AS late_deliveries
+FROM fact_orders f
+JOIN dim_date d ON f.date_id = d.date_id
+JOIN dim_geography g ON f.geography_id = g.geography_id
+GROUP BY d.year, d.month, d.month_name, d.quarter, g.market
+"""
+
+MART_CTES = [
+    ("mart_delivery_performance", MART_DELIVERY_PERFORMANCE_CTE),
+    ("mart_product_profitability", MART_PRODUCT_PROFITABILITY_CTE),
+    ("mart_monthly_revenue", MART_MONTHLY_REVENUE_CTE),
+]
+
+
+def marts_sql(select: str) -> str:
+    """A reference query over the star schema and the three marts."""
+    return warehouse_sql(select, MART_CTES)
+
+
+MART_DELIVERY_PERFORMANCE_SQL = marts_sql("SELECT * FROM mart_delivery_performance")
+MART_PRODUCT_PROFITABILITY_SQL = marts_sql("SELECT * FROM mart_product_profitability")
+MART_MONTHLY_REVENUE_SQL = marts_sql("SELECT * FROM mart_monthly_revenue")
+
+MART_FACT_RECONCILIATION_SQL = marts_sql("""
+SELECT m.mart, CAST(coalesce(m.mart_lines, 0) AS BIGINT) AS mart_lines, f.fact_lines,
+       CAST(f.fact_lines - coalesce(m.mart_lines, 0) AS BIGINT) AS missing_lines
+FROM (
+  SELECT 'mart_delivery_performance' AS mart, sum(total_orders) AS mart_lines FROM mart_delivery_performance
+  UNION ALL SELECT 'mart_product_profitability', sum(total_orders) FROM mart_product_profitability
+  UNION ALL SELECT 'mart_monthly_revenue', sum(total_line_items) FROM mart_monthly_revenue
+) m, (SELECT count(*) AS fact_lines FROM fact_orders) f
+""")

@@ -13,6 +13,8 @@ from starloom.operators.checks import joined_key_text, repeated_keys, rule_count
 from starloom.operators.dedup import first_ties
 from starloom.operators.frames import combine_single_rows, union_all
 from starloom.plans.dimensions import GEOGRAPHY_KEY, SHIPPING_KEY
+from starloom.plans.marts import marts_sql
+from starloom.plans.star_sql import warehouse_sql
 from starloom.plans.warehouse import Warehouse
 from starloom.sources.tables import SOURCE_COLUMN_NAMES
 
@@ -256,3 +258,134 @@ def measure_range_violations(staged: DataFrame) -> DataFrame:
     )
     exploded = staged.select("order_item_id", F.explode(F.filter(found, lambda x: x.isNotNull())).alias("__v"))
     return exploded.select("order_item_id", "__v.rule", "__v.value")
+
+
+# Reference SQL of the checks.
+
+_LOCATED = "order_city IS NOT NULL AND order_country IS NOT NULL AND order_region IS NOT NULL"
+
+FANOUT_DIAGNOSIS_SQL = warehouse_sql("""
+SELECT s.order_item_id, count(*) AS match_count
+FROM staged s
+JOIN dim_customer c ON s.customer_id = c.customer_id
+JOIN dim_product p ON s.product_card_id = p.product_id
+LEFT JOIN dim_geography g
+  ON s.order_city = g.order_city AND s.order_country = g.order_country AND s.order_region = g.order_region
+LEFT JOIN dim_shipping sh
+  ON s.shipping_mode = sh.shipping_mode AND s.delivery_status = sh.delivery_status
+ AND s.days_for_shipment_scheduled = sh.days_for_shipment_scheduled AND s.days_for_shipping_real = sh.days_for_shipping_real
+GROUP BY s.order_item_id HAVING count(*) > 1
+ORDER BY match_count DESC, s.order_item_id LIMIT 10
+""")
+
+DUPLICATE_DIMENSION_KEYS_SQL = warehouse_sql("""
+SELECT 'customer' AS dimension, coalesce(CAST(customer_id AS VARCHAR), '') AS natural_key, count(*) AS versions
+FROM dim_customer GROUP BY customer_id HAVING count(*) > 1
+UNION ALL
+SELECT 'product', coalesce(CAST(product_id AS VARCHAR), ''), count(*) FROM dim_product GROUP BY product_id HAVING count(*) > 1
+UNION ALL
+SELECT 'geography', concat_ws('|', coalesce(order_city, ''), coalesce(order_country, ''), coalesce(order_region, '')), count(*)
+FROM dim_geography GROUP BY order_city, order_country, order_region HAVING count(*) > 1
+UNION ALL
+SELECT 'shipping', concat_ws('|', coalesce(shipping_mode, ''), coalesce(delivery_status, ''),
+       coalesce(CAST(days_for_shipment_scheduled AS VARCHAR), ''), coalesce(CAST(days_for_shipping_real AS VARCHAR), '')), count(*)
+FROM dim_shipping GROUP BY shipping_mode, delivery_status, days_for_shipment_scheduled, days_for_shipping_real HAVING count(*) > 1
+""")
+
+ORPHAN_FACT_COUNT_SQL = warehouse_sql(
+    "SELECT count_if(customer_sk IS NULL OR product_sk IS NULL) AS orphaned_rows FROM fact_orders"
+)
+
+FACT_CONSTRAINT_VALIDATION_SQL = warehouse_sql(f"""
+SELECT 'pk_duplicate' AS rule, count(*) - count(DISTINCT order_item_id) AS violations FROM fact_orders
+UNION ALL SELECT 'pk_null', count_if(order_item_id IS NULL) FROM fact_orders
+UNION ALL SELECT 'customer_sk_null', count_if(customer_sk IS NULL) FROM fact_orders
+UNION ALL SELECT 'product_sk_null', count_if(product_sk IS NULL) FROM fact_orders
+UNION ALL SELECT 'fk_customer', count(*) FROM fact_orders f
+  WHERE f.customer_sk IS NOT NULL AND f.customer_sk NOT IN (SELECT customer_sk FROM dim_customer WHERE customer_sk IS NOT NULL)
+UNION ALL SELECT 'fk_product', count(*) FROM fact_orders f
+  WHERE f.product_sk IS NOT NULL AND f.product_sk NOT IN (SELECT product_sk FROM dim_product WHERE product_sk IS NOT NULL)
+UNION ALL SELECT 'fk_date', count(*) FROM fact_orders f
+  WHERE f.date_id IS NOT NULL AND f.date_id NOT IN (SELECT date_id FROM dim_date WHERE date_id IS NOT NULL)
+UNION ALL SELECT 'fk_geography', count(*) FROM fact_orders f
+  WHERE f.geography_id IS NOT NULL AND f.geography_id NOT IN (SELECT geography_id FROM dim_geography WHERE geography_id IS NOT NULL)
+UNION ALL SELECT 'fk_shipping', count(*) FROM fact_orders f
+  WHERE f.shipping_id IS NOT NULL AND f.shipping_id NOT IN (SELECT shipping_id FROM dim_shipping WHERE shipping_id IS NOT NULL)
+UNION ALL SELECT 'status_too_long', count_if(length(order_status) > {FACT_TEXT_LIMIT}) FROM fact_orders
+UNION ALL SELECT 'payment_type_too_long', count_if(length(payment_type) > {FACT_TEXT_LIMIT}) FROM fact_orders
+""")
+
+TABLE_ROW_CENSUS_SQL = marts_sql("""
+SELECT 'staging.stg_orders' AS table_name, count(*) AS "rows" FROM staged
+UNION ALL SELECT 'warehouse.dim_customer', count(*) FROM dim_customer
+UNION ALL SELECT 'warehouse.dim_product', count(*) FROM dim_product
+UNION ALL SELECT 'warehouse.dim_date', count(*) FROM dim_date
+UNION ALL SELECT 'warehouse.dim_geography', count(*) FROM dim_geography
+UNION ALL SELECT 'warehouse.dim_shipping', count(*) FROM dim_shipping
+UNION ALL SELECT 'warehouse.fact_orders', count(*) FROM fact_orders
+UNION ALL SELECT 'marts.mart_delivery_performance', count(*) FROM mart_delivery_performance
+UNION ALL SELECT 'marts.mart_product_profitability', count(*) FROM mart_product_profitability
+UNION ALL SELECT 'marts.mart_monthly_revenue', count(*) FROM mart_monthly_revenue
+""")
+
+STAGED_VS_FACT_RECONCILIATION_SQL = warehouse_sql("""
+SELECT s.staged_rows, s.dropped_no_customer, s.dropped_no_product, f.fact_rows,
+       f.facts_without_date, f.facts_without_geography, f.facts_without_shipping
+FROM (SELECT count(*) AS staged_rows, count_if(customer_id IS NULL) AS dropped_no_customer,
+             count_if(customer_id IS NOT NULL AND product_card_id IS NULL) AS dropped_no_product FROM staged) s,
+     (SELECT count(*) AS fact_rows, count_if(date_id IS NULL) AS facts_without_date,
+             count_if(geography_id IS NULL) AS facts_without_geography,
+             count_if(shipping_id IS NULL) AS facts_without_shipping FROM fact_orders) f
+""")
+
+CITY_STATE_DEPENDENCY_SQL = warehouse_sql(f"""
+SELECT order_city, order_country, order_region, count(DISTINCT order_state) AS state_count
+FROM staged WHERE {_LOCATED}
+GROUP BY order_city, order_country, order_region HAVING count(DISTINCT order_state) > 1
+""")
+
+LOCATION_MARKET_CONFLICTS_SQL = warehouse_sql(f"""
+SELECT order_city, order_country, order_region, count(DISTINCT market) AS markets, min(market) AS chosen_market
+FROM staged WHERE {_LOCATED}
+GROUP BY order_city, order_country, order_region HAVING count(DISTINCT market) > 1
+""")
+
+GEOGRAPHY_COORDINATE_FANOUT_SQL = warehouse_sql(f"""
+SELECT order_city, order_country, order_region, count(*) AS lines,
+       count(DISTINCT struct_pack(a := latitude, b := longitude)) AS coordinate_variants,
+       count(DISTINCT struct_pack(a := order_state, b := market)) AS state_market_variants
+FROM staged WHERE {_LOCATED}
+GROUP BY order_city, order_country, order_region
+""")
+
+CUSTOMER_ID_CONSISTENCY_SQL = warehouse_sql("""
+SELECT order_item_id, customer_id, order_customer_id FROM staged
+WHERE customer_id IS DISTINCT FROM order_customer_id
+""")
+
+CUSTOMER_LATEST_TIE_CONFLICTS_SQL = warehouse_sql(f"""
+SELECT customer_id, count(*) AS tied_lines,
+       count(DISTINCT struct_pack({', '.join(f'{c} := {c}' for c in CUSTOMER_ATTRIBUTES)})) AS versions
+FROM (
+  SELECT *, rank() OVER (PARTITION BY customer_id ORDER BY order_date_dateorders DESC NULLS FIRST) AS __rk
+  FROM staged WHERE customer_id IS NOT NULL
+) WHERE __rk = 1
+GROUP BY customer_id
+HAVING count(*) > 1 AND count(DISTINCT struct_pack({', '.join(f'{c} := {c}' for c in CUSTOMER_ATTRIBUTES)})) > 1
+""")
+
+DUPLICATE_ITEM_IDS_SQL = f"""
+SELECT order_item_id, count(*) AS copies,
+       count(DISTINCT struct_pack({', '.join(f'{c} := {c}' for c in SOURCE_COLUMN_NAMES if c != 'order_item_id')})) > 1 AS differing
+FROM order_lines GROUP BY order_item_id HAVING count(*) > 1
+"""
+
+MEASURE_RANGE_VIOLATIONS_SQL = warehouse_sql("""
+SELECT order_item_id, 'discount_rate_range' AS rule, CAST(order_item_discount_rate AS DOUBLE) AS value FROM staged
+WHERE order_item_discount_rate < 0 OR order_item_discount_rate > 1
+UNION ALL
+SELECT order_item_id, 'quantity_not_positive', CAST(order_item_quantity AS DOUBLE) FROM staged WHERE order_item_quantity < 1
+UNION ALL
+SELECT order_item_id, 'late_flag_not_binary', CAST(late_delivery_risk AS DOUBLE) FROM staged
+WHERE late_delivery_risk NOT IN (0, 1)
+""")

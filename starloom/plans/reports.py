@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.numeric import exact_mean, exact_sum, rounded_ratio
+from starloom.functions.sqltext import double_to_decimal, exact_mean_sql, ratio_sql
+from starloom.plans.marts import marts_sql
+from starloom.plans.star_sql import warehouse_sql
 
 # Places kept when a double measure of the staged lines is summed as an exact decimal.
 DOUBLE_SCALE = 10
@@ -239,3 +242,129 @@ __all__ = [
     "segment_revenue_flat_vs_star", "shipping_listing", "shipping_mode_delay_summary",
     "market_revenue_totals", "late_risk_share", "order_status_profile",
 ]
+
+
+# Reference SQL of the reports, over the star schema and the marts.
+
+LATE_RATE_RANKING_SQL = marts_sql("""
+SELECT market, order_region, shipping_mode, delivery_status, late_rate_pct, avg_delay_days
+FROM mart_delivery_performance ORDER BY late_rate_pct DESC NULLS FIRST
+""")
+
+CATEGORY_PROFIT_RANKING_SQL = marts_sql("""
+SELECT department_name, category_name, total_profit, avg_margin_pct
+FROM mart_product_profitability ORDER BY total_profit DESC NULLS FIRST
+""")
+
+TOP_FIVE_CATEGORIES_SQL = marts_sql("""
+SELECT category_name, total_profit, avg_margin_pct FROM mart_product_profitability
+ORDER BY total_profit DESC NULLS LAST, category_name ASC NULLS LAST, department_name ASC NULLS LAST LIMIT 5
+""")
+
+MONTHLY_TREND_REPORT_SQL = marts_sql("""
+SELECT year, month, market, total_revenue, total_profit FROM mart_monthly_revenue
+ORDER BY year NULLS LAST, month NULLS LAST, total_revenue DESC NULLS FIRST
+""")
+
+LATENESS_BY_MODE_SQL = marts_sql(f"""
+SELECT shipping_mode, CAST(sum(total_orders) AS BIGINT) AS total_orders, CAST(sum(late_orders) AS BIGINT) AS late_orders,
+       {exact_mean_sql('late_rate_pct', 1, 1)} AS late_rate_pct,
+       {exact_mean_sql('avg_delay_days', 2, 2)} AS avg_delay
+FROM mart_delivery_performance GROUP BY shipping_mode ORDER BY late_rate_pct DESC NULLS FIRST
+""")
+
+LINES_PER_YEAR_SQL = warehouse_sql("""
+SELECT d.year, count(*) AS orders FROM fact_orders f JOIN dim_date d ON f.date_id = d.date_id
+GROUP BY d.year ORDER BY d.year
+""")
+
+YEARLY_TOTALS_SQL = warehouse_sql("""
+SELECT d.year, count(*) AS orders,
+       CAST(round(sum(f.sales), 0) AS DECIMAL(38,0)) AS total_revenue,
+       CAST(round(sum(f.profit), 0) AS DECIMAL(38,0)) AS total_profit
+FROM fact_orders f JOIN dim_date d ON f.date_id = d.date_id
+GROUP BY d.year ORDER BY d.year
+""")
+
+SEGMENT_REVENUE_FLAT_CTE = f"""
+SELECT market, CAST(year(order_date_dateorders) AS INTEGER) AS year, customer_segment,
+       CAST(round(sum({double_to_decimal('sales', 38, DOUBLE_SCALE)}), 2) AS DECIMAL(38,2)) AS revenue,
+       {exact_mean_sql('late_delivery_risk', 0, 1, 100)} AS late_rate_pct
+FROM staged WHERE order_date_dateorders IS NOT NULL
+GROUP BY market, year(order_date_dateorders), customer_segment
+"""
+
+SEGMENT_REVENUE_STAR_CTE = f"""
+SELECT g.market, d.year, c.segment AS customer_segment,
+       CAST(round(sum(f.sales), 2) AS DECIMAL(38,2)) AS revenue,
+       {exact_mean_sql('f.late_delivery_risk', 0, 1, 100)} AS late_rate_pct
+FROM fact_orders f
+JOIN dim_date d ON f.date_id = d.date_id
+JOIN dim_geography g ON f.geography_id = g.geography_id
+JOIN dim_customer c ON f.customer_sk = c.customer_sk
+GROUP BY g.market, d.year, c.segment
+"""
+
+SEGMENT_REVENUE_FLAT_SQL = warehouse_sql(
+    "SELECT * FROM segment_revenue_flat ORDER BY year NULLS LAST, market NULLS LAST, revenue DESC NULLS FIRST",
+    [("segment_revenue_flat", SEGMENT_REVENUE_FLAT_CTE)],
+)
+
+SEGMENT_REVENUE_STAR_SQL = warehouse_sql(
+    "SELECT * FROM segment_revenue_star ORDER BY year NULLS LAST, market NULLS LAST, revenue DESC NULLS FIRST",
+    [("segment_revenue_star", SEGMENT_REVENUE_STAR_CTE)],
+)
+
+SEGMENT_REVENUE_FLAT_VS_STAR_SQL = warehouse_sql(
+    """
+SELECT CASE WHEN f.__in THEN f.market ELSE s.market END AS market,
+       CASE WHEN f.__in THEN f.year ELSE s.year END AS year,
+       CASE WHEN f.__in THEN f.customer_segment ELSE s.customer_segment END AS customer_segment,
+       f.revenue AS flat_revenue, s.revenue AS star_revenue,
+       f.late_rate_pct AS flat_late_rate_pct, s.late_rate_pct AS star_late_rate_pct,
+       CAST(coalesce(f.revenue, 0) - coalesce(s.revenue, 0) AS DECIMAL(38,2)) AS revenue_gap
+FROM (SELECT *, true AS __in FROM segment_revenue_flat) f
+FULL OUTER JOIN (SELECT *, true AS __in FROM segment_revenue_star) s
+  ON f.market IS NOT DISTINCT FROM s.market AND f.year IS NOT DISTINCT FROM s.year
+ AND f.customer_segment IS NOT DISTINCT FROM s.customer_segment
+WHERE f.__in IS NULL OR s.__in IS NULL
+   OR f.revenue IS DISTINCT FROM s.revenue OR f.late_rate_pct IS DISTINCT FROM s.late_rate_pct
+""",
+    [("segment_revenue_flat", SEGMENT_REVENUE_FLAT_CTE), ("segment_revenue_star", SEGMENT_REVENUE_STAR_CTE)],
+)
+
+SHIPPING_LISTING_SQL = warehouse_sql("""
+SELECT shipping_mode, delivery_status, days_for_shipment_scheduled, days_for_shipping_real, delay_days
+FROM dim_shipping ORDER BY shipping_mode NULLS LAST, delay_days NULLS LAST
+""")
+
+SHIPPING_MODE_DELAY_SUMMARY_SQL = warehouse_sql(f"""
+SELECT s.shipping_mode, count(*) AS lines, CAST(sum(f.late_delivery_risk) AS BIGINT) AS late_lines,
+       {ratio_sql('sum(f.late_delivery_risk)', 'count(*)', 1, 100)} AS late_rate_pct,
+       {exact_mean_sql('s.delay_days', 0, 2)} AS avg_delay_days
+FROM fact_orders f JOIN dim_shipping s ON f.shipping_id = s.shipping_id
+GROUP BY s.shipping_mode
+""")
+
+MARKET_REVENUE_TOTALS_SQL = warehouse_sql("""
+SELECT g.market, count(*) AS lines, count(DISTINCT f.order_id) AS orders,
+       CAST(sum(f.sales) AS DECIMAL(38,2)) AS revenue, CAST(sum(f.profit) AS DECIMAL(38,2)) AS profit
+FROM fact_orders f JOIN dim_geography g ON f.geography_id = g.geography_id
+GROUP BY g.market
+""")
+
+LATE_RISK_SHARE_SQL = warehouse_sql(f"""
+SELECT count(*) AS lines, count_if(late_delivery_risk = 1) AS late_lines,
+       {ratio_sql('count_if(late_delivery_risk = 1)', 'count(*)', 1, 100)} AS late_share_pct
+FROM fact_orders
+""")
+
+ORDER_STATUS_PROFILE_SQL = warehouse_sql(f"""
+SELECT order_status, lines, orders, {ratio_sql('lines', 'sum(lines) OVER ()', 1, 100)} AS line_share_pct,
+       revenue, avg_profit_per_line
+FROM (
+  SELECT order_status, count(*) AS lines, count(DISTINCT order_id) AS orders,
+         CAST(sum(sales) AS DECIMAL(38,2)) AS revenue, {exact_mean_sql('profit', 2, 2)} AS avg_profit_per_line
+  FROM fact_orders GROUP BY order_status
+)
+""")

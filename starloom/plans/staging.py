@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numeric import rounded_ratio
+from starloom.functions.sqltext import ratio_sql
 from starloom.functions.timeparse import lenient_timestamp
 from starloom.operators.dedup import keep_last_by_position
 from starloom.operators.frames import combine_single_rows
@@ -91,3 +92,49 @@ def staging_null_profile(staged: DataFrame) -> DataFrame:
         F.col("__rows").cast("bigint").alias("rows"),
         rounded_ratio(F.col("null_count"), F.col("__rows"), 2, 0, times=100).cast("decimal(5,2)").alias("null_pct"),
     )
+
+
+# Reference SQL: the same staging rules stated in plain SQL over the ``order_lines`` table.
+
+ORDER_TIME_SQL = (
+    "CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}') "
+    "THEN try_strptime({c}, '%m/%d/%Y %H:%M') END"
+)
+
+
+def _staged_select_list() -> str:
+    cols = []
+    for c in STAGED_COLUMNS:
+        cols.append(f"{ORDER_TIME_SQL.format(c=c)} AS {c}" if c in TIME_COLUMNS else c)
+    return ", ".join(cols)
+
+
+STAGED_LINES_SQL = f"""
+SELECT {_staged_select_list()}
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY order_item_id ORDER BY source_file DESC, source_line DESC) AS __rn
+  FROM order_lines
+) WHERE __rn = 1
+"""
+
+STAGE_ORDER_LINES_SQL = f"WITH staged AS ({STAGED_LINES_SQL}) SELECT * FROM staged"
+
+TIMESTAMP_NULL_CENSUS_SQL = f"""
+SELECT count_if(({ORDER_TIME_SQL.format(c='order_date_dateorders')}) IS NULL) AS order_date_nulls,
+       count_if(({ORDER_TIME_SQL.format(c='shipping_date_dateorders')}) IS NULL) AS shipping_date_nulls
+FROM order_lines
+"""
+
+DEDUP_AUDIT_SQL = """
+SELECT count(*) AS rows_before,
+       count(DISTINCT order_item_id) AS rows_after,
+       count(*) - count(DISTINCT order_item_id) AS rows_removed
+FROM order_lines
+"""
+
+STAGING_NULL_PROFILE_SQL = f"WITH staged AS ({STAGED_LINES_SQL}) " + " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count_if({c} IS NULL) AS null_count, count(*) AS "rows",
+       CAST({ratio_sql(f"count_if({c} IS NULL)", "count(*)", 2, 100)} AS DECIMAL(5,2)) AS null_pct
+FROM staged"""
+    for c in STAGED_COLUMNS
+)

@@ -73,3 +73,4 @@ class Warehouse:
     @cached_property
     def mart_monthly_revenue(self) -> DataFrame:
         return marts.mart_monthly_revenue(self.fact, self.dim_date, self.dim_geography)
+
