@@ -217,3 +217,82 @@ def customer_latest_tie_conflicts(spark: SparkSession, folder: str) -> DataFrame
 
 def measure_range_violations(spark: SparkSession, folder: str) -> DataFrame:
     return quality.measure_range_violations(stage_order_lines(spark, folder))
+
+
+# Drop files
+
+
+def feed_header_normalization(spark: SparkSession, folder: str) -> DataFrame:
+    from starloom.plans import feed
+    from starloom.sources.tables import read_order_feed
+
+    return feed.feed_header_normalization(read_order_feed(spark, folder))
+
+
+def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    from starloom.plans import feed
+    from starloom.sources.tables import read_order_feed
+
+    return feed.feed_quarantine(read_order_feed(spark, folder))
+
+
+def ingest_feed_csv(spark: SparkSession, folder: str) -> DataFrame:
+    from starloom.plans import feed
+    from starloom.sources.tables import read_order_feed
+
+    return feed.ingest_feed_csv(read_order_feed(spark, folder))
+
+
+def feed_manifest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    from starloom.plans import feed
+    from starloom.sources.tables import read_feed_deliveries, read_order_feed
+
+    return feed.feed_manifest_reconciliation(read_order_feed(spark, folder), read_feed_deliveries(spark, folder))
+
+
+# Incremental loads
+
+
+def _feed_inputs(spark: SparkSession, folder: str):
+    from starloom.sources.tables import read_feed_deliveries, read_order_feed
+
+    return read_order_feed(spark, folder), read_feed_deliveries(spark, folder)
+
+
+def incremental_staging_by_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the stored incremental staging job from an empty state, with a watermark before all
+    deliveries, and return the staging table it commits."""
+    from starloom.plans.incremental import IncrementalStagingJob
+    from starloom.session import scratch_path
+
+    feed, deliveries = _feed_inputs(spark, folder)
+    job = IncrementalStagingJob(spark, scratch_path(spark, "incremental-staging"))
+    return job.run(stage_order_lines(spark, folder), feed, deliveries)
+
+
+def _merged_dimensions(spark: SparkSession, folder: str):
+    from starloom.plans.incremental import incremental_staging, merge_customer_dimension, merge_product_dimension
+
+    wh = _wh(spark, folder)
+    feed, deliveries = _feed_inputs(spark, folder)
+    lines = Warehouse.from_staged(incremental_staging(wh.staged, feed, deliveries)).staged
+    return wh, merge_customer_dimension(wh.dim_customer, lines), merge_product_dimension(wh.dim_product, lines)
+
+
+def customer_dimension_merge(spark: SparkSession, folder: str) -> DataFrame:
+    return _merged_dimensions(spark, folder)[1]
+
+
+def product_dimension_merge(spark: SparkSession, folder: str) -> DataFrame:
+    return _merged_dimensions(spark, folder)[2]
+
+
+def fact_insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
+    """The export's fact plus the staged feed's lines it does not hold yet."""
+    from starloom.plans.feed import ingest_feed_csv as stage_feed
+    from starloom.plans.incremental import insert_absent_facts
+
+    wh, customers, products = _merged_dimensions(spark, folder)
+    feed, _ = _feed_inputs(spark, folder)
+    added = insert_absent_facts(wh.fact, stage_feed(feed), customers, products, wh.dim_geography, wh.dim_shipping)
+    return wh.fact.unionByName(added)
