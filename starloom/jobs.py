@@ -296,3 +296,55 @@ def fact_insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     feed, _ = _feed_inputs(spark, folder)
     added = insert_absent_facts(wh.fact, stage_feed(feed), customers, products, wh.dim_geography, wh.dim_shipping)
     return wh.fact.unionByName(added)
+
+
+# Histories
+
+
+def customer_segment_history(spark: SparkSession, folder: str) -> DataFrame:
+    from starloom.plans.history import customer_segment_history as history
+
+    return history(stage_order_lines(spark, folder))
+
+
+def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    from starloom.plans.history import product_price_history as history
+
+    return history(stage_order_lines(spark, folder))
+
+
+# Approximations and models
+
+
+def approx_distinct_customers_by_market(spark: SparkSession, folder: str) -> DataFrame:
+    from starloom.plans.approx import approx_distinct_customers_by_market as estimate
+
+    return estimate(stage_order_lines(spark, folder))
+
+
+def approx_monthly_distinct_orders(spark: SparkSession, folder: str) -> DataFrame:
+    from starloom.plans.approx import approx_monthly_distinct_orders as estimate
+
+    wh = _wh(spark, folder)
+    return estimate(wh.fact, wh.dim_date, wh.dim_geography)
+
+
+def approx_delay_quantiles_by_mode(spark: SparkSession, folder: str) -> DataFrame:
+    from starloom.plans.approx import approx_delay_quantiles_by_mode as estimate
+
+    wh = _wh(spark, folder)
+    return estimate(wh.fact, wh.dim_shipping)
+
+
+def late_delivery_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Every staged line with its learned late-delivery risk and whether it was held out."""
+    from starloom.plans.models import late_delivery_risk_model as learn
+
+    return learn(stage_order_lines(spark, folder)).scores
+
+
+def suspected_fraud_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Every staged line with its learned suspected-fraud risk and whether it was held out."""
+    from starloom.plans.models import suspected_fraud_scoring as learn
+
+    return learn(stage_order_lines(spark, folder)).scores
