@@ -275,8 +275,10 @@ def _merged_dimensions(spark: SparkSession, folder: str):
 
     wh = _wh(spark, folder)
     feed, deliveries = _feed_inputs(spark, folder)
-    lines = Warehouse.from_staged(incremental_staging(wh.staged, feed, deliveries)).staged
-    return wh, merge_customer_dimension(wh.dim_customer, lines), merge_product_dimension(wh.dim_product, lines)
+    lines = Warehouse.from_staged(incremental_staging(wh.staged, feed, deliveries))
+    customers = merge_customer_dimension(wh.dim_customer, lines.staged)
+    products = merge_product_dimension(wh.dim_product, lines.staged)
+    return wh, customers, products, lines
 
 
 def customer_dimension_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -292,7 +294,7 @@ def fact_insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     from starloom.plans.feed import ingest_feed_csv as stage_feed
     from starloom.plans.incremental import insert_absent_facts
 
-    wh, customers, products = _merged_dimensions(spark, folder)
+    wh, customers, products, _ = _merged_dimensions(spark, folder)
     feed, _ = _feed_inputs(spark, folder)
     added = insert_absent_facts(wh.fact, stage_feed(feed), customers, products, wh.dim_geography, wh.dim_shipping)
     return wh.fact.unionByName(added)
@@ -348,3 +350,31 @@ def suspected_fraud_scoring(spark: SparkSession, folder: str) -> DataFrame:
     from starloom.plans.models import suspected_fraud_scoring as learn
 
     return learn(stage_order_lines(spark, folder)).scores
+
+
+# Builds
+
+
+def warehouse_full_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Build, check and publish the whole warehouse into a new run folder; returns the report."""
+    from starloom.plans.build import WarehouseBuild
+    from starloom.session import scratch_path
+
+    build = WarehouseBuild(spark, scratch_path(spark, "warehouse"))
+    return build.run(read_order_lines(spark, folder))
+
+
+def refresh_marts_after_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the feed's new lines to the fact, then replace all three marts together."""
+    from starloom.plans.build import refresh_marts
+    from starloom.plans.feed import ingest_feed_csv as stage_feed
+    from starloom.plans.incremental import insert_absent_facts
+    from starloom.session import scratch_path
+
+    wh, customers, products, lines = _merged_dimensions(spark, folder)
+    feed, _ = _feed_inputs(spark, folder)
+    added = insert_absent_facts(wh.fact, stage_feed(feed), customers, products, wh.dim_geography, wh.dim_shipping)
+    updated = wh.fact.unionByName(added)
+    # The calendar is rebuilt over the updated lines so that newly delivered months have dates.
+    return refresh_marts(spark, scratch_path(spark, "marts"), updated, lines.dim_date, wh.dim_geography,
+                         wh.dim_shipping, products)
