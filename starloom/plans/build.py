@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from starloom.operators.checks import DataQualityError
 from starloom.plans import dimensions, fact, marts, quality
 from starloom.plans.staging import stage_lines
-from starloom.plans.warehouse import Warehouse
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -55,18 +54,16 @@ class WarehouseBuild:
     def run(self, lines: DataFrame) -> DataFrame:
         """Build, check and publish from the raw order lines; returns the build report."""
         staged = self._materialize("staging", "stg_orders", lambda: stage_lines(lines))
-        wh = Warehouse(staged)
-        dims = {
+        builders = {
             "dim_date": dimensions.build_dim_date,
             "dim_geography": dimensions.build_dim_geography,
             "dim_shipping": dimensions.build_dim_shipping,
             "dim_customer": dimensions.build_dim_customer,
             "dim_product": dimensions.build_dim_product,
         }
-        for name, build in dims.items():
-            wh._cache[name] = self._materialize("warehouse", name, lambda b=build: b(staged))
-        dim_date, dim_geo, dim_ship = wh._cache["dim_date"], wh._cache["dim_geography"], wh._cache["dim_shipping"]
-        dim_cust, dim_prod = wh._cache["dim_customer"], wh._cache["dim_product"]
+        built = {name: self._materialize("warehouse", name, lambda b=build: b(staged)) for name, build in builders.items()}
+        dim_date, dim_geo, dim_ship = built["dim_date"], built["dim_geography"], built["dim_shipping"]
+        dim_cust, dim_prod = built["dim_customer"], built["dim_product"]
 
         self._gate_empty(quality.fanout_diagnosis(staged, dim_cust, dim_prod, dim_geo, dim_ship), "fanout_diagnosis")
         self._gate_empty(_duplicate_keys(dim_cust, dim_prod, dim_geo, dim_ship), "duplicate_dimension_keys")

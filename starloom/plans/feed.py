@@ -74,3 +74,26 @@ def feed_manifest_reconciliation(feed: DataFrame, deliveries: DataFrame) -> Data
         "data_lines",
         status.alias("status"),
     )
+
+
+# Reference SQL of the manifest reconciliation over ``order_feed`` and ``feed_deliveries``.
+FEED_MANIFEST_RECONCILIATION_SQL = """
+WITH entries AS (SELECT DISTINCT * FROM feed_deliveries),
+firsts AS (
+  SELECT file_name, count(*) AS deliveries, min(delivered_at) AS first_delivered_at,
+         max(declared_rows) FILTER (WHERE delivered_at = first_at) AS declared_rows
+  FROM (SELECT *, min(delivered_at) OVER (PARTITION BY file_name) AS first_at FROM entries)
+  GROUP BY file_name
+),
+arrived AS (
+  SELECT file_name, count_if(line_no > 1 AND octet_length(raw) > 0) AS data_lines FROM order_feed GROUP BY file_name
+)
+SELECT coalesce(a.file_name, f.file_name) AS file_name, a.file_name IS NOT NULL AS in_feed,
+       coalesce(f.deliveries, 0) AS deliveries, CAST(f.first_delivered_at AS TIMESTAMP) AS first_delivered_at,
+       f.declared_rows, a.data_lines,
+       CASE WHEN a.file_name IS NULL THEN 'not_arrived'
+            WHEN coalesce(f.deliveries, 0) = 0 THEN 'no_manifest'
+            WHEN f.declared_rows IS DISTINCT FROM a.data_lines THEN 'count_mismatch'
+            ELSE 'ok' END AS status
+FROM arrived a FULL OUTER JOIN firsts f ON a.file_name = f.file_name
+"""
