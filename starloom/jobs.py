@@ -378,3 +378,44 @@ def refresh_marts_after_feed(spark: SparkSession, folder: str) -> DataFrame:
     # The calendar is rebuilt over the updated lines so that newly delivered months have dates.
     return refresh_marts(spark, scratch_path(spark, "marts"), updated, lines.dim_date, wh.dim_geography,
                          wh.dim_shipping, products)
+
+
+# Load reports
+
+
+def staging_load_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows read from the export, rows staged, and order and shipping times missing once parsed."""
+    lines = read_order_lines(spark, folder)
+    return staging_plan.staging_report(lines, staging_plan.stage_lines(lines))
+
+
+def feed_ingest_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per drop file: data lines read, quarantined, good, and order lines staged from the file."""
+    from pyspark.sql import functions as F
+
+    from starloom.sources.feed import good_lines, ingest_report, parse_feed_lines
+    from starloom.sources.tables import read_order_feed
+
+    from starloom.operators.dedup import keep_last_by_position
+
+    feed = read_order_feed(spark, folder)
+    parsed = parse_feed_lines(feed)
+    winners = keep_last_by_position(good_lines(parsed).select("order_item_id", "file_name", "line_no"),
+                                    ["order_item_id"], ["file_name", "line_no"])
+    per_file = winners.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines_staged"))
+    report = ingest_report(feed, parsed, per_file)
+    return report.select("file_name", "lines_read", "lines_quarantined", "lines_good",
+                         F.coalesce("lines_staged", F.lit(0)).cast("bigint").alias("lines_staged"))
+
+
+def model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out area under the ROC curve of the late-delivery and suspected-fraud models."""
+    from starloom.plans.models import held_out_auc, late_delivery_risk_model as late, suspected_fraud_scoring as fraud
+
+    staged = Warehouse.from_export(spark, folder).staged
+    rows = []
+    for name, learn in (("late_delivery_risk_model", late), ("suspected_fraud_scoring", fraud)):
+        scored = learn(staged)
+        counts = {r["split"]: r["n"] for r in scored.scores.groupBy("split").count().withColumnRenamed("count", "n").collect()}
+        rows.append((name, float(held_out_auc(scored)), counts.get("train", 0), counts.get("held_out", 0)))
+    return spark.createDataFrame(rows, "model string, held_out_auc double, train_lines bigint, held_out_lines bigint")

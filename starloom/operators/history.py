@@ -4,8 +4,8 @@ A window partitioned by the key alone would send every line of a busy key to one
 the lines are range-partitioned on (key, time, tie-breaker), so a key that holds a large share of
 the lines spans several partitions, and every window below runs either over the lines of one
 (partition, key) group, which is bounded by the partition size, or over per-group summaries, of
-which a key has at most one per partition. The range-partitioned lines are checkpointed so that
-the line pass and the summary pass see the same partitions.
+which a key has at most one per partition. The range-partitioned lines are written to the shared
+checkpoint folder so that the line pass and the summary pass see the same partitions.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.session import checkpoint_dir
+from starloom.session import materialize
 
 _PART = "__part"
 
@@ -33,15 +33,14 @@ def change_periods(
     period, NULL for the last), ``is_current`` and ``lines``.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(key), F.col(time_col), F.col(tie_col)]
     ranged = (
         df.select(key, time_col, tie_col, value_col)
         .repartitionByRange(n, *order)
         .withColumn(_PART, F.spark_partition_id())
-        .checkpoint(eager=True)
     )
+    ranged = materialize(ranged, "change-periods")
     value = F.col(value_col)
     in_group = Window.partitionBy(_PART, key).orderBy(time_col, tie_col)
     lines = ranged.withColumn("__rn", F.row_number().over(in_group)).withColumn("__prev", F.lag(value).over(in_group))

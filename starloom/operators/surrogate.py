@@ -2,7 +2,7 @@
 
 A global ``row_number()`` moves every row into one task. Instead the rows are range-partitioned on
 the ordering, sorted within each partition and tagged with their partition and position; the tagged
-rows are checkpointed so that both uses below see the same partitioning. The partition sizes form
+rows are written to the shared checkpoint folder so that both uses below see the same partitions. The partition sizes form
 a table of one row per partition, whose running sum gives each partition's offset. That table is
 bounded by the partition count, so it is broadcast.
 """
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.session import checkpoint_dir
+from starloom.session import materialize
 
 _PART = "__part"
 _POS = "__pos"
@@ -35,15 +35,14 @@ def assign_surrogate_keys(
     key becomes the first column.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tagged = (
         df.repartitionByRange(n, *ordering)
         .sortWithinPartitions(*ordering)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33))
-        .checkpoint(eager=True)
     )
+    tagged = materialize(tagged, "surrogate-keys")
     sizes = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_SIZE))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PART, F.coalesce(F.sum(_SIZE).over(before), F.lit(0)).alias(_OFFSET))

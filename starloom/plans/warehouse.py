@@ -1,9 +1,9 @@
 """The warehouse as one object: staged lines and every table derived from them, built lazily.
 
 Each table is a DataFrame built on first use and kept, so a job that needs the fact and two
-dimensions plans each of them once. The staged lines are checkpointed to the shared checkpoint
-folder: every dimension and the fact read them, and the checkpoint stands in for the stored staging
-table, so they are not recomputed from the export for each.
+dimensions plans each of them once. The staged lines are written once as a Parquet table in the
+shared checkpoint folder: every dimension and the fact read them, each reading only the columns it
+needs, and the export is not deduplicated again for each.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans import dimensions, fact, marts
 from starloom.plans.staging import stage_lines
-from starloom.session import checkpoint_dir
+from starloom.session import materialize as write_scratch
 from starloom.sources.tables import read_order_lines
 
 
@@ -26,8 +26,7 @@ class Warehouse:
     @classmethod
     def from_staged(cls, staged: DataFrame, materialize: bool = True) -> "Warehouse":
         if materialize:
-            checkpoint_dir(staged.sparkSession)
-            staged = staged.checkpoint(eager=True)
+            staged = write_scratch(staged, "staged-lines")
         return cls(staged)
 
     @classmethod

@@ -87,3 +87,16 @@ def is_local_path(path: str) -> bool:
 def ensure_dir(path: str) -> None:
     if is_local_path(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` as a Parquet table in a new folder under the shared checkpoint folder and
+    return a DataFrame reading it.
+
+    This cuts the lineage like ``checkpoint()`` does, and it also keeps the data columnar, so later
+    reads prune columns and push filters into the scan.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
