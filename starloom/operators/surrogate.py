@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,13 +37,17 @@ def assign_surrogate_keys(
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range partitioning first samples its input in a job of its own; keeping the input persisted
+    # lets the writing job reuse it instead of computing it again.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
     tagged = (
-        df.repartitionByRange(n, *ordering)
+        source.repartitionByRange(n, *ordering)
         .sortWithinPartitions(*ordering)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33))
     )
     tagged = materialize(tagged, "surrogate-keys")
+    source.unpersist()
     sizes = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_SIZE))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PART, F.coalesce(F.sum(_SIZE).over(before), F.lit(0)).alias(_OFFSET))
