@@ -138,3 +138,15 @@ STAGING_NULL_PROFILE_SQL = f"WITH staged AS ({STAGED_LINES_SQL}) " + " UNION ALL
 FROM staged"""
     for c in STAGED_COLUMNS
 )
+
+
+def stage_export_files(spark, csv_path: str, staging_path: str) -> DataFrame:
+    """Read the export's CSV files, stage them, and overwrite the staging table in full.
+
+    Returns the load report: rows read, rows staged and missing order and shipping times.
+    """
+    from starloom.sources.csv_export import CSV_POSITION, read_export_csv
+
+    lines = read_export_csv(spark, csv_path)
+    stage_lines(lines, CSV_POSITION).write.mode("overwrite").parquet(staging_path)
+    return staging_report(lines, spark.read.parquet(staging_path))
