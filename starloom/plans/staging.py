@@ -15,7 +15,7 @@ from starloom.functions.numeric import rounded_ratio
 from starloom.functions.sqltext import ratio_sql
 from starloom.functions.timeparse import lenient_timestamp
 from starloom.operators.dedup import keep_last_by_position
-from starloom.operators.frames import combine_single_rows
+from starloom.operators.frames import combine_single_rows, spread
 from starloom.sources.tables import DROPPED_COLUMNS, STAGED_COLUMNS, TIME_COLUMNS
 
 EXPORT_POSITION = ("source_file", "source_line")
@@ -37,7 +37,7 @@ def stage_lines(lines: DataFrame, position: Sequence[str] = EXPORT_POSITION) ->
     Columns are the 51 staged columns in source order. Deduplicating before parsing means each
     surviving line is parsed once.
     """
-    latest = keep_last_by_position(lines, ["order_item_id"], position)
+    latest = keep_last_by_position(spread(lines), ["order_item_id"], position)
     return parse_times(drop_unused_columns(latest)).select(*STAGED_COLUMNS)
 
 

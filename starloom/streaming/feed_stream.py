@@ -85,7 +85,7 @@ class _FeedStreamJob:
 
     def _staged_files(self, batch: DataFrame, batch_id: int):
         files = self._files_to_apply(batch, batch_id).cache()
-        good, broken = file_lines(batch, files)
+        good, broken = file_lines(batch, files, persist=True)
         return files, good, broken
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
