@@ -11,12 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def repeated_keys(df: DataFrame, keys: Sequence[str], limit: int | None = None) -> DataFrame:
     """Key values held by more than one row, with their row count as ``versions``.
 
-    Grouping treats NULL as equal to NULL, so a key with NULL parts is one group.
+    Grouping treats NULL as equal to NULL, so a key with NULL parts is one group. With ``limit``,
+    only the most repeated keys are listed (a distributed top-k).
     """
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("versions")).filter(F.col("versions") > 1)
+    found = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("versions")).filter(F.col("versions") > 1)
+    if limit is not None:
+        found = found.orderBy(F.col("versions").desc(), *[F.col(k).asc_nulls_last() for k in keys]).limit(limit)
+    return found
 
 
 def joined_key_text(keys: Sequence[str]) -> Column:

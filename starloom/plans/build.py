@@ -1,4 +1,4 @@
-"""The gated warehouse build: stage, dimensions, checks, fact, checks, marts, publish.
+"""The gated warehouse build: stage, dimensions, checks, fact, checks, marts, histories, publish.
 
 Every table of a run is written to ``<root>/runs/<run id>/<layer>/<table>``. A step whose table is
 already complete (Spark's success marker is present) is skipped, so a build stopped part-way is
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.checks import DataQualityError
-from starloom.plans import dimensions, fact, marts, quality
+from starloom.plans import dimensions, fact, history, marts, quality
 from starloom.plans.staging import stage_lines
 
 
@@ -83,6 +83,8 @@ class WarehouseBuild:
                           lambda: marts.mart_product_profitability(fact_table, dim_prod))
         self._materialize("marts", "mart_monthly_revenue",
                           lambda: marts.mart_monthly_revenue(fact_table, dim_date, dim_geo))
+        self._materialize("history", "customer_segment_history", lambda: history.customer_segment_history(staged))
+        self._materialize("history", "product_price_history", lambda: history.product_price_history(staged))
         report = self.report()
         self._publish(report)
         return report

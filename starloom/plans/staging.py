@@ -140,13 +140,15 @@ FROM staged"""
 )
 
 
-def stage_export_files(spark, csv_path: str, staging_path: str) -> DataFrame:
-    """Read the export's CSV files, stage them, and overwrite the staging table in full.
+def publish_staging(lines: DataFrame, staging_path: str, position: Sequence[str] = EXPORT_POSITION) -> DataFrame:
+    """Stage ``lines``, overwrite the staging table at ``staging_path`` in full, and return the
+    load report: rows read, rows staged and missing order and shipping times."""
+    stage_lines(lines, position).write.mode("overwrite").parquet(staging_path)
+    return staging_report(lines, lines.sparkSession.read.parquet(staging_path))
 
-    Returns the load report: rows read, rows staged and missing order and shipping times.
-    """
+
+def stage_export_files(spark, csv_path: str, staging_path: str) -> DataFrame:
+    """Read the export's CSV files, stage them, and overwrite the staging table in full."""
     from starloom.sources.csv_export import CSV_POSITION, read_export_csv
 
-    lines = read_export_csv(spark, csv_path)
-    stage_lines(lines, CSV_POSITION).write.mode("overwrite").parquet(staging_path)
-    return staging_report(lines, spark.read.parquet(staging_path))
+    return publish_staging(read_export_csv(spark, csv_path), staging_path, CSV_POSITION)
