@@ -126,3 +126,55 @@ def test_report_orders(wh):
 def test_city_state_dependency_lists_lima(wh):
     got = [(r.order_city, r.state_count) for r in quality.city_state_dependency(wh.staged).collect()]
     assert got == [("Lima", 2)]
+
+
+def _lines_with(spark, **changes):
+    from pyspark.sql import functions as F
+
+    lines = fixture_lines(spark)
+    for column, expr in changes.items():
+        lines = lines.withColumn(column, expr(F))
+    return lines
+
+
+def test_measure_that_does_not_fit_fails_the_load(spark):
+    from pyspark.errors import PySparkException
+
+    # Made-up fault for the test: a discount rate given as a percentage far beyond decimal(6,4).
+    lines = _lines_with(spark, order_item_discount_rate=lambda F: F.when(F.col("order_item_id") == 4, 100.0)
+                        .otherwise(F.col("order_item_discount_rate")))
+    wh = Warehouse.from_staged(stage_lines(lines))
+    with pytest.raises(PySparkException):
+        wh.fact.collect()
+
+
+def test_calendar_of_undated_lines_is_empty(spark):
+    lines = _lines_with(spark, order_date_dateorders=lambda F: F.lit(None).cast("string"))
+    assert Warehouse.from_staged(stage_lines(lines)).dim_date.count() == 0
+
+
+def test_line_without_product_is_dropped(spark):
+    lines = _lines_with(spark, product_card_id=lambda F: F.when(F.col("order_item_id") == 2, None)
+                        .otherwise(F.col("product_card_id")))
+    facts = Warehouse.from_staged(stage_lines(lines)).fact
+    assert sorted(r.order_item_id for r in facts.collect()) == [1, 3, 4, 5, 6]
+
+
+def test_state_and_market_minimums_are_independent(spark):
+    from starloom.plans.dimensions import build_dim_geography
+
+    rows = spark.createDataFrame(
+        [("X", "A", "C", "R", "USCA", 1.0, 1.0), ("X", "B", "C", "R", "LATAM", 3.0, 1.0)],
+        "order_city string, order_state string, order_country string, order_region string, market string, "
+        "latitude double, longitude double",
+    )
+    got = build_dim_geography(rows).collect()
+    assert [(r.order_state, r.market, r.latitude) for r in got] == [("A", "LATAM", D("2.0000"))]
+
+
+def test_dedup_audit_and_null_census(spark):
+    from starloom.plans.staging import dedup_audit, timestamp_null_census
+
+    lines = fixture_lines(spark)
+    assert tuple(dedup_audit(lines).first()) == (8, 7, 1)
+    assert timestamp_null_census(lines).first().order_date_nulls == 1
