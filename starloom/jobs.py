@@ -419,3 +419,9 @@ def model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
         counts = {r["split"]: r["n"] for r in scored.scores.groupBy("split").count().withColumnRenamed("count", "n").collect()}
         rows.append((name, float(held_out_auc(scored)), counts.get("train", 0), counts.get("held_out", 0)))
     return spark.createDataFrame(rows, "model string, held_out_auc double, train_lines bigint, held_out_lines bigint")
+
+
+def late_lines_by_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly late-delivery rate per market and shipping mode."""
+    wh = _wh(spark, folder)
+    return reports.late_lines_by_week(wh.fact, wh.dim_date, wh.dim_geography, wh.dim_shipping)

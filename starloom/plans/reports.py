@@ -368,3 +368,39 @@ FROM (
   FROM fact_orders GROUP BY order_status
 )
 """)
+
+
+def late_lines_by_week(fact: DataFrame, dim_date: DataFrame, dim_geography: DataFrame,
+                       dim_shipping: DataFrame) -> DataFrame:
+    """Weekly late-delivery rate per market and shipping mode, weeks starting on Monday.
+
+    The monthly mart smooths out short spells of late deliveries; this report keeps them. Facts
+    without a date, location or shipping combination drop out.
+    """
+    joined = (
+        fact.select("date_id", "geography_id", "shipping_id", "late_delivery_risk")
+        .join(dim_date.select("date_id", "full_date"), "date_id")
+        .join(dim_geography.select("geography_id", "market"), "geography_id")
+        .join(dim_shipping.select("shipping_id", "shipping_mode"), "shipping_id")
+    )
+    week = F.to_date(F.date_trunc("week", F.col("full_date"))).alias("week_start")
+    grouped = joined.groupBy(week, "market", "shipping_mode").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("late_delivery_risk").cast("bigint").alias("late_lines"),
+    )
+    return grouped.select(
+        "week_start", "market", "shipping_mode", "lines", "late_lines",
+        rounded_ratio(F.col("late_lines"), F.col("lines"), 1, 0, times=100).alias("late_rate_pct"),
+    )
+
+
+LATE_LINES_BY_WEEK_SQL = warehouse_sql(f"""
+SELECT CAST(date_trunc('week', d.full_date) AS DATE) AS week_start, g.market, s.shipping_mode,
+       count(*) AS lines, CAST(sum(f.late_delivery_risk) AS BIGINT) AS late_lines,
+       {ratio_sql('sum(f.late_delivery_risk)', 'count(*)', 1, 100)} AS late_rate_pct
+FROM fact_orders f
+JOIN dim_date d ON f.date_id = d.date_id
+JOIN dim_geography g ON f.geography_id = g.geography_id
+JOIN dim_shipping s ON f.shipping_id = s.shipping_id
+GROUP BY date_trunc('week', d.full_date), g.market, s.shipping_mode
+""")

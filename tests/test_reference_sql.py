@@ -3,7 +3,7 @@
 import pytest
 
 from starloom import jobs
-from starloom.plans import marts, quality, reports, staging, star_sql
+from starloom.plans import history, marts, quality, reports, staging, star_sql
 from tests.oracle import compare
 
 CASES = {
@@ -49,6 +49,9 @@ CASES = {
     "customer_latest_tie_conflicts": (jobs.customer_latest_tie_conflicts, quality.CUSTOMER_LATEST_TIE_CONFLICTS_SQL),
     "duplicate_item_ids": (jobs.duplicate_item_ids, quality.DUPLICATE_ITEM_IDS_SQL),
     "measure_range_violations": (jobs.measure_range_violations, quality.MEASURE_RANGE_VIOLATIONS_SQL),
+    "customer_segment_history": (jobs.customer_segment_history, history.CUSTOMER_SEGMENT_HISTORY_SQL),
+    "product_price_history": (jobs.product_price_history, history.PRODUCT_PRICE_HISTORY_SQL),
+    "late_lines_by_week": (jobs.late_lines_by_week, reports.LATE_LINES_BY_WEEK_SQL),
 }
 
 
