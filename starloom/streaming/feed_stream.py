@@ -154,10 +154,11 @@ class MonthlyRevenueStream(StagingStream):
     """
 
     def _revenue_before(self, batch_id: int) -> DataFrame:
+        """The result after the last batch before ``batch_id``; before any batch, the export's."""
         previous = _read_batches(self.spark, self._path("revenue"), below=batch_id)
-        if previous is None:
+        last = previous.agg(F.max("batch")).first()[0] if previous is not None else None
+        if last is None:
             return monthly_market_revenue(self.export_staged)
-        last = previous.agg(F.max("batch")).first()[0]
         return previous.filter(F.col("batch") == last).drop("batch")
 
     def after_batch(self, batch_id: int) -> None:
