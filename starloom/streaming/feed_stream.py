@@ -98,11 +98,17 @@ class _FeedStreamJob:
 
 
 class StagingStream(_FeedStreamJob):
-    """Keeps the staging table current: the export overlaid by each applied file's staged lines."""
+    """Keeps the staging table current: the export overlaid by each applied file's staged lines.
 
-    def __init__(self, spark: SparkSession, state_dir: str, export_staged: DataFrame, deliveries: DataFrame):
+    Every ``compact_every`` batches the current table is written as a new base
+    (``base/batch=N``), so reading the current table only merges the overlays after the latest base.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str, export_staged: DataFrame, deliveries: DataFrame,
+                 compact_every: int = 20):
         super().__init__(spark, state_dir, deliveries)
         self.export_staged = export_staged
+        self.compact_every = compact_every
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         files, good, broken = self._staged_files(batch, batch_id)
@@ -112,6 +118,23 @@ class StagingStream(_FeedStreamJob):
         self._write(files.select("file_name", "__delivered_at"), "applied", batch_id)
         files.unpersist()
         self.after_batch(batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.compact(batch_id)
+
+    def compact(self, batch_id: int) -> None:
+        """Write the staging table after ``batch_id`` as a base that later reads start from.
+
+        It is built from earlier bases only, so a replayed batch never reads the folder it
+        overwrites.
+        """
+        self._write(self.current(below=batch_id + 1, base_below=batch_id), "base", batch_id)
+
+    def _base(self, below: int | None) -> tuple[DataFrame, int]:
+        bases = _read_batches(self.spark, self._path("base"), below=below)
+        last = bases.agg(F.max("batch")).first()[0] if bases is not None else None
+        if last is None:
+            return self.export_staged.select(*STAGED_COLUMNS), -1
+        return bases.filter(F.col("batch") == last).select(*STAGED_COLUMNS), last
 
     def after_batch(self, batch_id: int) -> None:
         """Hook for jobs that maintain tables derived from staging."""
@@ -119,14 +142,16 @@ class StagingStream(_FeedStreamJob):
     def batch_lines(self, batch_id: int) -> DataFrame | None:
         return _read_batches(self.spark, self._path("overlay", batch_id))
 
-    def current(self, below: int | None = None) -> DataFrame:
+    def current(self, below: int | None = None, base_below: int | None = None) -> DataFrame:
         """The staging table after every batch below ``below`` (all batches when None)."""
+        base, base_batch = self._base(below if base_below is None else base_below)
         overlays = _read_batches(self.spark, self._path("overlay"), below=below)
         if overlays is None:
-            return self.export_staged.select(*STAGED_COLUMNS)
+            return base
+        overlays = overlays.filter(F.col("batch") > base_batch)
         ordering = [F.col(c).desc() for c in ("batch", "__delivered_at", "file_name", "line_no")]
         newest = keep_first(overlays, ["order_item_id"], ordering)
-        return overlay_staging(self.export_staged, newest)
+        return overlay_staging(base, newest)
 
 
 REVENUE_KEYS = ["year", "month", "market"]
