@@ -1,6 +1,7 @@
 """A small order-line table with the awkward cases the warehouse must handle: a re-sent line, a
 NULL and an unparseable order time, a missing customer, a missing city and shipping mode, a
-half-cent profit, a customer whose latest line has no time, and two states for one city."""
+half-cent profit, a customer whose latest line has no time, and two states for one city.
+All names, places and amounts are made up for the tests."""
 
 from __future__ import annotations
 

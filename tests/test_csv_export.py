@@ -25,6 +25,7 @@ def write_csv(path, rows):
 
 @pytest.fixture()
 def export_dir(workdir):
+    # Made-up order lines for the test, written as two Latin-1 export files.
     folder = os.path.join(workdir, "export")
     os.makedirs(folder)
     write_csv(os.path.join(folder, "part_a.csv"), [
