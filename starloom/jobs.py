@@ -8,11 +8,17 @@ those tables, so its work grows with them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.plans import quality, reports
+from starloom.operators.dedup import keep_last_by_position
+from starloom.plans import approx, history, incremental, marts, models, quality, reports
+from starloom.plans import build as build_plan
+from starloom.plans import feed as feed_plan
 from starloom.plans import staging as staging_plan
 from starloom.plans.warehouse import Warehouse
-from starloom.sources.tables import read_order_lines
+from starloom.session import scratch_path
+from starloom.sources.feed import good_lines, ingest_report, parse_feed_lines
+from starloom.sources.tables import read_feed_deliveries, read_order_feed, read_order_lines
 
 
 def _wh(spark: SparkSession, folder: str) -> Warehouse:
@@ -86,10 +92,8 @@ def mart_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mart_fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    from starloom.plans.marts import mart_fact_reconciliation as reconcile
-
     wh = _wh(spark, folder)
-    return reconcile(wh.fact, wh.mart_delivery_performance, wh.mart_product_profitability, wh.mart_monthly_revenue)
+    return marts.mart_fact_reconciliation(wh.fact, wh.mart_delivery_performance, wh.mart_product_profitability, wh.mart_monthly_revenue)
 
 
 # Reports
@@ -223,61 +227,42 @@ def measure_range_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_header_normalization(spark: SparkSession, folder: str) -> DataFrame:
-    from starloom.plans import feed
-    from starloom.sources.tables import read_order_feed
-
-    return feed.feed_header_normalization(read_order_feed(spark, folder))
+    return feed_plan.feed_header_normalization(read_order_feed(spark, folder))
 
 
 def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    from starloom.plans import feed
-    from starloom.sources.tables import read_order_feed
-
-    return feed.feed_quarantine(read_order_feed(spark, folder))
+    return feed_plan.feed_quarantine(read_order_feed(spark, folder))
 
 
 def ingest_feed_csv(spark: SparkSession, folder: str) -> DataFrame:
-    from starloom.plans import feed
-    from starloom.sources.tables import read_order_feed
-
-    return feed.ingest_feed_csv(read_order_feed(spark, folder))
+    return feed_plan.ingest_feed_csv(read_order_feed(spark, folder))
 
 
 def feed_manifest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    from starloom.plans import feed
-    from starloom.sources.tables import read_feed_deliveries, read_order_feed
-
-    return feed.feed_manifest_reconciliation(read_order_feed(spark, folder), read_feed_deliveries(spark, folder))
+    return feed_plan.feed_manifest_reconciliation(read_order_feed(spark, folder), read_feed_deliveries(spark, folder))
 
 
 # Incremental loads
 
 
 def _feed_inputs(spark: SparkSession, folder: str):
-    from starloom.sources.tables import read_feed_deliveries, read_order_feed
-
     return read_order_feed(spark, folder), read_feed_deliveries(spark, folder)
 
 
 def incremental_staging_by_watermark(spark: SparkSession, folder: str) -> DataFrame:
     """Run the stored incremental staging job from an empty state, with a watermark before all
     deliveries, and return the staging table it commits."""
-    from starloom.plans.incremental import IncrementalStagingJob
-    from starloom.session import scratch_path
-
     feed, deliveries = _feed_inputs(spark, folder)
-    job = IncrementalStagingJob(spark, scratch_path(spark, "incremental-staging"))
+    job = incremental.IncrementalStagingJob(spark, scratch_path(spark, "incremental-staging"))
     return job.run(stage_order_lines(spark, folder), feed, deliveries)
 
 
 def _merged_dimensions(spark: SparkSession, folder: str):
-    from starloom.plans.incremental import incremental_staging, merge_customer_dimension, merge_product_dimension
-
     wh = _wh(spark, folder)
     feed, deliveries = _feed_inputs(spark, folder)
-    lines = Warehouse.from_staged(incremental_staging(wh.staged, feed, deliveries))
-    customers = merge_customer_dimension(wh.dim_customer, lines.staged)
-    products = merge_product_dimension(wh.dim_product, lines.staged)
+    lines = Warehouse.from_staged(incremental.incremental_staging(wh.staged, feed, deliveries))
+    customers = incremental.merge_customer_dimension(wh.dim_customer, lines.staged)
+    products = incremental.merge_product_dimension(wh.dim_product, lines.staged)
     return wh, customers, products, lines
 
 
@@ -291,12 +276,9 @@ def product_dimension_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     """The export's fact plus the staged feed's lines it does not hold yet."""
-    from starloom.plans.feed import ingest_feed_csv as stage_feed
-    from starloom.plans.incremental import insert_absent_facts
-
     wh, customers, products, _ = _merged_dimensions(spark, folder)
     feed, _ = _feed_inputs(spark, folder)
-    added = insert_absent_facts(wh.fact, stage_feed(feed), customers, products, wh.dim_geography, wh.dim_shipping)
+    added = incremental.insert_absent_facts(wh.fact, feed_plan.ingest_feed_csv(feed), customers, products, wh.dim_geography, wh.dim_shipping)
     return wh.fact.unionByName(added)
 
 
@@ -304,52 +286,38 @@ def fact_insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_segment_history(spark: SparkSession, folder: str) -> DataFrame:
-    from starloom.plans.history import customer_segment_history as history
-
-    return history(stage_order_lines(spark, folder))
+    return history.customer_segment_history(stage_order_lines(spark, folder))
 
 
 def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
-    from starloom.plans.history import product_price_history as history
-
-    return history(stage_order_lines(spark, folder))
+    return history.product_price_history(stage_order_lines(spark, folder))
 
 
 # Approximations and models
 
 
 def approx_distinct_customers_by_market(spark: SparkSession, folder: str) -> DataFrame:
-    from starloom.plans.approx import approx_distinct_customers_by_market as estimate
-
-    return estimate(stage_order_lines(spark, folder))
+    return approx.approx_distinct_customers_by_market(stage_order_lines(spark, folder))
 
 
 def approx_monthly_distinct_orders(spark: SparkSession, folder: str) -> DataFrame:
-    from starloom.plans.approx import approx_monthly_distinct_orders as estimate
-
     wh = _wh(spark, folder)
-    return estimate(wh.fact, wh.dim_date, wh.dim_geography)
+    return approx.approx_monthly_distinct_orders(wh.fact, wh.dim_date, wh.dim_geography)
 
 
 def approx_delay_quantiles_by_mode(spark: SparkSession, folder: str) -> DataFrame:
-    from starloom.plans.approx import approx_delay_quantiles_by_mode as estimate
-
     wh = _wh(spark, folder)
-    return estimate(wh.fact, wh.dim_shipping)
+    return approx.approx_delay_quantiles_by_mode(wh.fact, wh.dim_shipping)
 
 
 def late_delivery_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Every staged line with its learned late-delivery risk and whether it was held out."""
-    from starloom.plans.models import late_delivery_risk_model as learn
-
-    return learn(stage_order_lines(spark, folder)).scores
+    return models.late_delivery_risk_model(stage_order_lines(spark, folder)).scores
 
 
 def suspected_fraud_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Every staged line with its learned suspected-fraud risk and whether it was held out."""
-    from starloom.plans.models import suspected_fraud_scoring as learn
-
-    return learn(stage_order_lines(spark, folder)).scores
+    return models.suspected_fraud_scoring(stage_order_lines(spark, folder)).scores
 
 
 # Builds
@@ -357,26 +325,18 @@ def suspected_fraud_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_full_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build, check and publish the whole warehouse into a new run folder; returns the report."""
-    from starloom.plans.build import WarehouseBuild
-    from starloom.session import scratch_path
-
-    build = WarehouseBuild(spark, scratch_path(spark, "warehouse"))
+    build = build_plan.WarehouseBuild(spark, scratch_path(spark, "warehouse"))
     return build.run(read_order_lines(spark, folder))
 
 
 def refresh_marts_after_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Append the feed's new lines to the fact, then replace all three marts together."""
-    from starloom.plans.build import refresh_marts
-    from starloom.plans.feed import ingest_feed_csv as stage_feed
-    from starloom.plans.incremental import insert_absent_facts
-    from starloom.session import scratch_path
-
     wh, customers, products, lines = _merged_dimensions(spark, folder)
     feed, _ = _feed_inputs(spark, folder)
-    added = insert_absent_facts(wh.fact, stage_feed(feed), customers, products, wh.dim_geography, wh.dim_shipping)
+    added = incremental.insert_absent_facts(wh.fact, feed_plan.ingest_feed_csv(feed), customers, products, wh.dim_geography, wh.dim_shipping)
     updated = wh.fact.unionByName(added)
     # The calendar is rebuilt over the updated lines so that newly delivered months have dates.
-    return refresh_marts(spark, scratch_path(spark, "marts"), updated, lines.dim_date, wh.dim_geography,
+    return build_plan.refresh_marts(spark, scratch_path(spark, "marts"), updated, lines.dim_date, wh.dim_geography,
                          wh.dim_shipping, products)
 
 
@@ -391,13 +351,6 @@ def staging_load_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_ingest_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per drop file: data lines read, quarantined, good, and order lines staged from the file."""
-    from pyspark.sql import functions as F
-
-    from starloom.sources.feed import good_lines, ingest_report, parse_feed_lines
-    from starloom.sources.tables import read_order_feed
-
-    from starloom.operators.dedup import keep_last_by_position
-
     feed = read_order_feed(spark, folder)
     parsed = parse_feed_lines(feed)
     winners = keep_last_by_position(good_lines(parsed).select("order_item_id", "file_name", "line_no"),
@@ -410,14 +363,13 @@ def feed_ingest_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_evaluation(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out area under the ROC curve of the late-delivery and suspected-fraud models."""
-    from starloom.plans.models import held_out_auc, late_delivery_risk_model as late, suspected_fraud_scoring as fraud
-
     staged = Warehouse.from_export(spark, folder).staged
     rows = []
-    for name, learn in (("late_delivery_risk_model", late), ("suspected_fraud_scoring", fraud)):
+    for name, learn in (("late_delivery_risk_model", models.late_delivery_risk_model),
+                        ("suspected_fraud_scoring", models.suspected_fraud_scoring)):
         scored = learn(staged)
         counts = {r["split"]: r["n"] for r in scored.scores.groupBy("split").count().withColumnRenamed("count", "n").collect()}
-        rows.append((name, float(held_out_auc(scored)), counts.get("train", 0), counts.get("held_out", 0)))
+        rows.append((name, float(models.held_out_auc(scored)), counts.get("train", 0), counts.get("held_out", 0)))
     return spark.createDataFrame(rows, "model string, held_out_auc double, train_lines bigint, held_out_lines bigint")
 
 
