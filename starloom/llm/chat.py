@@ -37,7 +37,7 @@ class Layout(NamedTuple):
 def _messages(path: str, role: str, text: str) -> Callable[[Column], Column]:
     def turns(record: Column) -> Column:
         items = F.try_variant_get(record, path, f"array<struct<{role}:string,{text}:string>>")
-        return F.transform(items, lambda x: _turn(x[role], x[text]))
+        return F.transform(items, lambda x: _turn(_renamed(x[role]), x[text]))
     return turns
 
 
@@ -50,8 +50,12 @@ def _fields(**paths: str) -> Callable[[Column], Column]:
 
 
 def _turn(role: Column, text: Column) -> Column:
-    known = F.when(role == "human", "user").when(role == "gpt", "assistant").otherwise(F.coalesce(role, F.lit("")))
-    return F.struct(known.alias("role"), F.coalesce(text, F.lit("")).alias("text"))
+    return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
+
+
+def _renamed(role: Column) -> Column:
+    """Role names of shared chat logs in the canonical ones."""
+    return F.when(role == "human", "user").when(role == "gpt", "assistant").otherwise(role)
 
 
 LAYOUTS = (

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import bpe, near_duplicates, quality_rules, repeated_bytes, repeated_words, url_reputation
+from starloom.llm import bpe, chat, near_duplicates, quality_rules, repeated_bytes, repeated_words, url_reputation
 
 #: Hosts and paths that are allowed or blocked whatever their pages look like.
 URL_RULES = tuple(url_reputation.UrlRule(*x.split()) for x in ("block net /", "allow example.net /en/", "block example.com /de/", "allow org /fr/"))
@@ -57,3 +57,15 @@ def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_word_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the 20-word windows that start earlier in the corpus, as digests."""
     return repeated_words.repeated_word_digests(spark.read.parquet(f"{folder}/documents.parquet"))
+
+
+def conversation_digests(conversations: DataFrame) -> DataFrame:
+    """Conversations (conv_id, turn, role, text) formatted for training, as digests of what is read back."""
+    records = conversations.select("conv_id", "turn", F.to_variant_object(F.struct("role", "text")).alias("record"))
+    chats = chat.format_chats(records, "conv_id", "record", "turn")
+    turns = F.transform(chat.read_turns(F.col("formatted")), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    trained = chats.select("conv_id", turns.alias("turns"), chat.loss_text(F.col("segments")).alias("loss"), F.length("formatted").cast("long").alias("formatted_chars"))
+    return trained.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join("turns", ""), 256).alias("turns_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars",
+    )
