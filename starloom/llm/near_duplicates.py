@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.components import smallest_reachable
 from starloom.llm.spans import Texts, U, grouped, mixed, seeded, whole_groups
-from starloom.session import materialize
+from starloom.llm.storage import stored
 
 ROWS, BANDS = 8, 32
 BLOCK_CLASSES, BLOCK_SHINGLES = 400, 400_000
@@ -159,14 +159,14 @@ def near_duplicates(documents: DataFrame, percent: int = 80, shingle: int = 5, r
     Two texts are linked if their sets' intersection is at least ``percent`` of their union. With the
     default bands a linked pair shares no bucket in fewer than 4 of 100,000 cases at 85 percent.
     """
-    sketch = materialize(sketches(documents, shingle, rows, bands, doc_id, text), "near-duplicate-sketches")
+    sketch = stored(sketches(documents, shingle, rows, bands, doc_id, text), "near-duplicate-sketches")
     classes = sketch.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("class_id"))
-    named = materialize(sketch.drop("buckets").join(classes, ["set_a", "set_b"], "left").select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")), "near-duplicate-classes")
+    named = stored(sketch.drop("buckets").join(classes, ["set_a", "set_b"], "left").select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")), "near-duplicate-classes")
     first = named.where("doc_id = class_id and n_shingles > 0").select("doc_id")
     rows_ = sketch.join(first, "doc_id", "left_semi").select(F.explode("buckets").alias("bucket"), "doc_id", "n_shingles")
     held = rows_.groupBy("bucket").agg(F.count("*").alias("n"), F.sum(F.shiftright(F.xxhash64("doc_id"), 24)).alias("members"), F.min("doc_id").alias("first")).where("n > 1")
     once = held.groupBy("n", "members", "first").agg(F.min("bucket").alias("bucket")).select("bucket")
-    members = materialize(rows_.join(once, "bucket"), "near-duplicate-buckets")
+    members = stored(rows_.join(once, "bucket"), "near-duplicate-buckets")
     components = smallest_reachable(confirmed_links(members, documents, shingle, percent, doc_id, text))
     grouped_ = named.join(components, named["class_id"] == components["node"], "left")
     component = F.coalesce("component", "class_id")

@@ -1,6 +1,6 @@
 """Removal of byte strings that an earlier document has too, by bucket-pointer refinement.
 
-Suffixes are put in buckets by their first ``GRAM`` bytes. Buckets that several documents share are
+Suffixes are put in buckets by their first 16 bytes. Buckets that several documents share are
 refined by sorting on the bucket identifiers of later offsets, and what two identifiers name is reused
 as one identifier of twice the length, until a bucket stands for a whole string of ``length`` bytes.
 Identifiers are 64-bit hashes, so all tasks agree on them, and each string is compared by two that
@@ -15,54 +15,56 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starloom.llm.repeats import Runs, covered, repeated_windows
+from starloom.llm.repeats import Runs, covered, repeated_windows, run_heads
 from starloom.llm.spans import Names, Texts, U, mixed, seeded, windowed_minimum
 
-GRAM = 16
+GRAMS = (16, 32)
 
 
 class ByteStrings:
     """Strings of ``span`` bytes, anchored at the q-gram of the smallest identifier inside them."""
 
     within = False
+    levels = len(GRAMS)
 
     def __init__(self, span: int):
-        if span < 2 * GRAM:
-            raise ValueError(f"strings need {2 * GRAM} bytes at least")
+        if span < GRAMS[-1]:
+            raise ValueError(f"strings need {GRAMS[-1]} bytes at least")
         self.span = span
 
-    def runs(self, texts: Texts) -> Runs:
-        data, bounds = texts.data, texts.bounds
+    def bounds(self, texts: Texts) -> np.ndarray:
+        return texts.bounds
+
+    def runs(self, texts: Texts, level: int, opened: np.ndarray | None = None) -> Runs:
+        data, bounds, gram = texts.data, texts.bounds, GRAMS[level]
         text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        at = np.arange(max(len(data) - GRAM + 1, 0))
+        at = np.arange(max(len(data) - gram + 1, 0))
         names = Names(seeded(21, 256)[data], 21)
-        grams = names.of(at, at + GRAM)
+        grams = names.of(at, at + gram)
         low = U(len(data).bit_length())
-        best = windowed_minimum((mixed(grams) >> low << low) | at.astype(U), self.span - GRAM + 1)
-        start = np.flatnonzero(text[: len(best)] == text[self.span - 1 :][: len(best)])
+        best = windowed_minimum((mixed(grams) >> low << low) | at.astype(U), self.span - gram + 1)
+        start = np.flatnonzero(text[: len(best)] == text[self.span - 1 :][: len(best)]) if opened is None else opened
         anchor = (best[start] & ((U(1) << low) - U(1))).astype(np.int64)
-        head = np.ones(len(start), bool)
-        head[1:] = (anchor[1:] != anchor[:-1]) | (text[start[1:]] != text[start[:-1]])
-        heads = np.flatnonzero(head)
-        start, anchor, count = start[heads], anchor[heads], np.diff(np.append(heads, len(start)))
+        heads, count = run_heads(anchor, text[start], start)
+        start, anchor = start[heads], anchor[heads]
         cover = names.of(start, start + count + self.span - 1) + (anchor - start).astype(U)
         return Runs(text[start], start - bounds[text[start]], count, grams[anchor], cover)
 
-    def windows(self, texts: Texts, text: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def windows(self, texts: Texts, opened: np.ndarray) -> Runs:
         names = Names(seeded(21, 256)[texts.data], 21)
-        at = texts.bounds[text] + start
 
         def refined(at: np.ndarray, size: int) -> np.ndarray:
             """The identifier of ``size`` bytes, from two of half or more of its length."""
-            if size <= GRAM:
+            if size <= GRAMS[0]:
                 return names.of(at, at + size)
-            half = GRAM
+            half = GRAMS[0]
             while 2 * half < size:
                 half *= 2
             return mixed(refined(at, half) * U(3) + refined(at + size - half, half))
 
-        half = (self.span + 1) // 2 + 4
-        return refined(at, half), refined(at + self.span - half, half)
+        part = (self.span + 1) // 2 + 4
+        text = np.searchsorted(texts.bounds, opened, "right") - 1
+        return Runs(text, opened - texts.bounds[text], np.ones(len(opened), np.int64), refined(opened, part), refined(opened + self.span - part, part))
 
 
 def remove_repeated_bytes(documents: DataFrame, length: int = 50, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starloom.llm.repeats import Runs, covered, repeated_windows
+from starloom.llm.repeats import Runs, covered, repeated_windows, run_heads
 from starloom.llm.spans import Names, Texts, U, mixed
 
 ROUNDS = 2
@@ -52,14 +52,20 @@ class WordWindows:
     """Windows of ``span`` words, anchored at the smallest high-level symbol that they decide alone."""
 
     within = True
+    levels = 1
 
     def __init__(self, span: int):
         self.span = span
 
-    def runs(self, texts: Texts) -> Runs:
+    def bounds(self, texts: Texts) -> np.ndarray:
+        return texts.words()[2]
+
+    def runs(self, texts: Texts, level: int, opened: np.ndarray | None = None) -> Runs:
         words, bounds = texts.word_names(31)
         text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        start = np.flatnonzero(text[: len(text) - self.span + 1] == text[self.span - 1 :]) if len(text) >= self.span else np.zeros(0, np.int64)
+        start = opened
+        if start is None:
+            start = np.flatnonzero(text[: max(len(text) - self.span + 1, 0)] == text[self.span - 1 :])
         names = Names(words, 32)
         if not len(start):
             none = np.zeros(0, np.int64)
@@ -86,20 +92,18 @@ class WordWindows:
             here = some & (level == k)
             best[here] = np.minimum(table[first[here]], table[last[here] - 2**k])
         chosen = np.where(some, (best & ((U(1) << bits) - U(1))).astype(np.int64), -1)
-        head = np.ones(len(start), bool)
-        head[1:] = (chosen[1:] != chosen[:-1]) | (text[start[1:]] != text[start[:-1]]) | ~some[1:]
-        heads = np.flatnonzero(head)
-        count = np.diff(np.append(heads, len(start)))
+        heads, count = run_heads(np.where(some, chosen, -1 - start), text[start], start)
         start, chosen = start[heads], chosen[heads]
         cover = names.of(start, start + count + self.span - 1)
         anchor = np.where(chosen >= 0, anchors[chosen], cover)
         offset = np.where(chosen >= 0, low[chosen] - start, 0)
         return Runs(text[start], start - bounds[text[start]], count, anchor, cover + offset.astype(U))
 
-    def windows(self, texts: Texts, text: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def windows(self, texts: Texts, opened: np.ndarray) -> Runs:
         words, bounds = texts.word_names(31)
-        at = bounds[text] + start
-        return Names(words, 33).of(at, at + self.span), Names(words, 34).of(at, at + self.span)
+        text = np.searchsorted(bounds, opened, "right") - 1
+        names = [Names(words, seed).of(opened, opened + self.span) for seed in (33, 34)]
+        return Runs(text, opened - bounds[text], np.ones(len(opened), np.int64), *names)
 
 
 def remove_repeated_words(documents: DataFrame, window: int = 20, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

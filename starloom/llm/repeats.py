@@ -6,8 +6,9 @@ row per run of windows with a common anchor is shuffled:
 
 1. Runs are sorted by anchor, then by everything their windows cover. A run whose whole cover occurs
    earlier is repeated. An anchor seen under one cover only is settled: its windows are new.
-2. Only where the same anchor lies under different covers, at the edges of repeats, are single windows
-   named, sorted and compared.
+2. Where the same anchor lies under different covers, at the edges of repeats and in common phrases, the
+   windows get longer anchors of the next level and are sorted again. What is left after the last level
+   is compared window by window.
 
 Runs that repeat within one slice of texts are settled in the map task, so a passage that a third of all
 documents share is one row per slice and not one per document. Sorted rows stream through the tasks; no
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.spans import Texts, grouped
-from starloom.session import materialize
+from starloom.llm.storage import stored
 
 ROW = "anchor long, cover long, doc_id long, start long, count int"
 
@@ -44,11 +45,26 @@ class Scheme(Protocol):
     """How texts are cut into units and windows named."""
 
     span: int
+    levels: int
     within: bool  #: whether an earlier start in the same document counts
 
-    def runs(self, texts: Texts) -> Runs: ...
+    def runs(self, texts: Texts, level: int, opened: np.ndarray | None = None) -> Runs:
+        """Runs of all windows, or of those that start at the ``opened`` units, counted over all texts."""
 
-    def windows(self, texts: Texts, text: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]: ...
+
+    def windows(self, texts: Texts, opened: np.ndarray) -> Runs:
+        """Each of these windows as a run of its own."""
+
+    def bounds(self, texts: Texts) -> np.ndarray:
+        """The first unit of each text, and the end."""
+
+
+def run_heads(anchor: np.ndarray, text: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of neighbouring windows with one anchor begin, and how many windows they have."""
+    head = np.ones(len(start), bool)
+    head[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1]) | (start[1:] != start[:-1] + 1)
+    heads = np.flatnonzero(head)
+    return heads, np.diff(np.append(heads, len(start)))
 
 
 def _repeated(anchor: np.ndarray, cover: np.ndarray, doc: np.ndarray, within: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,7 +151,7 @@ def repeated_windows(documents: DataFrame, scheme: Scheme, finish: Callable[[Tex
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in grouped(batches, "text"):
-            yield _sliced(scheme.runs(texts), batch["doc_id"].to_numpy(), within)
+            yield _sliced(scheme.runs(texts, 0), batch["doc_id"].to_numpy(), within)
 
     def listed(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         spans = batch["spans"]
@@ -143,29 +159,39 @@ def repeated_windows(documents: DataFrame, scheme: Scheme, finish: Callable[[Tex
         counts = np.where(spans.is_valid().to_numpy(zero_copy_only=False), counts, 0)
         return np.repeat(np.arange(len(counts)), counts), flat.field("start").to_numpy(), flat.field("count").to_numpy()
 
-    def open_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in grouped(batches, "text"):
-            owner, start, count = listed(batch)
-            ends = np.cumsum(count)
-            each = np.arange(ends[-1] if len(ends) else 0) - np.repeat(ends - count, count) + np.repeat(start, count)
-            owner = np.repeat(owner, count)
-            order = np.lexsort((each, owner))
-            owner, each = owner[order], each[order]
-            yield _sliced(Runs(owner, each, np.ones(len(each), np.int64), *scheme.windows(texts, owner, each)), batch["doc_id"].to_numpy(), within)
+    def open_up(level: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch, texts in grouped(batches, "text"):
+                owner, start, count = listed(batch)
+                opened = np.sort(_spans(scheme.bounds(texts)[owner] + start, count))
+                runs = scheme.runs(texts, level, opened) if level < scheme.levels else scheme.windows(texts, opened)
+                yield _sliced(runs, batch["doc_id"].to_numpy(), within)
+        return run
 
     def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in grouped(batches, "text"):
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *finish(texts, *listed(batch))], names=["doc_id", *fields])
 
-    def with_spans(rows: DataFrame) -> DataFrame:
+    def with_spans(rows: DataFrame, how: str) -> DataFrame:
         spans = rows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "count")).alias("spans"))
-        return whole.join(spans, "doc_id", "left")
-
-    judged = materialize(_stream(whole.mapInArrow(find, ROW), within, False).select("doc_id", "start", "count"), "repeated-runs")
-    edges = with_spans(judged.where("count < 0").select("doc_id", "start", F.abs("count").alias("count")))
-    windows = _stream(edges.where("spans is not null").mapInArrow(open_up, ROW), within, True)
-    repeats = judged.where("count > 0").union(windows.select("doc_id", "start", "count"))
-    return with_spans(repeats).mapInArrow(close, f"doc_id long, {schema}")
+        return whole.join(spans, "doc_id", how)
+
+    rows, repeats = whole.mapInArrow(find, ROW), None
+    for level in range(1, scheme.levels + 2):
+        last = level > scheme.levels
+        judged = stored(_stream(rows, within, last).select("doc_id", "start", "count"), "repeated-windows")
+        found = judged.where("count > 0")
+        repeats = repeats.union(found) if repeats else found
+        if not last:
+            opened = judged.where("count < 0").select("doc_id", "start", F.abs("count").alias("count"))
+            rows = with_spans(opened, "inner").mapInArrow(open_up(level), ROW)
+    return with_spans(repeats, "left").mapInArrow(close, f"doc_id long, {schema}")
+
+
+def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The indices of all spans, one after the other."""
+    ends = np.cumsum(lengths)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + lengths, lengths)
 
 
 def covered(size: int, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
