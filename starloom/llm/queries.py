@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import bpe, chat, near_duplicates, quality_rules, repeated_bytes, repeated_words, url_reputation
+from starloom.llm import bpe, chat, decontaminate, language, near_duplicates, quality_model, quality_rules, repeated_bytes, repeated_words, url_reputation
 
 #: Hosts and paths that are allowed or blocked whatever their pages look like.
 URL_RULES = tuple(url_reputation.UrlRule(*x.split()) for x in ("block net /", "allow example.net /en/", "block example.com /de/", "allow org /fr/"))
@@ -21,9 +21,10 @@ BAD_TEXT = r"(\w[.,]?(\*\*\*|###|%%%|\$\$\$|&amp;&amp;&amp;) ?){2}|(\p{Lu}{2,}[.
 
 def rule_filtered_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
-    rows = quality_rules.judge(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"))
-    counts = [F.col(f"metrics.{x}").alias(x) for x in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
-    return rows.select("doc_id", *counts, "base_failed", "kept")
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    rows = documents.select("doc_id", quality_rules.verdict(F.col("text")).alias("verdict"))
+    counts = [F.col(f"verdict.metrics.{x}").alias(x) for x in quality_rules.COUNTS]
+    return rows.select("doc_id", *counts, "verdict.base_failed", "verdict.kept")
 
 
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,3 +70,25 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(F.array_join("turns", ""), 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"), "formatted_chars",
     )
+
+
+def identified_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.fit_languages(documents.where(~held_out))
+    return language.identify_languages(documents, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold items of the benchmark, with the item and how much of it they hold."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    index = decontaminate.build_index(spark.read.parquet(f"{folder}/benchmark.parquet"), decontaminate.passage_counts(documents))
+    return decontaminate.contaminated(documents, index)
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document from its text and source; toxic documents count as bad."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
+    return quality_model.score_documents(documents, spark.read.parquet(f"{folder}/labels.parquet"), good, "source", "lang")
