@@ -20,15 +20,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.components import smallest_reachable
-from starloom.llm.spans import Texts, U, grouped, mixed, seeded, whole_groups
+from starloom.llm.spans import GROUP_BYTES, Texts, U, grouped, mixed, seeded, whole_groups
 from starloom.llm.storage import stored
 
 ROWS, BANDS = 8, 32
-BLOCK_CLASSES, BLOCK_SHINGLES = 400, 400_000
+BLOCK_CLASSES, BLOCK_SHINGLES = 400, 200_000
 
 
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -143,14 +144,21 @@ def confirmed_links(members: DataFrame, documents: DataFrame, shingle: int, perc
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, keys):
-            ids = table["doc_id"].to_numpy()
-            names, counts = shingle_sets(Texts(table["text"].combine_chunks()), shingle)
-            ends = np.append(0, np.cumsum(counts))
-            found = [_star_links(ids[a:b], names[ends[a] : ends[b]], counts[a:b], percent) for a, b in zip(bounds[:-1], bounds[1:], strict=True) if b - a > 1]
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([f[k] for f in found])) for k in (0, 1)], names=["a", "b"])
-
-    return dealt.join(texts, "doc_id").repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "a long, b long").distinct()
+            sizes = np.append(0, np.cumsum(pc.binary_length(table["text"]).to_numpy()))[bounds]
+            cut = 0
+            while cut < len(bounds) - 1:  # some whole groups at a time, of bounded size together
+                end = max(cut + 1, int(np.searchsorted(sizes, sizes[cut] + GROUP_BYTES, "right")) - 1)
+                part, own = table.slice(bounds[cut], bounds[end] - bounds[cut]), bounds[cut : end + 1] - bounds[cut]
+                ids = part["doc_id"].to_numpy()
+                names, counts = shingle_sets(Texts(part["text"].combine_chunks()), shingle)
+                ends = np.append(0, np.cumsum(counts))
+                found = [_star_links(ids[a:b], names[ends[a] : ends[b]], counts[a:b], percent) for a, b in zip(own[:-1], own[1:], strict=True) if b - a > 1]
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([f[k] for f in found])) for k in (0, 1)], names=["a", "b"])
+                cut = end
+
+    # Texts are dealt by id whatever their number, as a broadcast of the members could not grow with them.
+    return dealt.join(texts.hint("merge"), "doc_id").repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "a long, b long").distinct()
 
 
 def near_duplicates(documents: DataFrame, percent: int = 80, shingle: int = 5, rows: int = ROWS, bands: int = BANDS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
