@@ -119,6 +119,7 @@ def build_index(benchmark: DataFrame, counts: np.ndarray, item_id: str = "item_i
     # A word in a tenth of all stretches says nothing about what a passage is about.
     weights = np.where(counts[:-1] * 10 > max(counts[-1], 100), 0, np.log((counts[-1] + 2) / (counts[:-1] + 1))).astype(np.float32)
     base = _decomposed(items, weights, rank)
+    base = base[:, base.any(axis=0)]
     rows = items.orderBy("item_id").toArrow()
     names, bounds = Texts(rows["text"].combine_chunks()).word_names(41, fold_case=True)
     answers, answer_bounds = Texts(rows["answer"].combine_chunks()).word_names(41, fold_case=True)
@@ -128,7 +129,7 @@ def build_index(benchmark: DataFrame, counts: np.ndarray, item_id: str = "item_i
     row = np.full(FEATURES, -1)
     row[some] = np.arange(len(some))
     words = base[some] * weights[some, None]
-    latent = np.array([words[(r := row[_features(n)])[r >= 0]].sum(axis=0) for n in per_item], np.float32).reshape(-1, rank)
+    latent = np.array([words[(r := row[_features(n)])[r >= 0]].sum(axis=0) for n in per_item], np.float32).reshape(-1, words.shape[1])
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-6)
     rare = [np.unique(n[np.argsort(-weights[_features(n)], kind="stable")[:3]]) for n in per_item]
     return LatentIndex(weights, row, words, latent, per_item, rare, cut(answers, answer_bounds), rows["item_id"].to_numpy())
@@ -148,6 +149,45 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
+def _search(batches: Iterator[pa.RecordBatch], x: LatentIndex, cosine: float, sure: float, likely: float) -> Iterator[pa.RecordBatch]:
+    for batch, texts in grouped(batches, "text"):
+        names, bounds = texts.word_names(41, fold_case=True)
+        block, count = _blocks(bounds)
+        if not count or not len(x.ids):
+            continue
+        codes = _features(names)
+        heads = np.searchsorted(block, np.arange(count))
+        owner = np.searchsorted(bounds, heads, "right") - 1
+        size = np.bincount(block, x.weights[codes] ** 2, count)
+        known = np.flatnonzero(x.row[codes] >= 0)
+        latent = np.zeros((count, x.items.shape[1]), np.float32)
+        if len(known):
+            where, rows = block[known], x.row[codes[known]]
+            place = np.arange(len(known)) - np.searchsorted(where, where)
+            for i in range(place.max() + 1):  # the first known word of every stretch, then the second
+                latent[where[place == i]] += x.words[rows[place == i]]
+        # A passage is a stretch with the next one of the same text.
+        joined = np.append(owner[1:] == owner[:-1], False)
+        latent[joined] += latent[np.flatnonzero(joined) + 1]
+        size[joined] += size[np.flatnonzero(joined) + 1]
+        near = latent @ x.items.T / np.sqrt(np.maximum(size, 1e-6))[:, None]
+        best: dict[tuple[int, int], tuple[float, float]] = {}
+        for passage, item in zip(*np.nonzero(near >= cosine), strict=True):
+            own, key = x.names[item], (int(owner[passage]), int(item))
+            a, b = bounds[key[0]], bounds[key[0] + 1]
+            around = names[max(a, heads[passage] - len(own)) : min(b, heads[passage] + 2 * STEP + len(own))]
+            if np.isin(own, around).sum() < likely * len(own):
+                continue
+            share = common_subsequence(own, around) / len(own)
+            telling = x.answers[item] if len(x.answers[item]) else x.rare[item]
+            if share >= sure or share >= likely and np.isin(telling, around).all():
+                best[key] = max(best.get(key, (0.0, 0.0)), (share, float(near[passage, item])))
+        if best:
+            ids = batch["doc_id"].to_numpy()
+            columns = [ids[[k[0] for k in best]], x.ids[[k[1] for k in best]], [v[1] for v in best.values()], [v[0] for v in best.values()]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "item_id", "cosine", "common"])
+
+
 def contaminated(documents: DataFrame, index: LatentIndex, cosine: float = 0.3, sure: float = 0.75, likely: float = 0.55, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row (doc_id, item_id, cosine, common) for each item that a document holds.
 
@@ -155,42 +195,4 @@ def contaminated(documents: DataFrame, index: LatentIndex, cosine: float = 0.3,
     from ``likely`` on the answer, or else the item's rarest words, must be near the passage as well.
     """
     shared = documents.sparkSession.sparkContext.broadcast(index)
-    names_out = ["doc_id", "item_id", "cosine", "common"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        x = shared.value
-        for batch, texts in grouped(batches, "text"):
-            names, bounds = texts.word_names(41, fold_case=True)
-            block, count = _blocks(bounds)
-            if not count or not len(x.ids):
-                continue
-            codes = _features(names)
-            heads = np.searchsorted(block, np.arange(count))
-            owner = np.searchsorted(bounds, heads, "right") - 1
-            size = np.bincount(block, x.weights[codes] ** 2, count)
-            known = np.flatnonzero(x.row[codes] >= 0)
-            latent = np.zeros((count, x.items.shape[1]), np.float32)
-            if len(known):
-                where = block[known]
-                new = np.flatnonzero(np.append(True, where[1:] != where[:-1]))
-                latent[where[new]] = np.add.reduceat(x.words[x.row[codes[known]]], new)
-            # A passage is a stretch with the next one of the same text.
-            joined = np.append(owner[1:] == owner[:-1], False)
-            latent[joined] += latent[np.flatnonzero(joined) + 1]
-            size[joined] += size[np.flatnonzero(joined) + 1]
-            near = latent @ x.items.T / np.sqrt(np.maximum(size, 1e-6))[:, None]
-            best: dict[tuple[int, int], tuple[float, float]] = {}
-            for passage, item in zip(*np.nonzero(near >= cosine), strict=True):
-                own, key = x.names[item], (int(owner[passage]), int(item))
-                a, b = bounds[key[0]], bounds[key[0] + 1]
-                around = names[max(a, heads[passage] - len(own)) : min(b, heads[passage] + 2 * STEP + len(own))]
-                share = common_subsequence(own, around) / len(own)
-                telling = x.answers[item] if len(x.answers[item]) else x.rare[item]
-                if share >= sure or share >= likely and np.isin(telling, around).all():
-                    best[key] = max(best.get(key, (0.0, 0.0)), (share, float(near[passage, item])))
-            if best:
-                ids = batch["doc_id"].to_numpy()
-                columns = [ids[[k[0] for k in best]], x.ids[[k[1] for k in best]], [v[1] for v in best.values()], [v[0] for v in best.values()]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=names_out)
-
-    return documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(run, "doc_id long, item_id long, cosine double, common double")
+    return documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(lambda batches: _search(batches, shared.value, cosine, sure, likely), "doc_id long, item_id long, cosine double, common double")
