@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 
 #: The word pattern of byte-level vocabularies: contractions, letters, numbers, other signs, white space.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-GROUP_CHARS = 4_000_000
-CACHED_WORDS = 300_000
+GROUP_CHARS = 1_000_000
+CACHED_WORDS = 150_000
 
 
 @lru_cache

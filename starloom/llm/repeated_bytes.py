@@ -39,7 +39,7 @@ class ByteStrings:
         data, bounds, gram = texts.data, texts.bounds, GRAMS[level]
         text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
         at = np.arange(max(len(data) - gram + 1, 0))
-        names = Names(seeded(21, 256)[data], 21)
+        names = Names(seeded(21, 256)[data])
         grams = names.of(at, at + gram)
         low = U(len(data).bit_length())
         best = windowed_minimum((mixed(grams) >> low << low) | at.astype(U), self.span - gram + 1)
@@ -51,7 +51,7 @@ class ByteStrings:
         return Runs(text[start], start - bounds[text[start]], count, grams[anchor], cover)
 
     def windows(self, texts: Texts, opened: np.ndarray) -> Runs:
-        names = Names(seeded(21, 256)[texts.data], 21)
+        names = Names(seeded(21, 256)[texts.data])
 
         def refined(at: np.ndarray, size: int) -> np.ndarray:
             """The identifier of ``size`` bytes, from two of half or more of its length."""

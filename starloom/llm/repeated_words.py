@@ -66,7 +66,7 @@ class WordWindows:
         start = opened
         if start is None:
             start = np.flatnonzero(text[: max(len(text) - self.span + 1, 0)] == text[self.span - 1 :])
-        names = Names(words, 32)
+        names = Names(words)
         if not len(start):
             none = np.zeros(0, np.int64)
             return Runs(none, none, none, none.astype(U), none.astype(U))
@@ -102,7 +102,7 @@ class WordWindows:
     def windows(self, texts: Texts, opened: np.ndarray) -> Runs:
         words, bounds = texts.word_names(31)
         text = np.searchsorted(bounds, opened, "right") - 1
-        names = [Names(words, seed).of(opened, opened + self.span) for seed in (33, 34)]
+        names = [Names(mixed(words ^ U(seed))).of(opened, opened + self.span) for seed in (33, 34)]
         return Runs(text, opened - bounds[text], np.ones(len(opened), np.int64), *names)
 
 

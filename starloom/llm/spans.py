@@ -30,22 +30,25 @@ def seeded(seed: int, count: int) -> np.ndarray:
         return mixed(np.arange(1, count + 1, dtype=U) * U(0x9E3779B97F4A7C15) + U(seed * 0x632BE59BD9B4E019 % 2**64))
 
 
-@lru_cache(maxsize=16)
-def _powers(seed: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd base and of its inverse modulo 2**64."""
-    base = int(seeded(seed, 1)[0]) & ~7 | 5
+    base = 0x5851F42D4C957F2D
     each = lambda b: np.multiply.accumulate(np.concatenate([np.ones(1, U), np.full(size, b, U)]))
     return each(base), each(pow(base, -1, 2**64))
 
 
+@lru_cache(maxsize=1)
+def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
+    """The powers for slices of the usual size, kept in each worker."""
+    return _powers(GROUP_BYTES)
+
+
 class Names:
     """Names of all spans of a sequence of 64-bit values."""
 
-    def __init__(self, values: np.ndarray, seed: int):
-        size = 1 << max(12, int(len(values)).bit_length())
-        self.powers, inverse = _powers(seed, size)
+    def __init__(self, values: np.ndarray):
+        self.powers, inverse = _usual_powers() if len(values) <= GROUP_BYTES else _powers(len(values))
         self.sums = np.concatenate([np.zeros(1, U), np.cumsum(values * inverse[: len(values)], dtype=U)])
-        self.top = size
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The name of each span, its length included; the same wherever the span lies."""
@@ -84,7 +87,7 @@ class Texts:
         if fold_case:
             signs[65:91] = signs[97:123]
         starts, ends, bounds = self.words()
-        return Names(signs[self.data], seed).of(starts, ends), bounds
+        return Names(signs[self.data]).of(starts, ends), bounds
 
 
 def grouped(batches: Iterator[pa.RecordBatch], text: str, most: int = GROUP_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
