@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Text form of the order and shipping times: month/day/year hour:minute, where month, day and
 # hour have one or two digits and minutes two, as in 1/4/2020 4:09.
-ORDER_TIME_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
+ORDER_TIME_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}\z"
 
 
 def lenient_timestamp(col: Column | str) -> Column:

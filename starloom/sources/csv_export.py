@@ -30,6 +30,10 @@ def clean_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
+# Further field texts that the export's writer uses for missing values.
+EXPORT_NULL_TOKENS = ("NaN", "None")
+
+
 def read_export_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1", multi_line: bool = False) -> DataFrame:
     """The export's CSV files as typed order-line rows with their file position.
 
@@ -60,7 +64,7 @@ def read_export_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1"
         if name not in present:
             return F.lit(None).cast(SOURCE_TYPES[name]).alias(name)
         col = F.col(f"`{name}`")
-        return F.when(~col.isin(*NULL_TOKENS), col).cast(SOURCE_TYPES.get(name, "string")).alias(name)
+        return F.when(~col.isin(*NULL_TOKENS, *EXPORT_NULL_TOKENS), col).cast(SOURCE_TYPES.get(name, "string")).alias(name)
 
     # Source columns first, in source order (a column the files lack is NULL), then any other
     # columns as text, then the file position.
