@@ -53,23 +53,23 @@ def duplicate_item_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).dim_date
+    return Warehouse.from_export(spark, folder, store=False).dim_date
 
 
 def build_dim_geography(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).dim_geography
+    return Warehouse.from_export(spark, folder, store=False).dim_geography
 
 
 def build_dim_shipping(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).dim_shipping
+    return Warehouse.from_export(spark, folder, store=False).dim_shipping
 
 
 def build_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).dim_customer
+    return Warehouse.from_export(spark, folder, store=False).dim_customer
 
 
 def build_dim_product(spark: SparkSession, folder: str) -> DataFrame:
-    return _wh(spark, folder).dim_product
+    return Warehouse.from_export(spark, folder, store=False).dim_product
 
 
 def load_fact_orders(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,16 +22,3 @@ def combine_single_rows(*frames: DataFrame) -> DataFrame:
 def union_all(frames: list[DataFrame]) -> DataFrame:
     """UNION ALL by column name."""
     return reduce(lambda a, b: a.unionByName(b), frames)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over every core when the scan produced fewer partitions than there are cores.
-
-    A small input stored as one Parquet row group is read by one task; before CPU-heavy row work
-    (parsing, sorting for deduplication) a round-robin repartition lets all cores share it. Inputs
-    that already have enough partitions are returned unchanged, so large scans pay no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -29,25 +29,16 @@ def assign_surrogate_keys(
     key_name: str,
     start: int = 1,
     partitions: int | None = None,
-    single_task_rows: int = 1_000_000,
 ) -> DataFrame:
     """Add ``key_name`` numbering the rows ``start, start + 1, ...`` in ``ordering``.
 
     ``ordering`` should be total (a unique natural key) for the numbering to be repeatable. The
-    key becomes the first column. Inputs of at most ``single_task_rows`` rows, checked by a count,
-    are numbered in one sorted task; larger ones by the distributed range-partitioned path.
+    key becomes the first column. Rows are numbered within range partitions, whatever their number.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # The input is persisted: it is counted first, and range partitioning samples it in a job of
-    # its own, so later jobs reuse it instead of computing it again.
+    # Range partitioning samples the input in a job of its own; persisted, it is computed once.
     source = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if source.count() <= single_task_rows:
-        # Small enough for one sorted task: a global row number over the persisted rows. The
-        # ordering is total, so a recomputed partition gets the same keys.
-        window = Window.orderBy(*ordering)
-        keyed = source.withColumn(key_name, (F.row_number().over(window) + F.lit(start - 1)).cast("long"))
-        return keyed.select(key_name, *[c for c in df.columns if c != key_name])
     tagged = (
         source.repartitionByRange(n, *ordering)
         .sortWithinPartitions(*ordering)

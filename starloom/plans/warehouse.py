@@ -30,9 +30,13 @@ class Warehouse:
         return cls(staged)
 
     @classmethod
-    def from_export(cls, spark: SparkSession, folder: str) -> "Warehouse":
-        """Stage the order-line export kept in ``folder`` and wrap it."""
-        return cls.from_staged(stage_lines(read_order_lines(spark, folder)))
+    def from_export(cls, spark: SparkSession, folder: str, store: bool = True) -> "Warehouse":
+        """Stage the order-line export kept in ``folder`` and wrap it.
+
+        ``store`` writes the staged lines once, for jobs that build several tables of them. A job that
+        builds one table reads them lazily, so that only its own columns are scanned.
+        """
+        return cls.from_staged(stage_lines(read_order_lines(spark, folder)), store)
 
     @cached_property
     def dim_date(self) -> DataFrame:

@@ -55,7 +55,7 @@ def test_surrogate_keys_distributed_and_single_task_agree(spark):
 
     df = spark.range(5000).select((F.col("id") * 7919 % 100003).alias("k"), F.lit("x").alias("v")).distinct()
     small = assign_surrogate_keys(df, [F.col("k")], "sk").collect()
-    large = assign_surrogate_keys(df, [F.col("k")], "sk", partitions=13, single_task_rows=0).collect()
+    large = assign_surrogate_keys(df, [F.col("k")], "sk", partitions=13).collect()
     assert sorted((r.k, r.sk) for r in small) == sorted((r.k, r.sk) for r in large)
     assert sorted(r.sk for r in large) == list(range(1, df.count() + 1))
     assert [r.sk for r in sorted(large, key=lambda r: r.k)] == list(range(1, df.count() + 1))
