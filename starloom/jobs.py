@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.dedup import keep_last_by_position
-from starloom.plans import approx, history, incremental, marts, models, quality, reports
+from starloom.plans import approx, dimensions, history, incremental, marts, models, quality, reports
 from starloom.plans import build as build_plan
 from starloom.plans import feed as feed_plan
 from starloom.plans import staging as staging_plan
@@ -332,12 +332,15 @@ def warehouse_full_build(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_marts_after_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Append the feed's new lines to the fact, then replace all three marts together."""
     wh, customers, products, lines = _merged_dimensions(spark, folder)
-    feed, _ = _feed_inputs(spark, folder)
-    added = incremental.insert_absent_facts(wh.fact, feed_plan.ingest_feed_csv(feed), customers, products, wh.dim_geography, wh.dim_shipping)
-    updated = wh.fact.unionByName(added)
-    # The calendar is rebuilt over the updated lines so that newly delivered months have dates.
-    return build_plan.refresh_marts(spark, scratch_path(spark, "marts"), updated, lines.dim_date, wh.dim_geography,
-                         wh.dim_shipping, products)
+    batch = feed_plan.ingest_feed_csv(read_order_feed(spark, folder))
+    # New lines may name places and shipping combinations that neither the export nor a listed file has.
+    seen = lines.staged.unionByName(batch)
+    places = incremental.merge_geography_dimension(wh.dim_geography, seen)
+    shipping = incremental.merge_shipping_dimension(wh.dim_shipping, seen)
+    added = incremental.insert_absent_facts(wh.fact, batch, customers, products, places, shipping)
+    # The calendar is rebuilt over all these lines so that newly delivered months have dates.
+    return build_plan.refresh_marts(spark, scratch_path(spark, "marts"), wh.fact.unionByName(added), dimensions.build_dim_date(seen),
+                                    places, shipping, products)
 
 
 # Load reports

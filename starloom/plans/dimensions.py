@@ -82,17 +82,19 @@ def build_dim_geography(staged: DataFrame) -> DataFrame:
     )
 
 
-def build_dim_shipping(staged: DataFrame) -> DataFrame:
+def shipping_attributes(staged: DataFrame) -> DataFrame:
     """Every distinct (mode, status, scheduled days, real days), NULLs included, with the delay.
 
     ``delay_days`` is real minus scheduled: positive means late.
     """
-    combos = staged.select(*SHIPPING_KEY).distinct()
-    keyed = assign_surrogate_keys(combos, [F.col(c).asc_nulls_last() for c in SHIPPING_KEY], "shipping_id")
-    return keyed.select(
-        "shipping_id",
-        *SHIPPING_KEY,
-        (F.col("days_for_shipping_real") - F.col("days_for_shipment_scheduled")).cast("bigint").alias("delay_days"),
+    delay = F.col("days_for_shipping_real") - F.col("days_for_shipment_scheduled")
+    return staged.select(*SHIPPING_KEY).distinct().withColumn("delay_days", delay.cast("bigint"))
+
+
+def build_dim_shipping(staged: DataFrame) -> DataFrame:
+    """The shipping dimension, numbered by mode, status, scheduled and real days, NULLs last."""
+    return assign_surrogate_keys(
+        shipping_attributes(staged), [F.col(c).asc_nulls_last() for c in SHIPPING_KEY], "shipping_id"
     )
 
 

@@ -1,8 +1,10 @@
 """Streaming ingestion of drop files.
 
-Drop files land in a folder as Parquet files of (file name, line number, raw bytes), one per
-delivered file. The stream reads one file per micro-batch. Each batch is handled by a
-``foreachBatch`` function whose every write goes to a folder named after the batch id and is
+The lines of drop files land in one Parquet table of (file name, line number, raw bytes), each file
+in any number of parts. Once a file is there as a whole, an arrival record with its name lands in a
+second folder, and only these records are streamed: each micro-batch reads the files it names whole.
+Partition the table of lines by file name where it grows large, so that a batch reads only its own
+files. Each batch is handled by a ``foreachBatch`` function whose every write goes to a folder named after the batch id and is
 overwritten when Spark replays the batch after a failure, so a restart from the query's checkpoint
 neither loses nor repeats a file. Files are applied only when the manifest lists them, and a file
 name is applied once: later re-deliveries are skipped.
@@ -26,10 +28,11 @@ from starloom.functions.numeric import exact_sum
 from starloom.operators.dedup import keep_first
 from starloom.plans.fact import load_fact_orders
 from starloom.plans.feed import first_deliveries
-from starloom.plans.incremental import file_lines, latest_file_versions, overlay_staging
+from starloom.plans.incremental import FileLines, file_lines, latest_file_versions, overlay_staging
 from starloom.sources.tables import STAGED_COLUMNS
 
 FEED_SCHEMA = "file_name string, line_no bigint, raw binary"
+ARRIVAL_SCHEMA = "file_name string"
 
 STREAM_FACT_COLUMNS = [
     "order_item_id", "order_id", "customer_sk", "product_sk", "date_id", "geography_id", "shipping_id",
@@ -37,12 +40,12 @@ STREAM_FACT_COLUMNS = [
 ]
 
 
-def drop_file_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """A stream of drop-file lines, oldest landed file first, ``files_per_batch`` files a batch."""
+def arrival_stream(spark: SparkSession, arrivals_dir: str, records_per_batch: int = 1) -> DataFrame:
+    """A stream of arrival records, oldest first, ``records_per_batch`` record files a batch."""
     return (
-        spark.readStream.schema(FEED_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
+        spark.readStream.schema(ARRIVAL_SCHEMA)
+        .option("maxFilesPerTrigger", records_per_batch)
+        .parquet(arrivals_dir)
     )
 
 
@@ -62,8 +65,9 @@ def _read_batches(spark: SparkSession, path: str, below: int | None = None) -> D
 class _FeedStreamJob:
     """Shared batch bookkeeping: manifest filtering, once-only files and per-batch writes."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, deliveries: DataFrame):
+    def __init__(self, spark: SparkSession, state_dir: str, feed_path: str, deliveries: DataFrame):
         self.spark = spark
+        self.feed_path = feed_path
         self.state_dir = state_dir.rstrip("/")
         self.firsts = first_deliveries(deliveries).select(
             "file_name", F.col("first_delivered_at").alias("__delivered_at")
@@ -76,17 +80,29 @@ class _FeedStreamJob:
     def _write(self, df: DataFrame, table: str, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(self._path(table, batch_id))
 
-    def _files_to_apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        files = batch.select("file_name").distinct().join(self.firsts, "file_name")
+    def _files_to_apply(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        files = arrived.select("file_name").distinct().join(self.firsts, "file_name")
         applied = _read_batches(self.spark, self._path("applied"), below=batch_id)
         if applied is not None:
             files = files.join(applied.select("file_name"), "file_name", "left_anti")
         return files
 
-    def _staged_files(self, batch: DataFrame, batch_id: int):
-        files = self._files_to_apply(batch, batch_id).cache()
-        good, broken = file_lines(batch, files, persist=True)
-        return files, good, broken
+    def _staged_files(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, FileLines]:
+        """The files that the batch applies, and all their lines. Both are cached until ``_finish``.
+
+        The table of lines is opened anew, as its listing has to include files landed since the last batch.
+        """
+        feed = self.spark.read.schema(FEED_SCHEMA).parquet(self.feed_path)
+        arrived = feed.join(batch.select("file_name").distinct(), "file_name", "left_semi")
+        files = self._files_to_apply(arrived, batch_id).cache()
+        return files, file_lines(feed, files, persist=True)
+
+    def _finish(self, files: DataFrame, lines: FileLines, batch_id: int) -> None:
+        """Write the broken lines, note the files as applied and release what was cached."""
+        self._write(lines.broken, "quarantine", batch_id)
+        self._write(files.select("file_name", "__delivered_at"), "applied", batch_id)
+        lines.parsed.unpersist()
+        files.unpersist()
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
         writer = stream.writeStream.foreachBatch(self.handle).option("checkpointLocation", checkpoint)
@@ -104,19 +120,17 @@ class StagingStream(_FeedStreamJob):
     (``base/batch=N``), so reading the current table only merges the overlays after the latest base.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, export_staged: DataFrame, deliveries: DataFrame,
-                 compact_every: int = 20):
-        super().__init__(spark, state_dir, deliveries)
+    def __init__(self, spark: SparkSession, state_dir: str, export_staged: DataFrame, feed_path: str,
+                 deliveries: DataFrame, compact_every: int = 20):
+        super().__init__(spark, state_dir, feed_path, deliveries)
         self.export_staged = export_staged
         self.compact_every = compact_every
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        files, good, broken = self._staged_files(batch, batch_id)
-        newest = latest_file_versions(good).select(*STAGED_COLUMNS, "__delivered_at", "file_name", "line_no")
+        files, lines = self._staged_files(batch, batch_id)
+        newest = latest_file_versions(lines.good).select(*STAGED_COLUMNS, "__delivered_at", "file_name", "line_no")
         self._write(newest, "overlay", batch_id)
-        self._write(broken, "quarantine", batch_id)
-        self._write(files.select("file_name", "__delivered_at"), "applied", batch_id)
-        files.unpersist()
+        self._finish(files, lines, batch_id)
         self.after_batch(batch_id)
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact(batch_id)
@@ -225,16 +239,16 @@ class FactAppendStream(_FeedStreamJob):
     has a customer and a product. Appended rows are never rewritten.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, start_fact: DataFrame, deliveries: DataFrame,
-                 dim_customer: DataFrame, dim_product: DataFrame, dim_geography: DataFrame,
+    def __init__(self, spark: SparkSession, state_dir: str, start_fact: DataFrame, feed_path: str,
+                 deliveries: DataFrame, dim_customer: DataFrame, dim_product: DataFrame, dim_geography: DataFrame,
                  dim_shipping: DataFrame):
-        super().__init__(spark, state_dir, deliveries)
+        super().__init__(spark, state_dir, feed_path, deliveries)
         self.start_fact = start_fact
         self.dims = (dim_customer, dim_product, dim_geography, dim_shipping)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        files, good, broken = self._staged_files(batch, batch_id)
-        first = latest_file_versions(good, earliest_wins=True)
+        files, lines = self._staged_files(batch, batch_id)
+        first = latest_file_versions(lines.good, earliest_wins=True)
         seen = self.start_fact.select("order_item_id")
         earlier = _read_batches(self.spark, self._path("seen"), below=batch_id)
         if earlier is not None:
@@ -243,9 +257,7 @@ class FactAppendStream(_FeedStreamJob):
         appended = load_fact_orders(fresh, *self.dims).select(*STREAM_FACT_COLUMNS)
         self._write(appended, "appended", batch_id)
         self._write(first.select("order_item_id"), "seen", batch_id)
-        self._write(broken, "quarantine", batch_id)
-        self._write(files.select("file_name", "__delivered_at"), "applied", batch_id)
-        files.unpersist()
+        self._finish(files, lines, batch_id)
 
     def result(self) -> DataFrame:
         base = self.start_fact.select(*STREAM_FACT_COLUMNS)
