@@ -10,15 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.dedup import keep_last_by_position
+from starloom.operators.upsert import append_absent_rows, rows_with_absent_keys
 from starloom.plans import approx, dimensions, history, incremental, marts, models, quality, reports
 from starloom.plans import build as build_plan
 from starloom.plans import feed as feed_plan
 from starloom.plans import staging as staging_plan
 from starloom.plans.warehouse import Warehouse
-from starloom.session import scratch_path
-from starloom.sources.feed import good_lines, ingest_report, parse_feed_lines
-from starloom.sources.tables import read_feed_deliveries, read_order_feed, read_order_lines
+from starloom.session import materialize, scratch_path
+from starloom.sources.feed import parse_feed_lines
+from starloom.sources.tables import read_feed_deliveries, read_order_feed, read_order_lines, read_table
 
 
 def _wh(spark: SparkSession, folder: str) -> Warehouse:
@@ -235,13 +235,24 @@ def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_feed_csv(spark: SparkSession, folder: str) -> DataFrame:
-    return feed_plan.ingest_feed_csv(read_order_feed(spark, folder))
+    """Store the staged drop files, the broken lines and a report of each file; returns the staged lines."""
+    return feed_plan.store_feed(read_order_feed(spark, folder), scratch_path(spark, "feed"))
 
 
 def feed_manifest_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return feed_plan.feed_manifest_reconciliation(read_order_feed(spark, folder), read_feed_deliveries(spark, folder))
 
 
+def feed_checksum_verification(spark: SparkSession, folder: str) -> DataFrame:
+    """Each drop file's digest against the one its sender declared."""
+    return feed_plan.feed_checksum_verification(read_order_feed(spark, folder), read_table(spark, folder, "feed_checksums"))
+
+
+def feed_line_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of the order lines that the drop files changed."""
+    return incremental.feed_line_versions(stage_order_lines(spark, folder), *_feed_inputs(spark, folder))
+
+
 # Incremental loads
 
 
@@ -275,11 +286,14 @@ def product_dimension_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
-    """The export's fact plus the staged feed's lines it does not hold yet."""
+    """Append to the stored fact of the export the staged feed's lines it does not hold yet."""
     wh, customers, products, _ = _merged_dimensions(spark, folder)
     feed, _ = _feed_inputs(spark, folder)
     added = incremental.insert_absent_facts(wh.fact, feed_plan.ingest_feed_csv(feed), customers, products, wh.dim_geography, wh.dim_shipping)
-    return wh.fact.unionByName(added)
+    target = scratch_path(spark, "fact-orders")
+    wh.fact.write.parquet(target)
+    append_absent_rows(target, added, "order_item_id")
+    return spark.read.parquet(target)
 
 
 # Histories
@@ -329,12 +343,17 @@ def warehouse_full_build(spark: SparkSession, folder: str) -> DataFrame:
     return build.run(read_order_lines(spark, folder))
 
 
+def month_over_month_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each market's revenue and profit against the month before, read from the stored monthly mart."""
+    return marts.month_over_month_trend(materialize(_wh(spark, folder).mart_monthly_revenue, "mart-monthly-revenue"))
+
+
 def refresh_marts_after_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Append the feed's new lines to the fact, then replace all three marts together."""
     wh, customers, products, lines = _merged_dimensions(spark, folder)
     batch = feed_plan.ingest_feed_csv(read_order_feed(spark, folder))
     # New lines may name places and shipping combinations that neither the export nor a listed file has.
-    seen = lines.staged.unionByName(batch)
+    seen = lines.staged.unionByName(rows_with_absent_keys(lines.staged, batch, "order_item_id"))
     places = incremental.merge_geography_dimension(wh.dim_geography, seen)
     shipping = incremental.merge_shipping_dimension(wh.dim_shipping, seen)
     added = incremental.insert_absent_facts(wh.fact, batch, customers, products, places, shipping)
@@ -355,13 +374,7 @@ def staging_load_report(spark: SparkSession, folder: str) -> DataFrame:
 def feed_ingest_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per drop file: data lines read, quarantined, good, and order lines staged from the file."""
     feed = read_order_feed(spark, folder)
-    parsed = parse_feed_lines(feed)
-    winners = keep_last_by_position(good_lines(parsed).select("order_item_id", "file_name", "line_no"),
-                                    ["order_item_id"], ["file_name", "line_no"])
-    per_file = winners.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines_staged"))
-    report = ingest_report(feed, parsed, per_file)
-    return report.select("file_name", "lines_read", "lines_quarantined", "lines_good",
-                         F.coalesce("lines_staged", F.lit(0)).cast("bigint").alias("lines_staged"))
+    return feed_plan.feed_ingest_report(feed, parse_feed_lines(feed))
 
 
 def model_evaluation(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,11 +6,17 @@ position: one row per order line id, the last line wins, times parsed, two colum
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.dedup import keep_last_by_position
 from starloom.plans.staging import stage_lines
-from starloom.sources.feed import FEED_POSITION, good_lines, header_fields, parse_feed_lines, quarantined_lines
+from starloom.sources.feed import FEED_POSITION, good_lines, header_fields, ingest_report, parse_feed_lines, quarantined_lines
 
 
 def feed_header_normalization(feed: DataFrame) -> DataFrame:
@@ -28,6 +34,63 @@ def ingest_feed_csv(feed: DataFrame) -> DataFrame:
     return stage_lines(good_lines(parse_feed_lines(feed)), FEED_POSITION)
 
 
+def feed_ingest_report(feed: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Per drop file: data lines read, quarantined, good, and order lines staged from the file."""
+    winners = keep_last_by_position(good_lines(parsed).select("order_item_id", *FEED_POSITION), ["order_item_id"], FEED_POSITION)
+    report = ingest_report(feed, parsed, winners.groupBy("file_name").agg(F.count(F.lit(1)).alias("lines_staged")))
+    return report.select("file_name", "lines_read", "lines_quarantined", "lines_good",
+                         F.coalesce("lines_staged", F.lit(0)).cast("bigint").alias("lines_staged"))
+
+
+def store_feed(feed: DataFrame, root: str) -> DataFrame:
+    """Stage the drop files into new tables under ``root`` and return the staged one.
+
+    ``staged`` holds the order lines, ``quarantine`` the broken lines with their reason and ``report``
+    the counts of each file. The files are parsed once for all three.
+    """
+    parsed = parse_feed_lines(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    stage_lines(good_lines(parsed), FEED_POSITION).write.parquet(f"{root}/staged")
+    quarantined_lines(parsed).write.parquet(f"{root}/quarantine")
+    feed_ingest_report(feed, parsed).write.parquet(f"{root}/report")
+    parsed.unpersist()
+    return feed.sparkSession.read.parquet(f"{root}/staged")
+
+
+def _file_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """SHA-256 of each file from its lines in order; only the running digest is kept between lines."""
+    name, digest = None, None
+    row = lambda: pa.RecordBatch.from_pydict({"file_name": [name], "actual_sha256": [digest.hexdigest()]})
+    for batch in batches:
+        for file_name, raw in zip(batch.column("file_name").to_pylist(), batch.column("raw").to_pylist(), strict=True):
+            if digest is None or file_name != name:
+                if digest is not None:
+                    yield row()
+                name, digest = file_name, hashlib.sha256()
+            digest.update(raw)
+            digest.update(b"\n")
+    if digest is not None:
+        yield row()
+
+
+def feed_checksum_verification(feed: DataFrame, checksums: DataFrame) -> DataFrame:
+    """Compare each drop file's content with the SHA-256 its sender declared.
+
+    The content is all lines in order, each followed by a line feed. Status is ``not_arrived``,
+    ``no_checksum``, ``damaged`` or ``ok``. A digest needs a file's lines in sequence, so each file is
+    read by one task, as a sorted stream that is never held as a whole.
+    """
+    lines = feed.select("file_name", "line_no", "raw").repartition("file_name").sortWithinPartitions("file_name", "line_no")
+    actual = lines.mapInArrow(_file_digests, "file_name string, actual_sha256 string")
+    declared = checksums.select("file_name", F.lower("sha256").alias("declared_sha256"))
+    status = (
+        F.when(F.col("actual_sha256").isNull(), "not_arrived")
+        .when(F.col("declared_sha256").isNull(), "no_checksum")
+        .when(F.col("actual_sha256") != F.col("declared_sha256"), "damaged")
+        .otherwise("ok")
+    )
+    return actual.join(declared, "file_name", "full_outer").select("file_name", "actual_sha256", "declared_sha256", status.alias("status"))
+
+
 def manifest_entries(deliveries: DataFrame) -> DataFrame:
     """The manifest with exact duplicate entries counted once."""
     return deliveries.distinct()

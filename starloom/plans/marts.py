@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.numeric import exact_mean, exact_sum
+from starloom.functions.numeric import exact_mean, exact_sum, rounded_ratio
 from starloom.functions.sqltext import exact_mean_sql
 from starloom.plans.star_sql import warehouse_sql
 
@@ -76,6 +76,28 @@ def mart_monthly_revenue(fact: DataFrame, dim_date: DataFrame, dim_geography: Da
     )
 
 
+def month_over_month_trend(monthly: DataFrame) -> DataFrame:
+    """Each market's revenue and profit of a month against the calendar month directly before.
+
+    ``monthly`` is the monthly revenue mart. A missing month is not bridged by an older one: the
+    changes are then NULL. A NULL market is a market of its own.
+    """
+    month = (F.col("year") * 12 + F.col("month")).alias("__month")
+    now = monthly.select(month, "year", "month", "market", "total_revenue", "total_profit")
+    before = monthly.select((month + 1).alias("__next"), F.col("market").alias("__market"),
+                            F.col("total_revenue").alias("__revenue"), F.col("total_profit").alias("__profit"))
+    paired = now.join(before, (F.col("__month") == F.col("__next")) & F.col("market").eqNullSafe(F.col("__market")), "left")
+    change = F.col("total_revenue") - F.col("__revenue")
+    cents = lambda amount: (amount.cast("decimal(28,2)") * 100).cast("decimal(30,0)")
+    share = rounded_ratio(cents(F.when(F.col("__revenue") < 0, -change).otherwise(change)), cents(F.abs("__revenue")), 1, 0, 100)
+    return paired.select(
+        "year", "month", "market", "total_revenue", "total_profit",
+        change.cast("decimal(38,2)").alias("revenue_change"),
+        share.cast("decimal(38,1)").alias("revenue_change_pct"),
+        (F.col("total_profit") - F.col("__profit")).cast("decimal(38,2)").alias("profit_change"),
+    ).orderBy("year", "month", F.desc("total_revenue"))
+
+
 def mart_fact_reconciliation(
     fact: DataFrame, delivery: DataFrame, product: DataFrame, monthly: DataFrame
 ) -> DataFrame:
