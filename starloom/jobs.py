@@ -351,14 +351,15 @@ def month_over_month_trend(spark: SparkSession, folder: str) -> DataFrame:
 def refresh_marts_after_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Append the feed's new lines to the fact, then replace all three marts together."""
     wh, customers, products, lines = _merged_dimensions(spark, folder)
-    batch = feed_plan.ingest_feed_csv(read_order_feed(spark, folder))
+    batch = ingest_feed_csv(spark, folder)
     # New lines may name places and shipping combinations that neither the export nor a listed file has.
-    seen = lines.staged.unionByName(rows_with_absent_keys(lines.staged, batch, "order_item_id"))
+    seen = materialize(lines.staged.unionByName(rows_with_absent_keys(lines.staged, batch, "order_item_id")), "updated-lines")
     places = incremental.merge_geography_dimension(wh.dim_geography, seen)
     shipping = incremental.merge_shipping_dimension(wh.dim_shipping, seen)
     added = incremental.insert_absent_facts(wh.fact, batch, customers, products, places, shipping)
+    updated = materialize(wh.fact.unionByName(added), "fact-orders")
     # The calendar is rebuilt over all these lines so that newly delivered months have dates.
-    return build_plan.refresh_marts(spark, scratch_path(spark, "marts"), wh.fact.unionByName(added), dimensions.build_dim_date(seen),
+    return build_plan.refresh_marts(spark, scratch_path(spark, "marts"), updated, dimensions.build_dim_date(seen),
                                     places, shipping, products)
 
 
