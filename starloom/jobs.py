@@ -289,9 +289,15 @@ def fact_insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     """Append to the stored fact of the export the staged feed's lines it does not hold yet."""
     wh, customers, products, _ = _merged_dimensions(spark, folder)
     feed, _ = _feed_inputs(spark, folder)
-    added = incremental.insert_absent_facts(wh.fact, feed_plan.ingest_feed_csv(feed), customers, products, wh.dim_geography, wh.dim_shipping)
+    return _extended_fact(wh.fact, feed_plan.ingest_feed_csv(feed), customers, products, wh.dim_geography, wh.dim_shipping)
+
+
+def _extended_fact(fact: DataFrame, batch: DataFrame, *dims: DataFrame) -> DataFrame:
+    """Store the fact, then append the batch's lines that it does not hold, mapped to ``dims``."""
+    spark = fact.sparkSession
     target = scratch_path(spark, "fact-orders")
-    wh.fact.write.parquet(target)
+    fact.write.parquet(target)
+    added = incremental.insert_absent_facts(spark.read.parquet(target), batch, *dims)
     append_absent_rows(target, added, "order_item_id")
     return spark.read.parquet(target)
 
@@ -356,8 +362,7 @@ def refresh_marts_after_feed(spark: SparkSession, folder: str) -> DataFrame:
     seen = materialize(lines.staged.unionByName(rows_with_absent_keys(lines.staged, batch, "order_item_id")), "updated-lines")
     places = incremental.merge_geography_dimension(wh.dim_geography, seen)
     shipping = incremental.merge_shipping_dimension(wh.dim_shipping, seen)
-    added = incremental.insert_absent_facts(wh.fact, batch, customers, products, places, shipping)
-    updated = materialize(wh.fact.unionByName(added), "fact-orders")
+    updated = _extended_fact(wh.fact, batch, customers, products, places, shipping)
     # The calendar is rebuilt over all these lines so that newly delivered months have dates.
     return build_plan.refresh_marts(spark, scratch_path(spark, "marts"), updated, dimensions.build_dim_date(seen),
                                     places, shipping, products)
