@@ -2,14 +2,14 @@
 
 1. Texts are cut into half-overlapping passages. How many passages hold each hashed word is counted over
    the whole corpus and weighs the words.
-2. A randomised singular value decomposition of the benchmark's weighted passages, computed in Spark
-   tasks that return sums of fixed size, gives the latent space: only what lies in it can resemble them.
-3. Every passage of every document is projected and compared with all benchmark items by cosine.
+2. The benchmark is cut into blocks of bounded size. A singular value decomposition of a block's weighted
+   words gives its latent space: only what lies in it can resemble its items.
+3. Every passage of every document is projected into each space and compared with its items by cosine.
 4. Candidates are confirmed on the words themselves: the longest common subsequence has to cover most of
    the item; for a smaller share, the item's answer or else its rarest words must occur there too.
 
-The benchmark is the stated query set. Its latent vectors are broadcast, and its size is checked first.
-Documents are read in place and never shuffled. A null text holds nothing, and an item without words is
+The benchmark may have any number of items. It is broadcast in portions, each of which is searched for in
+all documents. These are read in place and never shuffled. A null text holds nothing, and an item without words is
 found nowhere.
 """
 
@@ -24,23 +24,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.spans import Texts, U, grouped
+from starloom.llm.storage import stored
 
 FEATURES = 1 << 16
 STEP = 24  # words between the starts of passages, which have twice as many
-MOST_ITEMS = 50_000
-
-
-class LatentIndex(NamedTuple):
-    """Word weights, latent vectors of words (one row per word of the benchmark) and of its items."""
-
-    weights: np.ndarray
-    row: np.ndarray
-    words: np.ndarray
-    items: np.ndarray
-    names: list[np.ndarray]
-    rare: list[np.ndarray]
-    answers: list[np.ndarray]
-    ids: np.ndarray
+BLOCK_PARTS = 256  # that share a latent space
+PORTION_BLOCKS = 8  # that are searched for at once
+LEAK = "doc_id long, item_id long, cosine double, common double"
 
 
 def _features(names: np.ndarray) -> np.ndarray:
@@ -76,63 +66,73 @@ def _blocks(bounds: np.ndarray) -> tuple[np.ndarray, int]:
     return np.repeat(first[:-1], counts) + within // STEP, int(first[-1])
 
 
-def _decomposed(items: DataFrame, weights: np.ndarray, rank: int, rounds: int = 1) -> np.ndarray:
-    """Right singular vectors of the items' weighted word counts, one column each.
+class Item(NamedTuple):
+    """One item of the benchmark, as names of its words."""
 
-    A random projection is multiplied by the matrix and its transpose in turn. Each task adds up the
-    products of its own rows and returns one matrix of features by rank, for the words that occur.
-    """
-    base = np.random.default_rng(7).standard_normal((FEATURES, rank)).astype(np.float32)
-    context = items.sparkSession.sparkContext
-    for _ in range(rounds + 1):
-        shared = context.broadcast(base)
-
-        def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            total = np.zeros((FEATURES, rank), np.float32)
-            for _, texts in grouped(batches, "text"):
-                names, bounds = texts.word_names(41, fold_case=True)
-                codes = _features(names)
-                for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-                    own, values = codes[a:b], weights[codes[a:b], None]
-                    np.add.at(total, own, values * (values * shared.value[own]).sum(axis=0))
-            some = np.flatnonzero(total.any(axis=1))
-            parts = [some[i : i + 4096] for i in range(0, len(some), 4096)]
-            yield pa.RecordBatch.from_arrays([pa.array([p.astype(np.int64).tobytes() for p in parts], pa.binary()), pa.array([total[p].tobytes() for p in parts], pa.binary())], names=["features", "sums"])
-
-        product = np.zeros((FEATURES, rank), np.float32)
-        for part in items.select("text").mapInArrow(run, "features binary, sums binary").toLocalIterator():
-            product[np.frombuffer(part["features"], np.int64)] += np.frombuffer(part["sums"], np.float32).reshape(-1, rank)
-        some = np.flatnonzero(product.any(axis=1))
-        base = np.zeros((FEATURES, rank), np.float32)
-        if len(some):
-            left, size, _ = np.linalg.svd(product[some], full_matrices=False)
-            base[some, : left.shape[1]] = left * (size > 1e-4 * size[0])
-    return base
-
-
-def build_index(benchmark: DataFrame, counts: np.ndarray, item_id: str = "item_id", text: str = "text", answer: str | None = None, rank: int = 256) -> LatentIndex:
-    """The latent index of all items; raises an error if there are more than ``MOST_ITEMS``."""
+    id: int | None
+    names: np.ndarray
+    rare: np.ndarray
+    answer: np.ndarray
+
+
+class Block(NamedTuple):
+    """Latent vectors of the words and of the parts of some items, and the item of each part."""
+
+    row: np.ndarray
+    words: np.ndarray
+    parts: np.ndarray
+    owner: np.ndarray
+
+
+class LatentIndex(NamedTuple):
+    """The benchmark (item_id, text, answer), of any size, and the weights of words."""
+
+    items: DataFrame
+    weights: np.ndarray
+
+    def portions(self) -> Iterator[tuple[list[Item], list[Block]]]:
+        """All items, in portions that are small enough to be held in every task."""
+        items, parts = [], []
+        for row in self.items.toLocalIterator():
+            names, answer = (Texts(pa.array([row[x]], pa.string())).word_names(41, fold_case=True)[0] for x in ("text", "answer"))
+            if len(names):
+                rare = np.unique(names[np.argsort(-self.weights[_features(names)], kind="stable")[:3]])
+                parts += [(len(items), part) for part in _parts(names)]
+                items.append(Item(row["item_id"], names, rare, answer))
+            if len(parts) >= BLOCK_PARTS * PORTION_BLOCKS:
+                yield items, self._blocks(parts)
+                items, parts = [], []
+        if items:
+            yield items, self._blocks(parts)
+
+    def _blocks(self, parts: list[tuple[int, np.ndarray]]) -> list[Block]:
+        return [_decomposed(parts[i : i + BLOCK_PARTS], self.weights) for i in range(0, len(parts), BLOCK_PARTS)]
+
+
+def _parts(names: np.ndarray) -> list[np.ndarray]:
+    return [names]
+
+
+def _decomposed(parts: list[tuple[int, np.ndarray]], weights: np.ndarray) -> Block:
+    """The latent space of a block. It has as many dimensions as the parts need, so it holds each whole."""
+    codes = [_features(names) for _, names in parts]
+    some = np.unique(np.concatenate(codes))
+    row = np.full(FEATURES, -1, np.int32)
+    row[some] = np.arange(len(some))
+    counts = np.array([np.bincount(row[c], minlength=len(some)) for c in codes]) * weights[some]
+    counts /= np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1e-12)
+    size, left = np.linalg.eigh(counts @ counts.T)  # squares of the singular values
+    full = size > 1e-8 * size[-1]
+    base = (left[:, full] / np.sqrt(size[full])).T @ counts
+    return Block(row, (base.T * weights[some, None]).astype(np.float32), (counts @ base.T).astype(np.float32), np.array([i for i, _ in parts]))
+
+
+def build_index(benchmark: DataFrame, counts: np.ndarray, item_id: str = "item_id", text: str = "text", answer: str | None = None) -> LatentIndex:
+    """The latent index of all items."""
     found = F.col(answer) if answer else F.lit(None).cast("string")
-    items = benchmark.select(F.col(item_id).alias("item_id"), F.col(text).alias("text"), found.alias("answer"))
-    if items.count() > MOST_ITEMS:
-        raise ValueError(f"a benchmark may have {MOST_ITEMS} items; search for larger ones in parts")
     # A word in a tenth of all stretches says nothing about what a passage is about.
     weights = np.where(counts[:-1] * 10 > max(counts[-1], 100), 0, np.log((counts[-1] + 2) / (counts[:-1] + 1))).astype(np.float32)
-    base = _decomposed(items, weights, rank)
-    base = base[:, base.any(axis=0)]
-    rows = items.orderBy("item_id").toArrow()
-    names, bounds = Texts(rows["text"].combine_chunks()).word_names(41, fold_case=True)
-    answers, answer_bounds = Texts(rows["answer"].combine_chunks()).word_names(41, fold_case=True)
-    cut = lambda values, at: [values[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
-    per_item = cut(names, bounds)
-    some = np.flatnonzero(base.any(axis=1))
-    row = np.full(FEATURES, -1)
-    row[some] = np.arange(len(some))
-    words = base[some] * weights[some, None]
-    latent = np.array([words[(r := row[_features(n)])[r >= 0]].sum(axis=0) for n in per_item], np.float32).reshape(-1, words.shape[1])
-    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-6)
-    rare = [np.unique(n[np.argsort(-weights[_features(n)], kind="stable")[:3]]) for n in per_item]
-    return LatentIndex(weights, row, words, latent, per_item, rare, cut(answers, answer_bounds), rows["item_id"].to_numpy())
+    return LatentIndex(benchmark.select(F.col(item_id).alias("item_id"), F.col(text).alias("text"), found.alias("answer")), weights)
 
 
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
@@ -149,43 +149,51 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
-def _search(batches: Iterator[pa.RecordBatch], x: LatentIndex, cosine: float, sure: float, likely: float) -> Iterator[pa.RecordBatch]:
+def _near(x: Block, codes: np.ndarray, block: np.ndarray, joined: np.ndarray) -> np.ndarray:
+    """Products of every passage with every part of a block; parts have length one."""
+    known = np.flatnonzero(x.row[codes] >= 0)
+    latent = np.zeros((len(joined), x.parts.shape[1]), np.float32)
+    if len(known):
+        where, rows = block[known], x.row[codes[known]]
+        place = np.arange(len(known)) - np.searchsorted(where, where)
+        for i in range(place.max() + 1):  # the first known word of every stretch, then the second
+            latent[where[place == i]] += x.words[rows[place == i]]
+    latent[joined] += latent[np.flatnonzero(joined) + 1]
+    return latent @ x.parts.T
+
+
+def _search(batches: Iterator[pa.RecordBatch], items: list[Item], blocks: list[Block], weights: np.ndarray, cosine: float, sure: float, likely: float) -> Iterator[pa.RecordBatch]:
     for batch, texts in grouped(batches, "text"):
         names, bounds = texts.word_names(41, fold_case=True)
         block, count = _blocks(bounds)
-        if not count or not len(x.ids):
+        if not count:
             continue
         codes = _features(names)
         heads = np.searchsorted(block, np.arange(count))
         owner = np.searchsorted(bounds, heads, "right") - 1
-        size = np.bincount(block, x.weights[codes] ** 2, count)
-        known = np.flatnonzero(x.row[codes] >= 0)
-        latent = np.zeros((count, x.items.shape[1]), np.float32)
-        if len(known):
-            where, rows = block[known], x.row[codes[known]]
-            place = np.arange(len(known)) - np.searchsorted(where, where)
-            for i in range(place.max() + 1):  # the first known word of every stretch, then the second
-                latent[where[place == i]] += x.words[rows[place == i]]
+        size = np.bincount(block, weights[codes] ** 2, count)
         # A passage is a stretch with the next one of the same text.
         joined = np.append(owner[1:] == owner[:-1], False)
-        latent[joined] += latent[np.flatnonzero(joined) + 1]
         size[joined] += size[np.flatnonzero(joined) + 1]
-        near = latent @ x.items.T / np.sqrt(np.maximum(size, 1e-6))[:, None]
+        length = np.sqrt(np.maximum(size, 1e-6))[:, None]
         best: dict[tuple[int, int], tuple[float, float]] = {}
-        for passage, item in zip(*np.nonzero(near >= cosine), strict=True):
-            own, key = x.names[item], (int(owner[passage]), int(item))
-            a, b = bounds[key[0]], bounds[key[0] + 1]
-            around = names[max(a, heads[passage] - len(own)) : min(b, heads[passage] + 2 * STEP + len(own))]
-            if np.isin(own, around).sum() < likely * len(own):
-                continue
-            share = common_subsequence(own, around) / len(own)
-            telling = x.answers[item] if len(x.answers[item]) else x.rare[item]
-            if share >= sure or share >= likely and np.isin(telling, around).all():
-                best[key] = max(best.get(key, (0.0, 0.0)), (share, float(near[passage, item])))
+        for x in blocks:
+            near = _near(x, codes, block, joined) / length
+            for passage, part in zip(*np.nonzero(near >= cosine), strict=True):
+                item = items[x.owner[part]]
+                own, key = item.names, (int(owner[passage]), int(x.owner[part]))
+                a, b = bounds[key[0]], bounds[key[0] + 1]
+                around = names[max(a, heads[passage] - len(own)) : min(b, heads[passage] + 2 * STEP + len(own))]
+                if np.isin(own, around).sum() < likely * len(own):
+                    continue
+                share = common_subsequence(own, around) / len(own)
+                telling = item.answer if len(item.answer) else item.rare
+                if share >= sure or share >= likely and np.isin(telling, around).all():
+                    best[key] = max(best.get(key, (0.0, 0.0)), (share, float(near[passage, part])))
         if best:
-            ids = batch["doc_id"].to_numpy()
-            columns = [ids[[k[0] for k in best]], x.ids[[k[1] for k in best]], [v[1] for v in best.values()], [v[0] for v in best.values()]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "item_id", "cosine", "common"])
+            ids = batch["doc_id"].take(pa.array([k[0] for k in best]))
+            columns = [ids, pa.array([items[k[1]].id for k in best], pa.int64()), pa.array([v[1] for v in best.values()]), pa.array([v[0] for v in best.values()])]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "item_id", "cosine", "common"])
 
 
 def contaminated(documents: DataFrame, index: LatentIndex, cosine: float = 0.3, sure: float = 0.75, likely: float = 0.55, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -194,5 +202,12 @@ def contaminated(documents: DataFrame, index: LatentIndex, cosine: float = 0.3,
     ``common`` is the share of the item's words in the common subsequence. From ``sure`` on it is enough;
     from ``likely`` on the answer, or else the item's rarest words, must be near the passage as well.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(index)
-    return documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).mapInArrow(lambda batches: _search(batches, shared.value, cosine, sure, likely), "doc_id long, item_id long, cosine double, common double")
+    context, weights = documents.sparkSession.sparkContext, index.weights
+    texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    leaks = documents.sparkSession.createDataFrame([], LEAK)
+    for portion in index.portions():
+        shared = context.broadcast((*portion, weights))
+        found = texts.mapInArrow(lambda batches, shared=shared: _search(batches, *shared.value, cosine, sure, likely), LEAK)
+        leaks = leaks.union(stored(found, "benchmark-leaks"))
+        shared.destroy()
+    return leaks

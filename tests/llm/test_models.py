@@ -1,6 +1,7 @@
 """Learned operators on the given documents and on made-up passages."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,6 +40,17 @@ def test_benchmark_items_verbatim_and_reworded(spark, documents, data_root):
     assert {(r["doc_id"], r["item_id"]) for r in decontaminate.contaminated(documents, index).collect()} >= verbatim
 
 
+def test_every_item_of_a_large_benchmark(spark):
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randrange(20000)}" for _ in range(40)) for _ in range(5000)]  # made-up words
+    benchmark = spark.range(5000, 50_001).selectExpr("id item_id", "'' text").union(spark.createDataFrame(list(enumerate(texts)), "item_id long, text string"))
+    filler = lambda: " ".join(f"v{rng.randrange(20000)}" for _ in range(30))
+    rows = [(i, f"{filler()} {texts[i]} {filler()}") for i in range(0, 5000, 10)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    index = decontaminate.build_index(benchmark, decontaminate.passage_counts(documents))
+    assert sorted((r["doc_id"], r["item_id"]) for r in decontaminate.contaminated(documents, index).collect()) == [(i, i) for i, _ in rows]
+
+
 def test_quality_separates_labelled_documents(spark, documents, data_root):
     labels = spark.read.parquet(os.path.join(data_root, "sf0.01", "labels.parquet"))
     good = (F.col("quality") == 1) & (F.col("toxic") == 0)
