@@ -3,8 +3,9 @@
 1. Texts are cut into half-overlapping passages. How many passages hold each hashed word is counted over
    the whole corpus and weighs the words.
 2. The benchmark is cut into blocks of bounded size. A singular value decomposition of a block's weighted
-   words gives its latent space: only what lies in it can resemble its items.
-3. Every passage of every document is projected into each space and compared with its items by cosine.
+   words gives its latent space: only what lies in it can resemble its items. Long items are cut into parts.
+3. Every passage of every document is projected into each space and compared with the parts, by cosine and
+   by how much of a part it holds.
 4. Candidates are confirmed on the words themselves: the longest common subsequence has to cover most of
    the item; for a smaller share, the item's answer or else its rarest words must occur there too.
 
@@ -28,6 +29,7 @@ from starloom.llm.storage import stored
 
 FEATURES = 1 << 16
 STEP = 24  # words between the starts of passages, which have twice as many
+HELD = 0.4  # of a part's weight in a passage make it a candidate; one of two passages has half of it
 BLOCK_PARTS = 256  # that share a latent space
 PORTION_BLOCKS = 8  # that are searched for at once
 LEAK = "doc_id long, item_id long, cosine double, common double"
@@ -76,11 +78,12 @@ class Item(NamedTuple):
 
 
 class Block(NamedTuple):
-    """Latent vectors of the words and of the parts of some items, and the item of each part."""
+    """Latent vectors of the words and of the parts of some items, and the length and item of each part."""
 
     row: np.ndarray
     words: np.ndarray
     parts: np.ndarray
+    length: np.ndarray
     owner: np.ndarray
 
 
@@ -110,7 +113,8 @@ class LatentIndex(NamedTuple):
 
 
 def _parts(names: np.ndarray) -> list[np.ndarray]:
-    return [names]
+    """An item cut into parts no longer than a passage. Two neighbouring passages cover any such part."""
+    return np.array_split(names, -(-len(names) // (2 * STEP)))
 
 
 def _decomposed(parts: list[tuple[int, np.ndarray]], weights: np.ndarray) -> Block:
@@ -120,11 +124,12 @@ def _decomposed(parts: list[tuple[int, np.ndarray]], weights: np.ndarray) -> Blo
     row = np.full(FEATURES, -1, np.int32)
     row[some] = np.arange(len(some))
     counts = np.array([np.bincount(row[c], minlength=len(some)) for c in codes]) * weights[some]
-    counts /= np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1e-12)
+    length = np.linalg.norm(counts, axis=1)
+    counts /= np.maximum(length, 1e-12)[:, None]
     size, left = np.linalg.eigh(counts @ counts.T)  # squares of the singular values
     full = size > 1e-8 * size[-1]
     base = (left[:, full] / np.sqrt(size[full])).T @ counts
-    return Block(row, (base.T * weights[some, None]).astype(np.float32), (counts @ base.T).astype(np.float32), np.array([i for i, _ in parts]))
+    return Block(row, (base.T * weights[some, None]).astype(np.float32), (counts @ base.T).astype(np.float32), length.astype(np.float32), np.array([i for i, _ in parts]))
 
 
 def build_index(benchmark: DataFrame, counts: np.ndarray, item_id: str = "item_id", text: str = "text", answer: str | None = None) -> LatentIndex:
@@ -178,10 +183,15 @@ def _search(batches: Iterator[pa.RecordBatch], items: list[Item], blocks: list[B
         length = np.sqrt(np.maximum(size, 1e-6))[:, None]
         best: dict[tuple[int, int], tuple[float, float]] = {}
         for x in blocks:
-            near = _near(x, codes, block, joined) / length
-            for passage, part in zip(*np.nonzero(near >= cosine), strict=True):
+            near = _near(x, codes, block, joined)
+            # A short part has a small cosine with a whole passage, even if all of it is there.
+            found = (near > 0) & (near >= np.minimum(cosine * length, HELD * x.length))
+            near /= length
+            for passage, part in zip(*np.nonzero(found), strict=True):
                 item = items[x.owner[part]]
                 own, key = item.names, (int(owner[passage]), int(x.owner[part]))
+                if len(own) > 2 * STEP and key in best and best[key][0] == 1:
+                    continue  # a long item that was found whole
                 a, b = bounds[key[0]], bounds[key[0] + 1]
                 around = names[max(a, heads[passage] - len(own)) : min(b, heads[passage] + 2 * STEP + len(own))]
                 if np.isin(own, around).sum() < likely * len(own):

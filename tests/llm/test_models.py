@@ -51,6 +51,15 @@ def test_every_item_of_a_large_benchmark(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in decontaminate.contaminated(documents, index).collect()) == [(i, i) for i, _ in rows]
 
 
+def test_long_and_short_items(spark):
+    items = [" ".join(f"w{i}" for i in range(1500)), "three short words"]  # made up
+    filler = lambda n: " ".join(f"v{n}x{i}" for i in range(100))
+    documents = spark.createDataFrame([(i, f"{filler(i)} {t} {filler(i + 10)}") for i, t in enumerate([*items, ""])], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    index = decontaminate.build_index(benchmark, decontaminate.passage_counts(documents))
+    assert sorted((r["doc_id"], r["item_id"]) for r in decontaminate.contaminated(documents, index).collect()) == [(0, 0), (1, 1)]
+
+
 def test_quality_separates_labelled_documents(spark, documents, data_root):
     labels = spark.read.parquet(os.path.join(data_root, "sf0.01", "labels.parquet"))
     good = (F.col("quality") == 1) & (F.col("toxic") == 0)
