@@ -30,6 +30,7 @@ from starloom.llm.storage import stored
 FEATURES = 1 << 16
 STEP = 24  # words between the starts of passages, which have twice as many
 HELD = 0.4  # of a part's weight in a passage make it a candidate; one of two passages has half of it
+FREQUENT = 256  # words of a block
 BLOCK_PARTS = 256  # that share a latent space
 PORTION_BLOCKS = 8  # that are searched for at once
 LEAK = "doc_id long, item_id long, cosine double, common double"
@@ -73,9 +74,18 @@ class Item(NamedTuple):
 
     id: int | None
     names: np.ndarray
+    different: np.ndarray
+    counts: np.ndarray
     rare: np.ndarray
     answer: np.ndarray
 
+    def shared(self, around: np.ndarray) -> int:
+        """How many of the item's words occur among others."""
+        at = np.minimum(np.searchsorted(self.different, around), len(self.different) - 1)
+        held = np.zeros(len(self.different), bool)
+        held[at[self.different[at] == around]] = True
+        return int(self.counts[held].sum())
+
 
 class Block(NamedTuple):
     """Latent vectors of the words and of the parts of some items, and the length and item of each part."""
@@ -101,7 +111,7 @@ class LatentIndex(NamedTuple):
             if len(names):
                 rare = np.unique(names[np.argsort(-self.weights[_features(names)], kind="stable")[:3]])
                 parts += [(len(items), part) for part in _parts(names)]
-                items.append(Item(row["item_id"], names, rare, answer))
+                items.append(Item(row["item_id"], names, *np.unique(names, return_counts=True), rare, answer))
             if len(parts) >= BLOCK_PARTS * PORTION_BLOCKS:
                 yield items, self._blocks(parts)
                 items, parts = [], []
@@ -121,6 +131,7 @@ def _decomposed(parts: list[tuple[int, np.ndarray]], weights: np.ndarray) -> Blo
     """The latent space of a block. It has as many dimensions as the parts need, so it holds each whole."""
     codes = [_features(names) for _, names in parts]
     some = np.unique(np.concatenate(codes))
+    some = some[np.argsort(weights[some], kind="stable")]  # frequent words first
     row = np.full(FEATURES, -1, np.int32)
     row[some] = np.arange(len(some))
     counts = np.array([np.bincount(row[c], minlength=len(some)) for c in codes]) * weights[some]
@@ -135,8 +146,8 @@ def _decomposed(parts: list[tuple[int, np.ndarray]], weights: np.ndarray) -> Blo
 def build_index(benchmark: DataFrame, counts: np.ndarray, item_id: str = "item_id", text: str = "text", answer: str | None = None) -> LatentIndex:
     """The latent index of all items."""
     found = F.col(answer) if answer else F.lit(None).cast("string")
-    # A word in a tenth of all stretches says nothing about what a passage is about.
-    weights = np.where(counts[:-1] * 10 > max(counts[-1], 100), 0, np.log((counts[-1] + 2) / (counts[:-1] + 1))).astype(np.float32)
+    # No weight is zero: the words of a passage that many documents copy are frequent as well.
+    weights = np.maximum(np.log((counts[-1] + 2) / (counts[:-1] + 1)), 0.1).astype(np.float32)
     return LatentIndex(benchmark.select(F.col(item_id).alias("item_id"), F.col(text).alias("text"), found.alias("answer")), weights)
 
 
@@ -157,12 +168,16 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
 def _near(x: Block, codes: np.ndarray, block: np.ndarray, joined: np.ndarray) -> np.ndarray:
     """Products of every passage with every part of a block; parts have length one."""
     known = np.flatnonzero(x.row[codes] >= 0)
-    latent = np.zeros((len(joined), x.parts.shape[1]), np.float32)
-    if len(known):
-        where, rows = block[known], x.row[codes[known]]
-        place = np.arange(len(known)) - np.searchsorted(where, where)
-        for i in range(place.max() + 1):  # the first known word of every stretch, then the second
-            latent[where[place == i]] += x.words[rows[place == i]]
+    where, rows = block[known], x.row[codes[known]]
+    usual, most = rows < FREQUENT, min(FREQUENT, len(x.words))
+    # Frequent words are counted and multiplied at once, the others added one by one.
+    counts = np.bincount(where[usual] * most + rows[usual], minlength=len(joined) * most)
+    latent = counts.reshape(-1, most).astype(np.float32) @ x.words[:most]
+    where, rows = where[~usual], rows[~usual]
+    place = np.arange(len(where)) - np.searchsorted(where, where)
+    order = np.argsort(place.astype(np.uint8), kind="stable")
+    for own in np.split(order, np.cumsum(np.bincount(place))):  # the first word of every stretch, then the second
+        latent[where[own]] += x.words[rows[own]]
     latent[joined] += latent[np.flatnonzero(joined) + 1]
     return latent @ x.parts.T
 
@@ -194,7 +209,7 @@ def _search(batches: Iterator[pa.RecordBatch], items: list[Item], blocks: list[B
                     continue  # a long item that was found whole
                 a, b = bounds[key[0]], bounds[key[0] + 1]
                 around = names[max(a, heads[passage] - len(own)) : min(b, heads[passage] + 2 * STEP + len(own))]
-                if np.isin(own, around).sum() < likely * len(own):
+                if item.shared(around) < likely * len(own):
                     continue
                 share = common_subsequence(own, around) / len(own)
                 telling = item.answer if len(item.answer) else item.rare

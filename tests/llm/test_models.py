@@ -60,6 +60,16 @@ def test_long_and_short_items(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in decontaminate.contaminated(documents, index).collect()) == [(0, 0), (1, 1)]
 
 
+def test_item_in_a_third_of_short_documents(spark):
+    item = " ".join(f"w{i}" for i in range(40))  # made up
+    filler = lambda n, size: " ".join(f"v{n}x{i}" for i in range(size))
+    rows = [(i, filler(i, 60) if i % 3 else f"{filler(i, 10)} {item} {filler(-i, 10)}") for i in range(300)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    index = decontaminate.build_index(benchmark, decontaminate.passage_counts(documents))
+    assert sorted(r["doc_id"] for r in decontaminate.contaminated(documents, index).collect()) == list(range(0, 300, 3))
+
+
 def test_quality_separates_labelled_documents(spark, documents, data_root):
     labels = spark.read.parquet(os.path.join(data_root, "sf0.01", "labels.parquet"))
     good = (F.col("quality") == 1) & (F.col("toxic") == 0)
