@@ -1,7 +1,7 @@
 """Prepares a corpus for training in five stages, each a function of (spark, docs, folder).
 
 ``docs`` has the columns of the documents table. Each stage gets what the one before it kept; the last
-returns the token ids. ``run`` stores every stage's result in the shared checkpoint folder.
+returns the token ids. Ids may be missing or repeated: every row counts as a document. ``run`` stores every stage's result in the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import bpe, decontaminate, near_duplicates, quality_rules, repeated_bytes
+from starloom.llm.row_ids import ROW, with_row_ids
 from starloom.llm.storage import stored
 
 
@@ -22,8 +23,9 @@ def drop_rule_failures(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates, the one with the smallest id."""
-    groups = near_duplicates.near_duplicates(docs)
-    return docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    rows = with_row_ids(docs)
+    groups = near_duplicates.near_duplicates(rows, doc_id=ROW)
+    return rows.join(groups.where("kept").select(F.col("doc_id").alias(ROW)), ROW, "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -31,17 +33,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     A sign that a cut leaves in part is dropped. Untouched texts stay as they are, null ones too.
     """
-    cuts = repeated_bytes.remove_repeated_bytes(docs).where("n_removed > 0")
-    rest = cuts.select("doc_id", F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")).alias("rest"))
+    rows = with_row_ids(docs)
+    cuts = repeated_bytes.remove_repeated_bytes(rows, doc_id=ROW).where("n_removed > 0")
+    rest = cuts.select(F.col("doc_id").alias(ROW), F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")).alias("rest"))
     text = F.coalesce("rest", "text")
-    return docs.join(rest, "doc_id", "left").withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(docs.columns)
+    return rows.join(rest, ROW, "left").withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
     index = decontaminate.build_index(spark.read.parquet(f"{folder}/benchmark.parquet"), decontaminate.passage_counts(docs))
-    leaks = decontaminate.contaminated(docs, index).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_ids(docs)
+    leaks = decontaminate.contaminated(rows, index, doc_id=ROW).select(F.col("doc_id").alias(ROW)).distinct()
+    return rows.join(leaks, ROW, "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

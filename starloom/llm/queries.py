@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import bpe, chat, decontaminate, language, near_duplicates, quality_model, quality_rules, repeated_bytes, repeated_words, url_reputation
+from starloom.llm.row_ids import by_rows
 
 #: Hosts and paths that are allowed or blocked whatever their pages look like.
 URL_RULES = tuple(url_reputation.UrlRule(*x.split()) for x in ("block net /", "allow example.net /en/", "block example.com /de/", "allow org /fr/"))
@@ -47,17 +48,18 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose five-word shingle sets overlap by 85 percent or more."""
-    return near_duplicates.near_duplicates(spark.read.parquet(f"{folder}/documents.parquet"), percent=85)
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    return by_rows(documents, lambda rows: near_duplicates.near_duplicates(rows, percent=85), "doc_id", "component_id")
 
 
 def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the 50-byte strings that an earlier document has, as digests."""
-    return repeated_bytes.repeated_byte_digests(spark.read.parquet(f"{folder}/documents.parquet"))
+    return by_rows(spark.read.parquet(f"{folder}/documents.parquet"), repeated_bytes.repeated_byte_digests, "doc_id")
 
 
 def repeated_word_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the 20-word windows that start earlier in the corpus, as digests."""
-    return repeated_words.repeated_word_digests(spark.read.parquet(f"{folder}/documents.parquet"))
+    return by_rows(spark.read.parquet(f"{folder}/documents.parquet"), repeated_words.repeated_word_digests, "doc_id")
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
