@@ -16,6 +16,7 @@ other columns of the input are not read.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,10 +29,17 @@ from starloom.llm.components import smallest_reachable
 from starloom.llm.spans import GROUP_BYTES, Texts, U, grouped, mixed, seeded, whole_groups
 from starloom.llm.storage import stored
 
-ROWS, BANDS = 8, 32
+ROWS = 8
+MISSED = 1e-5  # share of the pairs at the threshold that may have no bucket in common
 BLOCK_CLASSES, BLOCK_SHINGLES = 400, 200_000
 
 
+def bands_for(percent: int, rows: int = ROWS) -> int:
+    """How many bands leave at most ``MISSED`` of the pairs with this similarity without a common bucket."""
+    alike = (percent / 100) ** rows
+    return math.ceil(math.log(MISSED) / math.log1p(-alike)) if alike < 1 else 1
+
+
 def shingle_sets(texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The different shingles of each text, by text and in ascending order, and how many each has.
 
@@ -161,12 +169,13 @@ def confirmed_links(members: DataFrame, documents: DataFrame, shingle: int, perc
     return dealt.join(texts.hint("merge"), "doc_id").repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "a long, b long").distinct()
 
 
-def near_duplicates(documents: DataFrame, percent: int = 80, shingle: int = 5, rows: int = ROWS, bands: int = BANDS, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicates(documents: DataFrame, percent: int = 80, shingle: int = 5, rows: int = ROWS, bands: int | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: ``n_shingles``, ``component_id`` (the smallest id of its group) and ``kept``.
 
-    Two texts are linked if their sets' intersection is at least ``percent`` of their union. With the
-    default bands a linked pair shares no bucket in fewer than 4 of 100,000 cases at 85 percent.
+    Two texts are linked if their sets' intersection is at least ``percent`` of their union. Unless
+    ``bands`` is given, a pair at ``percent`` shares no bucket in at most 1 of 100,000 cases.
     """
+    bands = bands or bands_for(percent, rows)
     sketch = stored(sketches(documents, shingle, rows, bands, doc_id, text), "near-duplicate-sketches")
     classes = sketch.where("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("class_id"))
     named = stored(sketch.drop("buckets").join(classes, ["set_a", "set_b"], "left").select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")), "near-duplicate-classes")

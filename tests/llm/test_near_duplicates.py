@@ -30,5 +30,13 @@ def test_groups_match_all_pairs(spark):
     assert found == [(i, len(s), group[i], group[i] == i) for i, s in enumerate(sets)]
 
 
+def test_pairs_at_the_threshold(spark):
+    pairs = 4000
+    words = lambda pair, side: " ".join([f"w{pair}x{i}" for i in range(80)] + [f"{side}{pair}x{i}" for i in range(10)])
+    rows = [(2 * p + k, words(p, side)) for p in range(pairs) for k, side in enumerate("ab")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    assert near_duplicates(documents, percent=80, shingle=1).where("kept").count() == pairs
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
