@@ -9,8 +9,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import bpe, chat, decontaminate, language, near_duplicates, quality_model, quality_rules, repeated_bytes, repeated_words, url_reputation
+from starloom.llm import bpe, chat, decontaminate, divergence, language, near_duplicates, packing, quality_model, quality_rules, repeated_bytes, repeated_words, url_reputation, whitening
 from starloom.llm.row_ids import by_rows
+from starloom.llm.storage import stored
 
 #: Hosts and paths that are allowed or blocked whatever their pages look like.
 URL_RULES = tuple(url_reputation.UrlRule(*x.split()) for x in ("block net /", "allow example.net /en/", "block example.com /de/", "allow org /fr/"))
@@ -94,3 +95,36 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     documents = spark.read.parquet(f"{folder}/documents.parquet")
     good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
     return quality_model.score_documents(documents, spark.read.parquet(f"{folder}/labels.parquet"), good, "source", "lang")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's whitened coordinates on the eight strongest components, one row each.
+
+    Entries are first brought to whole steps of 1/1024, so that sums over any number of rows are exact. ``deviation`` is
+    null where it doesn't fit a long.
+    """
+    rows = whitening.whole_vectors(spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", "embedding"), "embedding")
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024) + 100_000)
+    rows = stored(rows.select("vec_id", steps.alias("steps")), "embeddings")
+    model = whitening.fit_whitening(rows, "steps", most=8)
+    found = stored(whitening.whiten(rows, "steps", model), "whitened")
+    error = whitening.identity_error(found, "whitened", len(model.variances))
+    explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances]).cast("array<double>")
+    away = whitening.deviation(F.col("steps"), model).try_cast("bigint")
+    each = found.select("vec_id", away.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return each.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.count).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"),
+    )
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and which terms set each source apart."""
+    return divergence.audit_sources(spark.read.parquet(f"{folder}/documents.parquet"), least_documents=30, most_terms=50)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as unpadded training sequences of at most 1,024 tokens, with checksums of their ids."""
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack_documents(documents, file, longest=1024, end_token=0).drop("ids")
