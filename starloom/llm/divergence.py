@@ -34,6 +34,8 @@ SLOT_BITS = 25
 #: Shares of so many terms and sources are compared at once.
 BLOCK_CELLS = 100_000
 CHUNK_CELLS = 4_000_000
+#: Counts of a task's slices are added up in memory until there are so many rows.
+HELD_ROWS = 500_000
 
 #: Letters and bytes beyond ASCII stand for themselves, A to Z for the small letters, all others for 0.
 FOLDED = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 0 for b in range(256)], np.uint8)
@@ -130,16 +132,31 @@ def _counted(documents: DataFrame, keys: list[str], kept: np.ndarray | None = No
     """Occurrences of each term, and the documents that hold it, by the values of ``keys``."""
     shared = None if kept is None else documents.sparkSession.sparkContext.broadcast(kept)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for part, texts in grouped(batches, "text", SLICE_BYTES):
             table = pa.Table.from_batches([part.select(keys)])
             values = table.group_by(keys).aggregate([]).select(keys)
             numbered = values.append_column("group", pa.array(np.arange(len(values))))
             rows = table.append_column("row", pa.array(np.arange(len(table)))).join(numbered, keys).sort_by("row")
             for group, term, count, docs in _tallied(texts, rows["group"].to_numpy(), shared and shared.value):
-                named = values.take(pa.array(group)).combine_chunks()
-                columns = [named[key].combine_chunks() for key in keys]
-                yield pa.RecordBatch.from_arrays([*columns, term, pa.array(count), pa.array(docs)], names=[*keys, "term", "count", "docs"])
+                named = values.take(pa.array(group))
+                yield pa.table([*named.columns, term, count, docs], [*keys, "term", "count", "docs"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.Table] = []
+
+        def summed() -> pa.Table:
+            rows = pa.concat_tables(held).group_by([*keys, "term"]).aggregate([("count", "sum"), ("docs", "sum")])
+            return rows.select([*keys, "term", "count_sum", "docs_sum"]).rename_columns([*keys, "term", "count", "docs"])
+
+        for table in tables(batches):
+            held.append(table)
+            if sum(map(len, held)) > HELD_ROWS:
+                held = [summed()]
+                if len(held[0]) > HELD_ROWS / 2:
+                    yield from held.pop().to_batches(max_chunksize=50_000)
+        if held:
+            yield from summed().to_batches(max_chunksize=50_000)
 
     found = documents.mapInArrow(run, ", ".join(f"{key} string" for key in keys) + ", term string, count long, docs long")
     return found.groupBy(*keys, "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs"))
@@ -205,20 +222,19 @@ def audit_sources(documents: DataFrame, least_documents: int = 30, most_terms: i
     documents = documents.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
     kept = stored(_counted(documents.select("lang", "text"), ["lang"]).where(F.col("docs") >= least_documents).select("lang", "term"), "kept-terms")
     counts = _counted(documents, ["lang", "source"], _slot_table(kept)).select("lang", "source", "term", "count")
-    counts = stored(counts.join(kept, ["lang", "term"], "left_semi"), "term-counts")
+    in_language = Window.partitionBy("lang", "term")
+    counts = counts.join(kept, ["lang", "term"], "left_semi").withColumn("lang_count", F.sum("count").over(in_language))
+    counts = stored(counts, "term-counts")
 
     sizes = kept.groupBy("lang").agg(F.count("*").alias("terms"))
     totals = counts.groupBy("lang", "source").agg(F.sum("count").alias("total"))
     sources = documents.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(sizes, "lang", "left")
-    sources = stored(sources.fillna(0, ["total", "terms"]), "sources")
+    sources = sources.fillna(0, ["total", "terms"]).withColumn("lang_total", F.sum("total").over(Window.partitionBy("lang")))
+    sources = stored(sources, "sources")
     shares = counts.join(sources, ["lang", "source"]).withColumn("share", _share(F.col("count"), F.col("total"), F.col("terms")))
 
-    in_language = counts.groupBy("lang", "term").agg(F.sum("count").alias("all"))
-    languages = sources.groupBy("lang").agg(F.sum("total").alias("lang_total"))
-    usual = in_language.join(languages, "lang").join(sizes, "lang")
-    usual = usual.select("lang", "term", _share(F.col("all"), F.col("lang_total"), F.col("terms")).alias("usual"))
-    more = shares.join(usual, ["lang", "term"]).where("share > usual")
-    terms = _ranked(more.select("lang", "source", F.col("term").alias("item"), (F.col("share") - F.col("usual")).alias("value")), "term")
+    above = F.col("share") - _share(F.col("lang_count"), F.col("lang_total"), F.col("terms"))
+    terms = _ranked(shares.select("lang", "source", F.col("term").alias("item"), above.alias("value")).where("value > 0"), "term")
 
     # A block has at least as many shares as it gives pairs, so that the pairs' partial sums stay in proportion.
     most_sources = sources.groupBy("lang").count().agg(F.max("count")).first()[0] or 0
