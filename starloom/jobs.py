@@ -11,18 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.upsert import append_absent_rows, rows_with_absent_keys
-from starloom.plans import approx, dimensions, history, incremental, marts, models, quality, reports
+from starloom.plans import approx, dimensions, history, incremental, marts, models, quality, reports, updates
 from starloom.plans import build as build_plan
 from starloom.plans import feed as feed_plan
 from starloom.plans import staging as staging_plan
-from starloom.plans.warehouse import Warehouse
+from starloom.plans.warehouse import STAR_COLUMNS, Warehouse
 from starloom.session import materialize, scratch_path
 from starloom.sources.feed import parse_feed_lines
 from starloom.sources.tables import read_feed_deliveries, read_order_feed, read_order_lines, read_table
 
 
 def _wh(spark: SparkSession, folder: str) -> Warehouse:
-    return Warehouse.from_export(spark, folder)
+    return Warehouse.from_export(spark, folder, columns=STAR_COLUMNS)
 
 
 # Staging
@@ -172,6 +172,7 @@ def order_status_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def fanout_diagnosis(spark: SparkSession, folder: str) -> DataFrame:
     wh = _wh(spark, folder)
+    wh.build_dimensions("dim_customer", "dim_product", "dim_geography", "dim_shipping")
     return quality.fanout_diagnosis(wh.staged, wh.dim_customer, wh.dim_product, wh.dim_geography, wh.dim_shipping)
 
 
@@ -261,15 +262,22 @@ def _feed_inputs(spark: SparkSession, folder: str):
 
 
 def incremental_staging_by_watermark(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the stored incremental staging job from an empty state, with a watermark before all
-    deliveries, and return the staging table it commits."""
-    feed, deliveries = _feed_inputs(spark, folder)
-    job = incremental.IncrementalStagingJob(spark, scratch_path(spark, "incremental-staging"))
-    return job.run(stage_order_lines(spark, folder), feed, deliveries)
+    """Store the staged export, apply every delivered drop file to it, and return the staging table."""
+    job = updates.StagingUpdates(spark, scratch_path(spark, "incremental-staging"))
+    return job.run(stage_order_lines(spark, folder), *_feed_inputs(spark, folder))
+
+
+def warehouse_incremental_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the warehouse from the export, bring all its tables up to date with the delivered files,
+    and return the fact."""
+    job = updates.WarehouseUpdates(spark, scratch_path(spark, "warehouse-updates"))
+    job.run(stage_order_lines(spark, folder), *_feed_inputs(spark, folder))
+    return job.table("fact_orders")
 
 
 def _merged_dimensions(spark: SparkSession, folder: str):
-    wh = _wh(spark, folder)
+    wh = Warehouse.from_export(spark, folder)
+    wh.build_dimensions("dim_customer", "dim_product", "dim_geography", "dim_shipping")
     feed, deliveries = _feed_inputs(spark, folder)
     lines = Warehouse.from_staged(incremental.incremental_staging(wh.staged, feed, deliveries))
     customers = incremental.merge_customer_dimension(wh.dim_customer, lines.staged)

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,30 +22,20 @@ _SIZE = "__size"
 _OFFSET = "__offset"
 
 
-def assign_surrogate_keys(
-    df: DataFrame,
-    ordering: Sequence[Column],
-    key_name: str,
-    start: int = 1,
-    partitions: int | None = None,
-) -> DataFrame:
+def assign_surrogate_keys(df: DataFrame, ordering: Sequence[Column], key_name: str, start: int = 1) -> DataFrame:
     """Add ``key_name`` numbering the rows ``start, start + 1, ...`` in ``ordering``.
 
     ``ordering`` should be total (a unique natural key) for the numbering to be repeatable. The
-    key becomes the first column. Rows are numbered within range partitions, whatever their number.
+    key becomes the first column. The number of partitions is left to adaptive execution, so a small
+    dimension is numbered in one task and a large one in many.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Range partitioning samples the input in a job of its own; persisted, it is computed once.
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
     tagged = (
-        source.repartitionByRange(n, *ordering)
+        df.repartitionByRange(*ordering)
         .sortWithinPartitions(*ordering)
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id() - F.shiftleft(F.col(_PART).cast("long"), 33))
     )
     tagged = materialize(tagged, "surrogate-keys")
-    source.unpersist()
     sizes = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_SIZE))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(_PART, F.coalesce(F.sum(_SIZE).over(before), F.lit(0)).alias(_OFFSET))

@@ -44,14 +44,17 @@ def fanout_diagnosis(
     """Staged lines that the fact load's joins would multiply, worst first, at most ``limit``.
 
     A line's joined row count is the product of its match counts in the four dimensions (a left
-    join that matches nothing still yields one row). The lines are joined with per-key row counts,
-    which have one row per dimension key, instead of with the dimensions, so no fanned-out row is
-    ever built.
+    join that matches nothing still yields one row). Only a repeated dimension key can multiply lines,
+    so the keys are checked first and the lines are read only if one repeats. They are then joined with
+    per-key row counts instead of with the dimensions, so no fanned-out row is ever built.
     """
     customers = dim_customer.groupBy("customer_id").agg(F.count(F.lit(1)).alias("__c"))
     products = dim_product.groupBy(F.col("product_id").alias("product_card_id")).agg(F.count(F.lit(1)).alias("__p"))
     places = dim_geography.groupBy(*GEOGRAPHY_KEY).agg(F.count(F.lit(1)).alias("__g"))
     shipping = dim_shipping.groupBy(*SHIPPING_KEY).agg(F.count(F.lit(1)).alias("__s"))
+    counts = [(customers, "__c"), (products, "__p"), (places, "__g"), (shipping, "__s")]
+    if union_all([keys.filter(F.col(n) > 1).select(F.col(n).alias("n")) for keys, n in counts]).isEmpty():
+        return staged.sparkSession.createDataFrame([], "order_item_id bigint, match_count bigint")
     lines = staged.select("order_item_id", "customer_id", "product_card_id", *GEOGRAPHY_KEY, *SHIPPING_KEY).filter(
         F.col("customer_id").isNotNull() & F.col("product_card_id").isNotNull()
     )

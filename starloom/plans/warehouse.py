@@ -8,6 +8,8 @@ needs, and the export is not deduplicated again for each.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,7 +18,20 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.plans import dimensions, fact, marts
 from starloom.plans.staging import stage_lines
 from starloom.session import materialize as write_scratch
-from starloom.sources.tables import read_order_lines
+from starloom.sources.tables import STAGED_COLUMNS, read_order_lines
+
+# The staged columns that the dimensions and the fact are made of.
+STAR_COLUMNS = [
+    "order_item_id", "order_id", "order_date_dateorders", "order_status", "type",
+    "customer_id", "customer_fname", "customer_lname", "customer_segment", "customer_city", "customer_state",
+    "customer_country", "customer_zipcode",
+    "product_card_id", "product_name", "category_name", "department_name", "product_price",
+    "order_city", "order_state", "order_country", "order_region", "market", "latitude", "longitude",
+    "shipping_mode", "delivery_status", "days_for_shipment_scheduled", "days_for_shipping_real",
+    "order_item_quantity", "order_item_product_price", "order_item_discount", "order_item_discount_rate",
+    "order_item_total", "sales", "benefit_per_order", "order_profit_per_order", "order_item_profit_ratio",
+    "late_delivery_risk",
+]
 
 
 @dataclass
@@ -30,13 +45,15 @@ class Warehouse:
         return cls(staged)
 
     @classmethod
-    def from_export(cls, spark: SparkSession, folder: str, store: bool = True) -> "Warehouse":
-        """Stage the order-line export kept in ``folder`` and wrap it.
+    def from_export(
+        cls, spark: SparkSession, folder: str, store: bool = True, columns: Sequence[str] = STAGED_COLUMNS
+    ) -> "Warehouse":
+        """Stage ``columns`` of the order-line export kept in ``folder`` and wrap them.
 
         ``store`` writes the staged lines once, for jobs that build several tables of them. A job that
         builds one table reads them lazily, so that only its own columns are scanned.
         """
-        return cls.from_staged(stage_lines(read_order_lines(spark, folder)), store)
+        return cls.from_staged(stage_lines(read_order_lines(spark, folder)).select(*columns), store)
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -58,8 +75,14 @@ class Warehouse:
     def dim_product(self) -> DataFrame:
         return dimensions.build_dim_product(self.staged)
 
+    def build_dimensions(self, *names: str) -> None:
+        """Build several dimensions at once; each has short jobs of its own that leave most cores idle."""
+        with ThreadPoolExecutor(len(names)) as pool:
+            list(pool.map(lambda name: getattr(self, name), names))
+
     @cached_property
     def fact(self) -> DataFrame:
+        self.build_dimensions("dim_customer", "dim_product", "dim_geography", "dim_shipping")
         return fact.load_fact_orders(
             self.staged, self.dim_customer, self.dim_product, self.dim_geography, self.dim_shipping
         )

@@ -84,11 +84,6 @@ def is_local_path(path: str) -> bool:
     return "://" not in path or path.startswith("file:")
 
 
-def ensure_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)
-
-
 def materialize(df, purpose: str):
     """Write ``df`` as a Parquet table in a new folder under the shared checkpoint folder and
     return a DataFrame reading it.
@@ -99,4 +94,4 @@ def materialize(df, purpose: str):
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -48,14 +48,18 @@ def test_periods_do_not_overlap_and_alternate(spark):
     assert sum(r.lines for r in got) == len(rows)
 
 
-def test_surrogate_keys_distributed_and_single_task_agree(spark):
+def test_surrogate_keys_do_not_depend_on_the_partitions(spark):
     from pyspark.sql import functions as F
 
     from starloom.operators.surrogate import assign_surrogate_keys
 
     df = spark.range(5000).select((F.col("id") * 7919 % 100003).alias("k"), F.lit("x").alias("v")).distinct()
     small = assign_surrogate_keys(df, [F.col("k")], "sk").collect()
-    large = assign_surrogate_keys(df, [F.col("k")], "sk", partitions=13).collect()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        large = assign_surrogate_keys(df, [F.col("k")], "sk").collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert sorted((r.k, r.sk) for r in small) == sorted((r.k, r.sk) for r in large)
     assert sorted(r.sk for r in large) == list(range(1, df.count() + 1))
     assert [r.sk for r in sorted(large, key=lambda r: r.k)] == list(range(1, df.count() + 1))
