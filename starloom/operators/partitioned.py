@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -84,9 +85,10 @@ class StoredTables:
         """Put recorded changes in place that a stopped run left."""
         done = self._records("published", "run bigint")
         open_entries = self._records("prepared", _PREPARED).join(done, "run", "left_anti").orderBy("run").collect()
-        for entry in open_entries:
-            self._replace(entry["table"], entry["path"], entry["parts"], entry["columns"])
         for run in sorted({e["run"] for e in open_entries}):
+            mine = [e for e in open_entries if e["run"] == run]
+            with ThreadPoolExecutor(len(mine)) as pool:
+                list(pool.map(lambda e: self._replace(e["table"], e["path"], e["parts"], e["columns"]), mine))
             self.spark.createDataFrame([(run,)], "run bigint").coalesce(1).write.mode("append").parquet(f"{self.root}/published")
 
     def _replace(self, name: str, path: str, parts: list[int], columns: str) -> None:

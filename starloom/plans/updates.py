@@ -26,6 +26,8 @@ from starloom.session import materialize
 from starloom.sources.tables import STAGED_COLUMNS
 
 LINES_PER_PARTITION = 1_000_000
+# Neighbouring lines that one task writes; adaptive execution joins small slices.
+LINES_PER_SLICE = 10_000
 
 # The delivery a staged line came from; all NULL for the export's lines, which any delivery replaces.
 ORIGIN = {"delivered_at": "timestamp_ntz", "file_name": "string", "line_no": "bigint"}
@@ -58,6 +60,10 @@ class StagingUpdates:
         """The partition of an order line; lines without an id share the first."""
         return F.coalesce(F.floor(F.col("order_item_id") / self.lines_per_partition), F.lit(0)).cast("bigint").alias(PART)
 
+    def _slice(self) -> Column:
+        """Deals the lines of a partition to many tasks, those with one id to the same."""
+        return F.floor(F.col("order_item_id") / min(self.lines_per_partition, LINES_PER_SLICE)).alias("slice")
+
     def current(self) -> DataFrame:
         """The staging table."""
         return self.tables.table("staging").select(*STAGED_COLUMNS)
@@ -69,7 +75,7 @@ class StagingUpdates:
     def start(self, staged: DataFrame) -> None:
         """Prepare the first version of all tables from the staged export."""
         origin = [F.lit(None).cast(kind).alias(name) for name, kind in ORIGIN.items()]
-        self._prepare_all("staging", staged.select(*STAGED_COLUMNS, *origin, self.part()).repartition(PART))
+        self._prepare_all("staging", staged.select(*STAGED_COLUMNS, *origin, self.part()).repartition(self._slice()))
         self.tables.prepare("applied", staged.sparkSession.createDataFrame([], f"file_name string, delivered_at timestamp_ntz, watermark timestamp_ntz, {PART} bigint"), [])
 
     def derive(self, change: LineChange) -> None:
@@ -102,7 +108,8 @@ class StagingUpdates:
         newest = materialize(newest.select(*STAGED_COLUMNS, *ORIGIN, self.part()), "newest-lines")
         parts = [r[0] for r in newest.select(PART).distinct().collect()]  # at most one number for each partition
         held = self.tables.table("staging").where(F.col(PART).isin(parts))
-        rows = keep_first(held.unionByName(newest).repartition(PART), [PART, "order_item_id"], [F.col(c).desc_nulls_last() for c in ORIGIN])
+        both = held.unionByName(newest).select("*", self._slice()).repartition("slice")
+        rows = keep_first(both, ["slice", "order_item_id"], [F.col(c).desc_nulls_last() for c in ORIGIN]).drop("slice")
         lines = self.tables.prepare("staging", rows, parts)
         replaced = held.join(newest.select("order_item_id"), "order_item_id", "left_semi").select(newest.columns)
         self.derive(LineChange(parts, replaced.unionByName(newest), lines, self.tables.upcoming("staging")))
@@ -152,21 +159,25 @@ class WarehouseUpdates(StagingUpdates):
 
     def _prepare_star(self, lines: DataFrame, dims: dict[str, DataFrame], parts: list[int] | None) -> None:
         """Prepare the dimensions, the facts of ``lines`` and the marts, and check them."""
-        dims = {name: self.tables.prepare(name, rows.withColumn(PART, F.lit(0).cast("bigint")), [0]).drop(PART) for name, rows in dims.items()}
+        whole = F.lit(0).cast("bigint").alias(PART)
+        with ThreadPoolExecutor(len(dims)) as pool:
+            stored = list(pool.map(lambda d: self.tables.prepare(d[0], d[1].select("*", whole), [0]).drop(PART), dims.items()))
+        dims = dict(zip(dims, stored, strict=True))
         linked = [dims[n] for n in ("dim_customer", "dim_product", "dim_geography", "dim_shipping")]
         repeated = quality.fanout_diagnosis(lines, *linked).collect()
         if repeated:
             raise DataQualityError(f"lines that match several dimension rows: {repeated[:3]}")
-        facts = load_fact_orders(lines, *linked).select(*FACT_COLUMNS, self.part()).repartition(PART)
+        facts = load_fact_orders(lines, *linked).select(*FACT_COLUMNS, self.part()).repartition(self._slice())
         facts = self.tables.prepare("fact_orders", facts, parts or [])
         rules = quality.fact_constraint_validation(facts, dims["dim_customer"], dims["dim_product"], dims["dim_date"], *linked[2:])
         broken = rules.where("violations > 0").collect()
         if broken:
             raise DataQualityError(f"facts that break a rule: {[tuple(r) for r in broken]}")
         every = self.tables.upcoming("fact_orders")
-        for name, rows in {
+        refreshed = {
             "mart_delivery_performance": marts.mart_delivery_performance(every, *linked[2:]),
             "mart_product_profitability": marts.mart_product_profitability(every, dims["dim_product"]),
             "mart_monthly_revenue": marts.mart_monthly_revenue(every, dims["dim_date"], dims["dim_geography"]),
-        }.items():
-            self.tables.prepare(name, rows.withColumn(PART, F.lit(0).cast("bigint")), [0])
+        }
+        with ThreadPoolExecutor(len(refreshed)) as pool:
+            list(pool.map(lambda m: self.tables.prepare(m[0], m[1].select("*", whole), [0]), refreshed.items()))

@@ -9,27 +9,25 @@ overwritten when Spark replays the batch after a failure, so a restart from the
 neither loses nor repeats a file. Files are applied only when the manifest lists them, and a file
 name is applied once: later re-deliveries are skipped.
 
-The state of each job is a set of per-batch tables under its state folder:
-
-* ``applied/batch=N``: the files batch N applied;
-* ``overlay/batch=N``: the staged lines of those files (staging stream);
-* ``revenue/batch=N``: monthly revenue after batch N (revenue stream);
-* ``appended/batch=N`` and ``seen/batch=N``: fact rows appended and order line ids seen (fact stream);
-* ``quarantine/batch=N``: broken lines.
+Staged lines and what is made of them live in the tables of a regular update job. The fact stream writes per-batch
+tables under its state folder: ``applied/batch=N``, the files of batch N; ``appended/batch=N`` and ``seen/batch=N``,
+fact rows appended and order line ids seen; and ``quarantine/batch=N``, broken lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.numeric import exact_sum
-from starloom.operators.dedup import keep_first
+from starloom.operators.partitioned import PART
 from starloom.plans.fact import load_fact_orders
 from starloom.plans.feed import first_deliveries
-from starloom.plans.incremental import FileLines, file_lines, latest_file_versions, overlay_staging
-from starloom.sources.tables import STAGED_COLUMNS
+from starloom.plans.incremental import FileLines, file_lines, latest_file_versions
+from starloom.plans.updates import LineChange, StagingUpdates
 
 FEED_SCHEMA = "file_name string, line_no bigint, raw binary"
 ARRIVAL_SCHEMA = "file_name string"
@@ -62,6 +60,12 @@ def _read_batches(spark: SparkSession, path: str, below: int | None = None) -> D
     return df
 
 
+def _started(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
 class _FeedStreamJob:
     """Shared batch bookkeeping: manifest filtering, once-only files and per-batch writes."""
 
@@ -105,70 +109,33 @@ class _FeedStreamJob:
         files.unpersist()
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-        writer = stream.writeStream.foreachBatch(self.handle).option("checkpointLocation", checkpoint)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-        return writer.start()
+        return _started(stream, self.handle, checkpoint, available_now)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         raise NotImplementedError
 
 
-class StagingStream(_FeedStreamJob):
-    """Keeps the staging table current: the export overlaid by each applied file's staged lines.
+class StagingStream:
+    """Keeps stored staging lines current: each micro-batch applies the files that arrived.
 
-    Every ``compact_every`` batches the current table is written as a new base
-    (``base/batch=N``), so reading the current table only merges the overlays after the latest base.
+    ``updates`` holds the tables, so a stream may also keep tables made of the staged lines. It skips files
+    that it has applied, which makes a replayed batch harmless.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, export_staged: DataFrame, feed_path: str,
-                 deliveries: DataFrame, compact_every: int = 20):
-        super().__init__(spark, state_dir, feed_path, deliveries)
+    def __init__(self, updates: StagingUpdates, export_staged: DataFrame, feed_path: str, deliveries: DataFrame):
+        self.updates = updates
         self.export_staged = export_staged
-        self.compact_every = compact_every
+        self.feed_path = feed_path
+        self.deliveries = deliveries
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        files, lines = self._staged_files(batch, batch_id)
-        newest = latest_file_versions(lines.good).select(*STAGED_COLUMNS, "__delivered_at", "file_name", "line_no")
-        self._write(newest, "overlay", batch_id)
-        self._finish(files, lines, batch_id)
-        self.after_batch(batch_id)
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.compact(batch_id)
-
-    def compact(self, batch_id: int) -> None:
-        """Write the staging table after ``batch_id`` as a base that later reads start from.
-
-        It is built from earlier bases only, so a replayed batch never reads the folder it
-        overwrites.
-        """
-        self._write(self.current(below=batch_id + 1, base_below=batch_id), "base", batch_id)
-
-    def _base(self, below: int | None) -> tuple[DataFrame, int]:
-        bases = _read_batches(self.spark, self._path("base"), below=below)
-        last = bases.agg(F.max("batch")).first()[0] if bases is not None else None
-        if last is None:
-            return self.export_staged.select(*STAGED_COLUMNS), -1
-        return bases.filter(F.col("batch") == last).select(*STAGED_COLUMNS), last
-
-    def after_batch(self, batch_id: int) -> None:
-        """Hook for jobs that maintain tables derived from staging."""
-
-    def batch_lines(self, batch_id: int) -> DataFrame | None:
-        return _read_batches(self.spark, self._path("overlay", batch_id))
-
-    def current(self, below: int | None = None, base_below: int | None = None) -> DataFrame:
-        """The staging table after every batch below ``below`` (all batches when None)."""
-        base, base_batch = self._base(below if base_below is None else base_below)
-        overlays = _read_batches(self.spark, self._path("overlay"), below=below)
-        if overlays is None:
-            return base
-        overlays = overlays.filter(F.col("batch") > base_batch)
-        ordering = [F.col(c).desc() for c in ("batch", "__delivered_at", "file_name", "line_no")]
-        newest = keep_first(overlays, ["order_item_id"], ordering)
-        return overlay_staging(base, newest)
-
+        # The table of lines is opened anew, as its listing has to include files landed since the last batch.
+        feed = batch.sparkSession.read.schema(FEED_SCHEMA).parquet(self.feed_path)
+        arrived = feed.join(batch.select("file_name").distinct(), "file_name", "left_semi")
+        self.updates.run(self.export_staged, arrived, self.deliveries)
 
-REVENUE_KEYS = ["year", "month", "market"]
+    def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+        return _started(stream, self.handle, checkpoint, available_now)
 
 
 def monthly_market_revenue(lines: DataFrame) -> DataFrame:
@@ -185,51 +152,30 @@ def monthly_market_revenue(lines: DataFrame) -> DataFrame:
     )
 
 
-class MonthlyRevenueStream(StagingStream):
-    """Keeps monthly revenue by market current, each order line counted once in its latest version.
+class RevenueUpdates(StagingUpdates):
+    """Keeps monthly revenue by market beside the staged lines, each order line counted once in its latest version.
 
-    After each batch only the affected (year, month, market) groups are recomputed: the groups of
-    the replaced versions, which are retracted, and of the new ones. All other groups are copied.
+    The table is partitioned by month, and only months named by the old or new version of a changed line are
+    computed again.
     """
 
-    def _revenue_before(self, batch_id: int) -> DataFrame:
-        """The result after the last batch before ``batch_id``; before any batch, the export's."""
-        previous = _read_batches(self.spark, self._path("revenue"), below=batch_id)
-        last = previous.agg(F.max("batch")).first()[0] if previous is not None else None
-        if last is None:
-            return monthly_market_revenue(self.export_staged)
-        return previous.filter(F.col("batch") == last).drop("batch")
-
-    def after_batch(self, batch_id: int) -> None:
-        changed = self.batch_lines(batch_id)
-        before = self.current(below=batch_id)
-        after = self.current(below=batch_id + 1)
-        ids = changed.select("order_item_id").distinct() if changed is not None else None
-        if ids is None:
-            affected = self.spark.createDataFrame([], "year int, month int, market string")
-        else:
-            old = before.join(ids, "order_item_id", "left_semi")
-            new = after.join(ids, "order_item_id", "left_semi")
-            affected = monthly_market_revenue(old.unionByName(new)).select(*REVENUE_KEYS).distinct()
-        recomputed = monthly_market_revenue(_lines_in_groups(after, affected))
-        kept = self._revenue_before(batch_id).join(affected, REVENUE_KEYS, "left_anti")
-        self._write(kept.unionByName(recomputed), "revenue", batch_id)
+    def start(self, staged: DataFrame) -> None:
+        super().start(staged)
+        self.tables.prepare("revenue", self._by_month(self.tables.upcoming("staging")), [])
 
-    def result(self) -> DataFrame:
-        latest = _read_batches(self.spark, self._path("revenue"))
-        if latest is None:
-            return monthly_market_revenue(self.export_staged)
-        last = latest.agg(F.max("batch")).first()[0]
-        return latest.filter(F.col("batch") == last).drop("batch")
-
-
-def _lines_in_groups(lines: DataFrame, groups: DataFrame) -> DataFrame:
-    keyed = lines.withColumns({
-        "__y": F.year("order_date_dateorders").cast("int"),
-        "__m": F.month("order_date_dateorders").cast("int"),
-    })
-    g = groups.select(F.col("year").alias("__y"), F.col("month").alias("__m"), "market")
-    return keyed.join(g, ["__y", "__m", "market"], "left_semi").drop("__y", "__m")
+    def derive(self, change: LineChange) -> None:
+        months = [r[0] for r in change.versions.select(self._month()).distinct().collect() if r[0] is not None]
+        self.tables.prepare("revenue", self._by_month(change.staged.where(self._month().isin(months))), months)
+
+    def _month(self) -> Column:
+        time = F.col("order_date_dateorders")
+        return (F.year(time) * 100 + F.month(time)).cast("bigint")
+
+    def _by_month(self, lines: DataFrame) -> DataFrame:
+        return monthly_market_revenue(lines).withColumn(PART, (F.col("year") * 100 + F.col("month")).cast("bigint"))
+
+    def revenue(self) -> DataFrame:
+        return self.tables.table("revenue").drop(PART)
 
 
 class FactAppendStream(_FeedStreamJob):

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from starloom.plans.feed import first_deliveries
 from starloom.plans.incremental import first_arrival_facts, incremental_staging
+from starloom.plans.updates import StagingUpdates
 from starloom.plans.warehouse import Warehouse
 from starloom.sources.tables import read_feed_deliveries, read_order_feed
 from starloom.streaming.feed_stream import (
     STREAM_FACT_COLUMNS,
     FactAppendStream,
-    MonthlyRevenueStream,
+    RevenueUpdates,
     StagingStream,
     arrival_stream,
     monthly_market_revenue,
@@ -47,28 +48,29 @@ def test_files_in_parts_and_a_restart_lose_and_repeat_nothing(spark, given, work
     arrivals, state, progress = (os.path.join(workdir, x) for x in ("arrivals", "state", "progress"))
 
     def run_once():
-        job = MonthlyRevenueStream(spark, state, wh.staged, parts, deliveries, compact_every=2)
-        job.start(arrival_stream(spark, arrivals), progress).awaitTermination()
-        return job
+        updates = RevenueUpdates(spark, state, lines_per_partition=4000)
+        StagingStream(updates, wh.staged, parts, deliveries).start(arrival_stream(spark, arrivals), progress).awaitTermination()
+        return updates
 
     arrive(spark, arrivals, names[:1])
     run_once()
     arrive(spark, arrivals, [*names[1:], names[0]])
-    job = run_once()
+    updates = run_once()
     batch = incremental_staging(wh.staged, feed, deliveries)
-    assert same(job.current(), batch)
-    assert same(job.result(), monthly_market_revenue(batch))
-    assert sorted(r.file_name for r in spark.read.parquet(f"{state}/applied").collect()) == sorted(names)
+    assert same(updates.current(), batch)
+    assert same(updates.revenue(), monthly_market_revenue(batch))
+    assert sorted(r.file_name for r in updates.applied().collect()) == sorted(names)
 
 
 def test_replayed_batch_changes_nothing(spark, given, workdir):
     wh, _, deliveries, parts, names = given
-    job = StagingStream(spark, workdir, wh.staged, parts, deliveries, compact_every=1)
+    updates = StagingUpdates(spark, workdir)
+    job = StagingStream(updates, wh.staged, parts, deliveries)
     batch = spark.createDataFrame([(names[0],)], "file_name string")
     job.handle(batch, 0)
-    once = sorted(map(str, job.current().collect()))
+    once = sorted(map(str, updates.current().collect()))
     job.handle(batch, 0)
-    assert sorted(map(str, job.current().collect())) == once
+    assert sorted(map(str, updates.current().collect())) == once
 
 
 def test_facts_are_appended_once_by_first_arrival(spark, given, workdir):
