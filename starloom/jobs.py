@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.upsert import append_absent_rows, rows_with_absent_keys
-from starloom.plans import approx, dimensions, history, incremental, marts, models, quality, reports, updates
+from starloom.plans import approx, dimensions, history, incremental, marts, models, quality, reports, updates, versions
 from starloom.plans import build as build_plan
 from starloom.plans import feed as feed_plan
 from starloom.plans import staging as staging_plan
@@ -321,6 +321,19 @@ def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.product_price_history(stage_order_lines(spark, folder))
 
 
+def customer_dimension_type2(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored customer dimension with one row per version of a customer."""
+    return materialize(versions.customer_versions(stage_order_lines(spark, folder)), "customer-versions")
+
+
+def load_fact_with_customer_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact, each line pointing at the customer version current at its order time."""
+    wh = _wh(spark, folder)
+    wh.build_dimensions("dim_product", "dim_geography", "dim_shipping")
+    stored = materialize(versions.customer_versions(wh.staged), "customer-versions")
+    return versions.load_fact_with_versions(wh.staged, stored, wh.dim_product, wh.dim_geography, wh.dim_shipping)
+
+
 # Approximations and models
 
 

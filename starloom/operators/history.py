@@ -10,12 +10,44 @@ checkpoint folder so that the line pass and the summary pass see the same partit
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.session import materialize
 
 _PART = "__part"
+_POS = "__pos"
+
+
+def fill_gaps(df: DataFrame, key: str, ordering: Sequence[Column], value_col: str) -> DataFrame:
+    """The rows with NULLs of ``value_col`` filled from the key's nearest earlier row that has a value, else from
+    the nearest later one.
+
+    The rows are range-partitioned on (``key``, ``ordering``), so a busy key spans several tasks; what lies beyond
+    a partition's limits comes from one summary row for each partition and key. ``key`` is never NULL.
+    """
+    order = [F.col(key), *ordering]
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged = materialize(ranged.withColumns({_PART: F.spark_partition_id(), _POS: F.monotonically_increasing_id()}), "gaps")
+    value = F.col(value_col)
+    filled_at = F.when(value.isNotNull(), F.col(_POS))
+    groups = ranged.groupBy(_PART, key).agg(F.min_by(value, filled_at).alias("__first"), F.max_by(value, filled_at).alias("__last"))
+    parts = Window.partitionBy(key).orderBy(_PART)
+    beyond = groups.select(
+        _PART, key,
+        F.last("__last", ignorenulls=True).over(parts.rowsBetween(Window.unboundedPreceding, -1)).alias("__earlier"),
+        F.first("__first", ignorenulls=True).over(parts.rowsBetween(1, Window.unboundedFollowing)).alias("__later"),
+    )
+    rows = Window.partitionBy(_PART, key).orderBy(_POS)
+    known = F.coalesce(
+        F.last(value, ignorenulls=True).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        F.col("__earlier"),
+        F.first(value, ignorenulls=True).over(rows.rowsBetween(Window.currentRow, Window.unboundedFollowing)),
+        F.col("__later"),
+    )
+    return ranged.join(beyond, [_PART, key]).withColumn(value_col, known).select(df.columns)
 
 
 def change_periods(

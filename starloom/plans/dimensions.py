@@ -8,7 +8,7 @@ from the same lines gives the same keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.numeric import exact_mean, to_decimal
@@ -98,18 +98,22 @@ def build_dim_shipping(staged: DataFrame) -> DataFrame:
     )
 
 
-def customer_attributes(staged: DataFrame) -> DataFrame:
-    """Each customer's attributes from their latest staged line, with no filling from other lines."""
-    latest = keep_first(staged.filter(F.col("customer_id").isNotNull()), ["customer_id"], latest_line())
-    return latest.select(
-        "customer_id",
+def customer_values() -> list[Column]:
+    """A customer's attributes as one staged line states them."""
+    return [
         F.concat(F.col("customer_fname"), F.lit(" "), F.col("customer_lname")).alias("customer_name"),
         F.col("customer_segment").alias("segment"),
         F.col("customer_city").alias("city"),
         F.col("customer_state").alias("state"),
         F.col("customer_country").alias("country"),
         F.col("customer_zipcode").cast("bigint").cast("string").alias("zipcode"),
-    )
+    ]
+
+
+def customer_attributes(staged: DataFrame) -> DataFrame:
+    """Each customer's attributes from their latest staged line, with no filling from other lines."""
+    latest = keep_first(staged.filter(F.col("customer_id").isNotNull()), ["customer_id"], latest_line())
+    return latest.select("customer_id", *customer_values())
 
 
 def build_dim_customer(staged: DataFrame) -> DataFrame:

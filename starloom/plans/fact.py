@@ -23,8 +23,8 @@ FACT_COLUMNS = [
 ]
 
 
-def fact_measures(lines: DataFrame) -> DataFrame:
-    """Rename and cast the measures; each is rounded half away from zero to its scale, and a value
+def fact_measures(lines: DataFrame, *more: str) -> DataFrame:
+    """Rename and cast the measures, and keep the columns ``more``; each is rounded half away from zero to its scale, and a value
     that does not fit its declared type fails the job (ANSI casts)."""
     return lines.select(
         "order_item_id",
@@ -46,6 +46,7 @@ def fact_measures(lines: DataFrame) -> DataFrame:
         F.col("late_delivery_risk").cast("int").alias("late_delivery_risk"),
         "order_status",
         F.col("type").alias("payment_type"),
+        *more,
     )
 
 
@@ -64,12 +65,16 @@ def link_dimensions(
     """
     lines = staged.filter(F.col("customer_id").isNotNull() & F.col("product_card_id").isNotNull())
     customers = dim_customer.select("customer_id", "customer_sk")
+    return link_others(lines.join(customers, "customer_id", "inner"), dim_product, dim_geography, dim_shipping)
+
+
+def link_others(lines: DataFrame, dim_product: DataFrame, dim_geography: DataFrame, dim_shipping: DataFrame) -> DataFrame:
+    """Lines with the keys of all dimensions but the customer's, in the same way."""
     products = dim_product.select(F.col("product_id").alias("product_card_id"), "product_sk")
     places = dim_geography.select(*GEOGRAPHY_KEY, "geography_id")
     shipping = dim_shipping.select(*SHIPPING_KEY, "shipping_id")
     return (
-        lines.join(customers, "customer_id", "inner")
-        .join(products, "product_card_id", "inner")
+        lines.join(products, "product_card_id", "inner")
         .join(places, GEOGRAPHY_KEY, "left")
         .join(shipping, SHIPPING_KEY, "left")
     )

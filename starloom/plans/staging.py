@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.numeric import rounded_ratio
@@ -141,14 +141,18 @@ FROM staged"""
 
 
 def publish_staging(lines: DataFrame, staging_path: str, position: Sequence[str] = EXPORT_POSITION) -> DataFrame:
-    """Stage ``lines``, overwrite the staging table at ``staging_path`` in full, and return the
-    load report: rows read, rows staged and missing order and shipping times."""
+    """Stage ``lines``, overwrite the staging table at ``staging_path`` in full, and return the load
+    report: rows read, duplicates removed, rows staged and missing order and shipping times."""
     stage_lines(lines, position).write.mode("overwrite").parquet(staging_path)
-    return staging_report(lines, lines.sparkSession.read.parquet(staging_path))
+    report = staging_report(lines, lines.sparkSession.read.parquet(staging_path))
+    return report.withColumn("duplicates_removed", F.col("rows_read") - F.col("rows_staged"))
 
 
-def stage_export_files(spark, csv_path: str, staging_path: str) -> DataFrame:
-    """Read the export's CSV files, stage them, and overwrite the staging table in full."""
+def stage_export_files(spark: SparkSession, csv_path: str, staging_path: str, multi_line: bool = True) -> DataFrame:
+    """Read the export's CSV files, stage them, and overwrite the staging table in full.
+
+    Large files without quoted line breaks are split across tasks if ``multi_line`` is off.
+    """
     from starloom.sources.csv_export import CSV_POSITION, read_export_csv
 
-    return publish_staging(read_export_csv(spark, csv_path), staging_path, CSV_POSITION)
+    return publish_staging(read_export_csv(spark, csv_path, multi_line=multi_line), staging_path, CSV_POSITION)

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.csvtext import NULL_TOKENS
 from starloom.functions.names import normalize_header
 from starloom.sources.tables import SOURCE_COLUMN_NAMES, SOURCE_TYPES
 
@@ -30,15 +29,18 @@ def clean_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-# Further field texts that the export's writer uses for missing values.
-EXPORT_NULL_TOKENS = ("NaN", "None")
+# Field texts that the export's writer uses for missing values, besides the empty field.
+EXPORT_NULL_TOKENS = (
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL",
+    "NaN", "None", "n/a", "nan", "null",
+)
 
 
 def read_export_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1", multi_line: bool = False) -> DataFrame:
     """The export's CSV files as typed order-line rows with their file position.
 
-    ``multi_line`` allows quoted fields with line breaks, at the price of reading each file in one
-    task; it is off by default so large files are split across tasks.
+    Text stays as it is, edge spaces included. ``multi_line`` allows quoted fields with line breaks, at
+    the price of reading each file in one task; it is off by default so large files are split across tasks.
     """
     raw = (
         spark.read.option("header", True)
@@ -47,7 +49,9 @@ def read_export_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1"
         .option("escape", '"')
         .option("multiLine", multi_line)
         .option("inferSchema", False)
-        .option("nullValue", "\u0000")
+        .option("lineSep", "\n")
+        .option("recursiveFileLookup", True)
+        .option("nullValue", "NULL")
         .option("emptyValue", "")
         .csv(path)
         .select("*", "_metadata.file_path", "_metadata.file_block_start")
@@ -64,7 +68,7 @@ def read_export_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1"
         if name not in present:
             return F.lit(None).cast(SOURCE_TYPES[name]).alias(name)
         col = F.col(f"`{name}`")
-        return F.when(~col.isin(*NULL_TOKENS, *EXPORT_NULL_TOKENS), col).cast(SOURCE_TYPES.get(name, "string")).alias(name)
+        return F.when(~col.isin("", *EXPORT_NULL_TOKENS), col).cast(SOURCE_TYPES.get(name, "string")).alias(name)
 
     # Source columns first, in source order (a column the files lack is NULL), then any other
     # columns as text, then the file position.

@@ -4,8 +4,8 @@ The lines of drop files land in one Parquet table of (file name, line number, ra
 in any number of parts. Once a file is there as a whole, an arrival record with its name lands in a
 second folder, and only these records are streamed: each micro-batch reads the files it names whole.
 Partition the table of lines by file name where it grows large, so that a batch reads only its own
-files. Each batch is handled by a ``foreachBatch`` function whose every write goes to a folder named after the batch id and is
-overwritten when Spark replays the batch after a failure, so a restart from the query's checkpoint
+files. Each batch is handled by a ``foreachBatch`` function that skips files already applied and whose writes are
+repeated whole when Spark replays the batch after a failure, so a restart from the query's checkpoint
 neither loses nor repeats a file. Files are applied only when the manifest lists them, and a file
 name is applied once: later re-deliveries are skipped.
 

@@ -52,16 +52,34 @@ def test_quotes_missing_values_and_types(spark, export_dir):
 def test_last_file_wins_across_splits(spark, export_dir, workdir):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
     try:
-        report = stage_export_files(spark, export_dir, os.path.join(workdir, "staged")).first()
+        report = stage_export_files(spark, export_dir, os.path.join(workdir, "staged"), multi_line=False).first()
         staged = {r.order_item_id: r for r in spark.read.parquet(os.path.join(workdir, "staged")).collect()}
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert (report.rows_read, report.rows_staged, report.order_date_nulls) == (404, 402, 1)
+    assert (report.rows_read, report.duplicates_removed, report.rows_staged, report.order_date_nulls) == (404, 2, 402, 1)
     assert staged[1].customer_city == "Quito" and staged[1].sales == 13.0
     assert staged[100].customer_city == "Cusco"
     assert staged[1].customer_id is None
 
 
+MISSING = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL",
+           "NaN", "None", "n/a", "nan", "null"]
+KEPT = [" NA", "na", "Null", "-", " two  spaces ", 'a "quote"', "line\nbreak, and comma", "carriage\rreturn", "\r\n", "São Paulo"]
+
+
+def test_every_missing_value_text_is_null_and_other_text_stays(spark, workdir):
+    # Field texts made up for the test.
+    folder = os.path.join(workdir, "texts")
+    os.makedirs(folder)
+    quoted = ['"' + t.replace('"', '""') + '"' for t in [*MISSING, *KEPT]]
+    texts = [*quoted, *MISSING]
+    write_csv(os.path.join(folder, "part.csv"), [[str(i), "1", "1/4/2020 4:09", "NaN", "2.5", t, "x", "y"] for i, t in enumerate(texts)])
+    stage_export_files(spark, folder, os.path.join(workdir, "staged"))
+    found = {r.order_item_id: r for r in spark.read.parquet(os.path.join(workdir, "staged")).collect()}
+    assert [found[i].product_name for i in range(len(texts))] == [None] * len(MISSING) + KEPT + [None] * len(MISSING)
+    assert {r.days_for_shipping_real for r in found.values()} == {None}
+
+
 def test_clean_columns_rules_and_collisions(spark):
     df = spark.createDataFrame([(1, 2, 3, 4, 5)], ["Days for shipping (real)", "order date (DateOrders)", "A/B", "a  b", "x-y"])
     assert clean_columns(df).columns == ["days_for_shipping_real", "order_date_dateorders", "ab", "a__b", "x-y"]

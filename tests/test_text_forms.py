@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from starloom.functions.csvtext import split_fields
+from starloom.functions.csvtext import readable_as, split_fields
 from starloom.functions.timeparse import lenient_timestamp
 from starloom.plans.warehouse import Warehouse
 from starloom.sources.csv_export import read_export_csv
@@ -16,6 +16,14 @@ def test_a_quoted_field_may_be_long(spark):
     assert len(row["f"]) == 3 and len(row["f"][1]) >= 80_000
 
 
+def test_a_carriage_return_belongs_to_its_field(spark):
+    fields = spark.createDataFrame([('1,"a"\r',)], "line string").select(split_fields(F.col("line")).alias("f")).first()["f"]
+    assert fields == ["1", '"a"\r']
+    numbers = spark.createDataFrame([("12", "1.5"), ("12\r", "1.5\r"), ("12\n", "1.5\n")], "i string, d string")
+    fits = numbers.select(readable_as(F.col("i"), "bigint"), readable_as(F.col("d"), "double")).collect()
+    assert [tuple(r) for r in fits] == [(True, True), (False, False), (False, False)]
+
+
 def test_a_time_with_a_trailing_line_break_is_no_time(spark):
     rows = spark.createDataFrame([("1/4/2020 4:09",), ("1/4/2020 4:09\n",)], "t string").select(lenient_timestamp("t").alias("t")).collect()
     assert [r["t"] is None for r in rows] == [False, True]
