@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.upsert import append_absent_rows, rows_with_absent_keys
-from starloom.plans import approx, dimensions, history, incremental, marts, models, quality, reports, updates, versions
+from starloom.plans import analyses, approx, dimensions, history, incremental, marts, models, quality, reports, updates, versions
 from starloom.plans import build as build_plan
 from starloom.plans import feed as feed_plan
 from starloom.plans import staging as staging_plan
@@ -389,6 +389,41 @@ def refresh_marts_after_feed(spark: SparkSession, folder: str) -> DataFrame:
                                     places, shipping, products)
 
 
+# Analyses
+
+
+def _fact_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged lines that the fact holds: those with a customer and a product."""
+    return stage_order_lines(spark, folder).filter("customer_id IS NOT NULL AND product_card_id IS NOT NULL")
+
+
+def monthly_revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """How the delivered drop files restated each month's revenue per market."""
+    return analyses.monthly_revenue_restatement(stage_order_lines(spark, folder), incremental.newest_lines(*_feed_inputs(spark, folder)))
+
+
+def product_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's units for the next three months, and a test on the last three."""
+    wh = _wh(spark, folder)
+    return analyses.product_demand_forecast(wh.fact, wh.dim_product)
+
+
+def lines_in_transit_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines under way and overdue at the end of each day, by market."""
+    return analyses.lines_in_transit_by_day(_fact_lines(spark, folder), build_dim_date(spark, folder))
+
+
+def revenue_subtotals(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue with subtotals by time and place."""
+    wh = _wh(spark, folder)
+    return analyses.revenue_subtotals(wh.fact, wh.dim_date, wh.dim_geography)
+
+
+def customer_purchase_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's buying sessions, parted by pauses of more than 30 days."""
+    return analyses.customer_purchase_sessions(_fact_lines(spark, folder))
+
+
 # Load reports
 
 
