@@ -1,17 +1,20 @@
 """Chat formatting: records of many layouts become canonical turns, then one marked-up text each.
 
 Every record's fingerprint is a hash of its nested field paths. It selects a declarative layout that
-says where roles and texts lie, so one table may mix prompt, instruction and message records. Turns are
+says where roles and texts lie, so one table may mix prompt, instruction and message records. A record with
+further fields is read by the first layout whose fields it has. Turns are
 then joined per conversation, marked with control strings, and the texts of the assistant carry a loss
 mask. Control strings inside texts are escaped, so the formatted text can be read back exactly.
 
 All steps are built-in column functions. A null text counts as empty, a null role as an empty role.
 Rows of one conversation are ordered by turn, nulls first, then by role and text, so repeated rows and
-tied turns have a defined place; repeated rows stay. A record of unknown layout gives no turns.
+tied turns have a defined place; repeated rows stay. A null record gives no turns. One that no layout fits
+fails the job unless such records are to be skipped; ``unknown_layouts`` lists them.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -34,6 +37,14 @@ class Layout(NamedTuple):
     turns: Callable[[Column], Column]
 
 
+    def fields_in(self, record: Column) -> Column:
+        """Whether a record has all fields of the layout, whatever else it has; of a list, the first item counts."""
+        items = re.search(r"(\w+): ARRAY<OBJECT<", self.shape)
+        start = f"$.{items[1]}[0]." if items else "$."
+        names = re.search(r"<([\w, ]+)>", self.shape)[1].split(", ")
+        return F.forall(F.array(*[F.try_variant_get(record, start + n, "variant").isNotNull() for n in names]), lambda found: found)
+
+
 def _messages(path: str, role: str, text: str) -> Callable[[Column], Column]:
     def turns(record: Column) -> Column:
         items = F.try_variant_get(record, path, f"array<struct<{role}:string,{text}:string>>")
@@ -74,13 +85,31 @@ def fingerprint(record: Column) -> Column:
     return F.xxhash64(F.regexp_replace(F.schema_of_variant(record), SCALARS, ""))
 
 
-def canonical_turns(record: Column, layouts: tuple[Layout, ...] = LAYOUTS) -> Column:
-    """The turns of one record, an array of (role, text); empty if no layout has its fingerprint."""
+def _chosen(record: Column, layouts: tuple[Layout, ...], of_layout: Callable[[Layout], Column]) -> Column:
+    """``of_layout`` of the layout that has the record's fingerprint, else of the first whose fields it has, else null."""
     shape = fingerprint(record)
-    choice = F.lit(None).cast(TURNS)
-    for layout in reversed(layouts):
-        choice = F.when(shape == F.xxhash64(F.lit(layout.shape)), layout.turns(record)).otherwise(choice)
-    return F.coalesce(choice, F.array().cast(TURNS))
+    choice = F.when(F.lit(False), of_layout(layouts[0]))
+    for fits in (lambda x: x.fields_in(record), lambda x: shape == F.xxhash64(F.lit(x.shape))):
+        for layout in reversed(layouts):
+            choice = F.when(fits(layout), of_layout(layout)).otherwise(choice)
+    return choice
+
+
+def canonical_turns(record: Column, layouts: tuple[Layout, ...] = LAYOUTS, skip_unknown: bool = False) -> Column:
+    """The turns of one record, an array of (role, text)."""
+    none = F.array().cast(TURNS)
+    turns = F.coalesce(_chosen(record, layouts, lambda x: F.coalesce(x.turns(record), none)), none)
+    if skip_unknown:
+        return turns
+    unknown = record.isNotNull() & _chosen(record, layouts, lambda x: F.lit(x.name)).isNull()
+    return F.when(unknown, F.raise_error(F.concat(F.lit("no chat layout fits "), F.schema_of_variant(record)))).otherwise(turns)
+
+
+def unknown_layouts(records: DataFrame, record: str, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
+    """The fingerprints of records that no layout fits, with one of their schemas and their number."""
+    unknown = records.where(F.col(record).isNotNull() & _chosen(F.col(record), layouts, lambda x: F.lit(x.name)).isNull())
+    each = unknown.select(fingerprint(F.col(record)).alias("fingerprint"), F.schema_of_variant(F.col(record)).alias("fields"))
+    return each.groupBy("fingerprint").agg(F.min("fields").alias("fields"), F.count("*").alias("records"))
 
 
 def escape(text: Column) -> Column:
@@ -95,14 +124,14 @@ def _escape_role(role: Column) -> Column:
     return F.replace(escape(role), F.lit("\n"), F.lit("\\n"))
 
 
-def format_chats(records: DataFrame, conversation: str, record: str, turn: str | None = None, trained_role: str = "assistant") -> DataFrame:
+def format_chats(records: DataFrame, conversation: str, record: str, turn: str | None = None, trained_role: str = "assistant", skip_unknown: bool = False) -> DataFrame:
     """One row per conversation: ``formatted`` text and its ``segments`` of (text, loss).
 
     ``record`` is a variant column. The segments joined are the formatted text; ``loss`` marks those that
     a model is trained on. ``turn`` orders the records of a conversation.
     """
     place = F.col(turn) if turn else F.lit(0)
-    rows = records.select(F.col(conversation).alias(conversation), F.struct(place.alias("turn"), canonical_turns(F.col(record)).alias("turns")).alias("__part"))
+    rows = records.select(F.col(conversation).alias(conversation), F.struct(place.alias("turn"), canonical_turns(F.col(record), skip_unknown=skip_unknown).alias("turns")).alias("__part"))
     chats = rows.groupBy(conversation).agg(F.flatten(F.sort_array(F.collect_list("__part"))["turns"]).alias("__turns"))
     piece = lambda text, loss: F.struct(text.alias("text"), loss.alias("loss"))
     segments = F.flatten(F.transform("__turns", lambda t: F.array(

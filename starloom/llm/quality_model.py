@@ -8,8 +8,8 @@ the site's, so places with few labels follow the prior. The posterior odds are t
 the evidence.
 
 Counts per place cover all labelled documents and are summed before the shuffle. Words are learned from
-about ``sample`` labelled documents, drawn by a hash of their id, and at most ``words``
-words are kept, those with the surest ratio; the word list is broadcast.
+about ``sample`` labelled documents, drawn by a hash of their id, which also bounds the list of telling
+words; the list is broadcast.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ def place_priors(labelled: DataFrame, strength: float = 10.0) -> DataFrame:
     return counts.join(sites, F.col("site").eqNullSafe(F.col("of"))).select("site", "section", share.alias("place_share"))
 
 
-def word_evidence(labelled: DataFrame, sample: int = 20_000, words: int = 5_000) -> dict[bytes, float]:
+def word_evidence(labelled: DataFrame, sample: int = 20_000) -> dict[bytes, float]:
     """Log ratios, all below zero, of the words that tell of bad documents in ``labelled`` (doc_id, text, good)."""
     labels = labelled.where("good is not null").select("doc_id").count()
     share = min(1.0, sample / max(labels, 1))
@@ -72,7 +72,7 @@ def word_evidence(labelled: DataFrame, sample: int = 20_000, words: int = 5_000)
     ratio = F.log((F.col("good") + 0.5) / (totals["good"] + 1)) - F.log((F.col("bad") + 0.5) / (totals["bad"] + 1))
     error = F.sqrt(1 / (F.col("good") + 0.5) + 1 / (F.col("bad") + 0.5))
     telling = counts.where("word <> X'' and good + bad >= 5").select("word", ratio.alias("ratio"), (-ratio / error).alias("sure"))
-    best = telling.where((F.col("sure") >= SURE) & (F.col("ratio") <= -TELLING)).orderBy(F.desc("sure"), "word").limit(words).collect()
+    best = telling.where((F.col("sure") >= SURE) & (F.col("ratio") <= -TELLING)).collect()
     return {bytes(r["word"]): r["ratio"] for r in best}
 
 

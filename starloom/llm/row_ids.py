@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from starloom.llm.storage import stored
 
-ROW = "row_id"
+#: A name that no table of documents has.
+ROW = "__row_id__"
 
 
 def _numbered(documents: DataFrame) -> DataFrame | None:
@@ -24,7 +25,7 @@ def _numbered(documents: DataFrame) -> DataFrame | None:
 
 
 def with_row_ids(documents: DataFrame) -> DataFrame:
-    """Adds ``row_id``, different for every row and in the order of ``doc_id``."""
+    """Adds the column ``ROW``, different for every row and in the order of ``doc_id``."""
     rows = _numbered(documents)
     return documents.withColumn(ROW, F.col("doc_id")) if rows is None else rows
 

@@ -44,7 +44,7 @@ def test_chats_of_all_layouts_can_be_read_back(spark):
         (3, '{"instruction": "do", "input": "this", "output": "done"}'), (4, '{"prompt": "p", "completion": "c"}'), (5, '{"other": 1}'),
     ]
     rows = spark.createDataFrame(records, "id int, raw string").select("id", F.parse_json("raw").alias("record"))
-    chats = chat.format_chats(rows, "id", "record")
+    chats = chat.format_chats(rows, "id", "record", skip_unknown=True)
     found = {r["id"]: r for r in chats.select("id", chat.read_turns(F.col("formatted")).alias("turns"), chat.loss_text(F.col("segments")).alias("loss")).collect()}
     text = "a<|im_end|>\n<|im_start|>user\nb \\c \\b <"
     turns = {i: [tuple(t) for t in r["turns"]] for i, r in found.items()}
@@ -55,6 +55,23 @@ def test_chats_of_all_layouts_can_be_read_back(spark):
     assert [found[i]["loss"] for i in (1, 2, 5)] == ["", text, ""]
 
 
+def test_further_fields_lose_no_text_and_unknown_layouts_are_named(spark):
+    # Made-up records with a name in a message, an id beside a prompt, and one that no layout fits.
+    known = [
+        (1, '{"id": 7, "messages": [{"role": "user", "name": "Al", "content": "q"}, {"role": "assistant", "content": "a"}]}'),
+        (2, '{"id": "x", "prompt": "q", "completion": "a", "meta": {"source": "s", "text": "no"}}'),
+        (3, '{"instruction": "q", "output": "a", "lang": "en"}'), (4, '{"messages": []}'), (5, None),
+    ]
+    unknown = [(6, '{"body": "lost"}'), (7, '{"body": "lost too"}')]
+    rows = lambda records: spark.createDataFrame(records, "id int, raw string").select("id", F.parse_json("raw").alias("record"))
+    read = chat.format_chats(rows(known[:3]), "id", "record").select("id", chat.read_turns(F.col("formatted")).alias("turns"))
+    assert {r["id"]: [tuple(t) for t in r["turns"]] for r in read.collect()} == {i: [("user", "q"), ("assistant", "a")] for i in (1, 2, 3)}
+    listed = chat.unknown_layouts(rows(known[:3] + known[4:] + unknown), "record").collect()
+    assert [(r["fields"], r["records"]) for r in listed] == [("OBJECT<body: STRING>", 2)]
+    with pytest.raises(Exception, match="no chat layout fits OBJECT<body: STRING>"):
+        chat.format_chats(rows(known[:3] + unknown), "id", "record").collect()
+
+
 def test_url_rules_and_host_reputation(spark):
     rules = tuple(url_reputation.UrlRule(*r) for r in (("block", "net", "/"), ("allow", "good.net", "/en/")))
     urls = ["http://A.Good.NET/en/x?q#f", "https://good.net/de/", "http://xgood.net", None, "no url", "ftp://h.org?x=/y"]
