@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import bpe, decontaminate, near_duplicates, quality_rules, repeated_bytes
@@ -28,6 +28,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return rows.join(groups.where("kept").select(F.col("doc_id").alias(ROW)), ROW, "left_semi").select(docs.columns)
 
 
+def _without_broken_signs(kept: Column) -> Column:
+    """The text of bytes of which some were cut out, without what cuts leave of a sign; replacement signs of the text stay."""
+    marked = F.replace(F.replace(kept.cast("string"), F.lit("\x01"), F.lit("\x010")), F.lit("\ufffd"), F.lit("\x011"))
+    whole = F.replace(F.make_valid_utf8(marked), F.lit("\ufffd"), F.lit(""))
+    return F.replace(F.replace(whole, F.lit("\x011"), F.lit("\ufffd")), F.lit("\x010"), F.lit("\x01"))
+
+
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without the strings of 50 bytes that an earlier one has too.
 
@@ -35,8 +42,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     """
     rows = with_row_ids(docs)
     cuts = repeated_bytes.remove_repeated_bytes(rows, doc_id=ROW).where("n_removed > 0")
-    rest = cuts.select(F.col("doc_id").alias(ROW), F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")).alias("rest"))
-    text = F.coalesce("rest", "text")
+    rest = cuts.select(F.col("doc_id").alias(ROW), _without_broken_signs(F.col("kept")).alias("__rest__"))
+    text = F.coalesce("__rest__", "text")
     return rows.join(rest, ROW, "left").withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(docs.columns)
 
 
