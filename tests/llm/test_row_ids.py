@@ -28,7 +28,7 @@ def test_every_row_is_a_document(spark, folder):
 def test_stages_keep_columns_of_any_name_and_old_replacement_signs(spark, folder):
     # Made-up texts with signs that an earlier conversion left, and a passage that two documents share in the middle of an accent.
     shared = "é" * 60
-    rows = [(1, f"\ufffd first {shared} end", 5, "x"), (2, f"\ufffd\x01 second {shared} \ufffd end", 6, "y"), (2, f"\ufffd third {shared[1:]}è\ufffd", 6, "z")]
+    rows = [(1, f"\ufffd first {shared} end", 5, "x"), (2, f"\ufffd\x01 second {shared} \ufffd end", 6, "y"), (2, f"\ufffd third! {shared[1:]}è\ufffd", 6, "z")]
     docs = spark.createDataFrame([(i, t, len(t), r, s) for i, t, r, s in rows], "doc_id long, text string, n_chars long, row_id int, rest string")
     for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeated_passages):
         found = stage(spark, docs, folder)
@@ -36,7 +36,7 @@ def test_stages_keep_columns_of_any_name_and_old_replacement_signs(spark, folder
         assert sorted((r["row_id"], r["rest"]) for r in found.collect()) == [(5, "x"), (6, "y"), (6, "z")]
     texts = {r["rest"]: r["text"] for r in corpus_pipeline.cut_repeated_passages(spark, docs, folder).collect()}
     assert texts["x"] == rows[0][1]
-    assert texts["y"] == "\ufffd\x01 second\ufffd end" and texts["z"] == "\ufffd third\ufffd"
+    assert texts["y"] == "\ufffd\x01 second\ufffd end" and texts["z"] == "\ufffd third!\ufffd"
 
 
 def test_operators_return_every_row(spark, folder):
