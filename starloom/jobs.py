@@ -99,24 +99,36 @@ def mart_fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 # Reports
 
 
+def _mart(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A mart as the latest published build stored it, else built from the export.
+
+    The setting ``spark.starloom.warehouse`` names the folder of the builds.
+    """
+    root = spark.conf.get("spark.starloom.warehouse", None)
+    if root is None:
+        return materialize(getattr(_wh(spark, folder), name), name)
+    path = build_plan.published_tables(spark, root).filter(F.col("step") == f"marts.{name}").first()["path"]
+    return spark.read.parquet(path)
+
+
 def late_rate_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.late_rate_ranking(_wh(spark, folder).mart_delivery_performance)
+    return reports.late_rate_ranking(_mart(spark, folder, "mart_delivery_performance"))
 
 
 def category_profit_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.category_profit_ranking(_wh(spark, folder).mart_product_profitability)
+    return reports.category_profit_ranking(_mart(spark, folder, "mart_product_profitability"))
 
 
 def top_five_categories(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.top_five_categories(_wh(spark, folder).mart_product_profitability)
+    return reports.top_five_categories(_mart(spark, folder, "mart_product_profitability"))
 
 
 def monthly_trend_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.monthly_trend_report(_wh(spark, folder).mart_monthly_revenue)
+    return reports.monthly_trend_report(_mart(spark, folder, "mart_monthly_revenue"))
 
 
 def lateness_by_mode(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.lateness_by_mode(_wh(spark, folder).mart_delivery_performance)
+    return reports.lateness_by_mode(_mart(spark, folder, "mart_delivery_performance"))
 
 
 def lines_per_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -371,8 +383,8 @@ def warehouse_full_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def month_over_month_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Each market's revenue and profit against the month before, read from the stored monthly mart."""
-    return marts.month_over_month_trend(materialize(_wh(spark, folder).mart_monthly_revenue, "mart-monthly-revenue"))
+    """Each market's revenue and profit against the month before, from the stored monthly mart."""
+    return marts.month_over_month_trend(_mart(spark, folder, "mart_monthly_revenue"))
 
 
 def refresh_marts_after_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,19 +44,5 @@ def rule_counts(df: DataFrame, rules: Mapping[str, Column], name_col: str = "rul
     return stacked.select(label.alias(name_col), F.col(count_col).cast("bigint").alias(count_col))
 
 
-def fail_if_any(findings: DataFrame, what: str) -> None:
-    """Raise when the findings are not empty. Only a flag row reaches the driver."""
-    if findings.limit(1).count() > 0:
-        raise DataQualityError(f"{what}: check failed")
-
-
-def fail_if_positive(counts: DataFrame, count_col: str, what: str) -> None:
-    """Raise when any count is above zero."""
-    bad = counts.filter(F.col(count_col) > 0)
-    if bad.limit(1).count() > 0:
-        names = [r[0] for r in bad.limit(20).collect()]
-        raise DataQualityError(f"{what}: {names}")
-
-
 class DataQualityError(RuntimeError):
     """A warehouse check found rows that must not be published."""
