@@ -436,6 +436,16 @@ def customer_purchase_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.customer_purchase_sessions(_fact_lines(spark, folder))
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products in the same order, and how much more often than by chance."""
+    return analyses.products_bought_together(_fact_lines(spark, folder))
+
+
+def customer_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the customers won in each month order again later, and for how much."""
+    return analyses.customer_retention_cohorts(_fact_lines(spark, folder))
+
+
 # Load reports
 
 

@@ -1,4 +1,4 @@
-"""Analyses of the order lines over time: restated revenue, demand, backlog, subtotals and buying sessions."""
+"""Analyses of the order lines: restated revenue, demand, backlog, subtotals, buying sessions, baskets and returning customers."""
 
 from __future__ import annotations
 
@@ -164,3 +164,41 @@ def customer_purchase_sessions(lines: DataFrame, pause_days: int = 30) -> DataFr
         F.min(TIME).alias("started_at"), F.max(TIME).alias("ended_at"), F.count_distinct("order_id").alias("orders"),
         F.count(F.lit(1)).alias("lines"), _total(to_decimal("sales", 2, 12)).alias("revenue"),
     )
+
+
+def products_bought_together(lines: DataFrame) -> DataFrame:
+    """Pairs of products found in the same order, and how much more often than by chance.
+
+    A product counts once in an order. ``lift`` is the share of orders that hold both over what it would be if the two
+    were bought independently; above 1 they go together.
+    """
+    baskets = materialize(lines.select("order_id", F.col("product_card_id").alias("product")).distinct(), "baskets")
+    orders = baskets.select("order_id").distinct().count()
+    held = baskets.groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
+    one, other = (baskets.withColumnRenamed("product", f"product_{x}") for x in "ab")
+    pairs = one.join(other, "order_id").where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    for x in "ab":
+        pairs = pairs.join(held.withColumnsRenamed({"product": f"product_{x}", "orders": f"orders_{x}"}), f"product_{x}")
+    lift = F.col("orders_together").cast("double") * orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def customer_retention_cohorts(lines: DataFrame) -> DataFrame:
+    """Customers by the month of their first order: how many order again in each later month, and for how much.
+
+    A cohort has a row for every month up to the latest of all lines, also for those in which none of it ordered.
+    """
+    dated = lines.filter(F.col("customer_id").isNotNull() & F.col(TIME).isNotNull())
+    month = (F.year(TIME) * 12 + F.month(TIME) - 1).alias("month")
+    spent = materialize(dated.groupBy("customer_id", month).agg(_total(to_decimal("sales", 2, 12)).alias("revenue")), "monthly-customers")
+    last = spent.agg(F.max("month")).first()[0]
+    won = F.min("month").over(Window.partitionBy("customer_id")).alias("cohort")
+    active = spent.select("month", "revenue", won).groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active"), F.sum("revenue").alias("revenue"))
+    cohorts = active.where("month = cohort").select("cohort", F.col("active").alias("cohort_customers"), F.explode(F.sequence("cohort", F.lit(last).cast("int"))).alias("month"))
+    customers = F.coalesce("active", F.lit(0)).cast("bigint")
+    share = F.round(customers.cast("decimal(20,0)") * 100 / F.col("cohort_customers").cast("decimal(20,0)"), 1)
+    return cohorts.join(active, ["cohort", "month"], "left").select(
+        F.make_date(F.floor(F.col("cohort") / 12).cast("int"), F.col("cohort") % 12 + 1, F.lit(1)).alias("cohort_month"),
+        (F.col("month") - F.col("cohort")).cast("int").alias("months_since"), "cohort_customers", customers.alias("active_customers"),
+        share.cast("decimal(38,1)").alias("retention_pct"), F.coalesce("revenue", F.lit(0)).cast("decimal(38,2)").alias("revenue"),
+    )

@@ -116,3 +116,31 @@ def test_sessions_end_after_a_long_pause(spark, sold):
     ]
     whole = analyses.customer_purchase_sessions(sold).agg(F.sum("lines")).first()[0]
     assert whole == sold.where(f"{analyses.TIME} is not null").count()
+
+
+def test_pairs_of_products_equal_a_count_order_by_order(spark, sold):
+    found = {tuple(r[:2]): tuple(r[2:]) for r in analyses.products_bought_together(sold).collect()}
+    baskets = defaultdict(set)
+    for r in sold.select("order_id", "product_card_id").collect():
+        baskets[r[0]].add(r[1])
+    alone = Counter(p for b in baskets.values() for p in b)
+    pairs = Counter((a, b) for basket in baskets.values() for a in basket for b in basket if a < b)
+    assert pairs
+    assert found == {(a, b): (n, alone[a], alone[b], pytest.approx(n * len(baskets) / (alone[a] * alone[b]))) for (a, b), n in pairs.items()}
+
+
+def test_customers_who_return_by_month_of_their_first_order(spark, sold):
+    rows = [(1, "2020-11-30 23:59", 5.0), (1, "2021-01-01 00:00", 1.005), (2, "2020-11-01 00:00", None), (3, "2020-11-05 00:00", 1.0), (4, "2021-02-01 00:00", 2.0), (5, None, 9.0)]
+    table = spark.createDataFrame(rows, f"customer_id bigint, {analyses.TIME} string, sales double").withColumn(analyses.TIME, F.to_timestamp_ntz(analyses.TIME))
+    found = sorted(tuple(r) for r in analyses.customer_retention_cohorts(table).collect())
+    day = lambda y, m: dt.date(y, m, 1)
+    assert found == [
+        (day(2020, 11), 0, 3, 3, Decimal("100.0"), Decimal("6.00")), (day(2020, 11), 1, 3, 0, Decimal("0.0"), Decimal("0.00")),
+        (day(2020, 11), 2, 3, 1, Decimal("33.3"), Decimal("1.01")), (day(2020, 11), 3, 3, 0, Decimal("0.0"), Decimal("0.00")),
+        (day(2021, 2), 0, 1, 1, Decimal("100.0"), Decimal("2.00")),
+    ]
+    dated = [r for r in sold.collect() if r.order_date_dateorders]
+    whole = analyses.customer_retention_cohorts(sold).collect()
+    assert sum(r.revenue for r in whole) == sum(cents(r.sales) for r in dated)
+    assert sum(r.cohort_customers for r in whole if r.months_since == 0) == len({r.customer_id for r in dated})
+    assert analyses.customer_retention_cohorts(table.where("false")).isEmpty()
