@@ -2,16 +2,16 @@
 
 1. Texts are cut into half-overlapping passages. How many passages hold each hashed word is counted over
    the whole corpus and weighs the words.
-2. The benchmark is cut into blocks of bounded size. A singular value decomposition of a block's weighted
-   words gives its latent space: only what lies in it can resemble its items. Long items are cut into parts.
-3. Every passage of every document is projected into each space and compared with the parts, by cosine and
-   by how much of a part it holds.
+2. The items of the benchmark are cut into parts no longer than a passage. A randomised singular value decomposition
+   of their weighted words, summed up by Spark tasks, gives one latent space of fixed rank for all of them.
+3. Every passage of every document is projected into that space once and compared with all parts by cosine. The
+   projection blurs cosines, so the limit leaves room for that, and what passes it is weighed by its own words.
 4. Candidates are confirmed on the words themselves: the longest common subsequence has to cover most of
    the item; for a smaller share, the item's answer or else its rarest words must occur there too.
 
-The benchmark may have any number of items. It is broadcast in portions, each of which is searched for in
-all documents. These are read in place and never shuffled. A null text holds nothing, and an item without words is
-found nowhere.
+The benchmark may have any number of items. Its parts are broadcast in portions of bounded size, usually a single
+one, and the documents are read once for each. These are read in place and never shuffled. A null text holds nothing, and
+an item without words is found nowhere.
 """
 
 from __future__ import annotations
@@ -30,9 +30,13 @@ from starloom.llm.storage import stored
 FEATURES = 1 << 16
 STEP = 24  # words between the starts of passages, which have twice as many
 HELD = 0.4  # of a part's weight in a passage make it a candidate; one of two passages has half of it
-FREQUENT = 256  # words of a block
-BLOCK_PARTS = 256  # that share a latent space
-PORTION_BLOCKS = 8  # that are searched for at once
+BLUR = 0.7  # share of a limit that a cosine in the latent space has to reach
+FREQUENT = 256  # words of the space
+RANK = 128  # of the latent space
+SPARE = 16  # further columns that make the decomposition exact enough
+PRODUCTS = 3  # with all parts that the decomposition takes
+CHUNK = 512  # parts that are handled at once
+PORTION_PARTS = 1 << 14  # that are searched for at once
 LEAK = "doc_id long, item_id long, cosine double, common double"
 
 
@@ -87,23 +91,31 @@ class Item(NamedTuple):
         return int(self.counts[held].sum())
 
 
-class Block(NamedTuple):
-    """Latent vectors of the words and of the parts of some items, and the length and item of each part."""
+class Space(NamedTuple):
+    """The latent space: the row of each hashed word, frequent words first, and the weighted vectors of those rows."""
 
     row: np.ndarray
     words: np.ndarray
-    parts: np.ndarray
+
+
+class Parts(NamedTuple):
+    """Parts of items: latent directions, lengths, items, and what each of their words adds to a product."""
+
+    latent: np.ndarray
     length: np.ndarray
     owner: np.ndarray
+    keys: np.ndarray
+    adds: np.ndarray
 
 
 class LatentIndex(NamedTuple):
-    """The benchmark (item_id, text, answer), of any size, and the weights of words."""
+    """The benchmark (item_id, text, answer), of any size, the weights of words and the latent space."""
 
     items: DataFrame
     weights: np.ndarray
+    space: Space
 
-    def portions(self) -> Iterator[tuple[list[Item], list[Block]]]:
+    def portions(self) -> Iterator[tuple[list[Item], Parts]]:
         """All items, in portions that are small enough to be held in every task."""
         items, parts = [], []
         for row in self.items.toLocalIterator():
@@ -112,14 +124,21 @@ class LatentIndex(NamedTuple):
                 rare = np.unique(names[np.argsort(-self.weights[_features(names)], kind="stable")[:3]])
                 parts += [(len(items), part) for part in _parts(names)]
                 items.append(Item(row["item_id"], names, *np.unique(names, return_counts=True), rare, answer))
-            if len(parts) >= BLOCK_PARTS * PORTION_BLOCKS:
-                yield items, self._blocks(parts)
+            if len(parts) >= PORTION_PARTS:
+                yield items, self._placed(parts)
                 items, parts = [], []
         if items:
-            yield items, self._blocks(parts)
+            yield items, self._placed(parts)
 
-    def _blocks(self, parts: list[tuple[int, np.ndarray]]) -> list[Block]:
-        return [_decomposed(parts[i : i + BLOCK_PARTS], self.weights) for i in range(0, len(parts), BLOCK_PARTS)]
+    def _placed(self, parts: list[tuple[int, np.ndarray]]) -> Parts:
+        codes = [_features(names) for _, names in parts]
+        latent = np.array([self.space.words[self.space.row[c]].sum(0) for c in codes])
+        latent /= np.maximum(np.linalg.norm(latent, axis=1), 1e-12)[:, None]
+        of = np.repeat(np.arange(len(parts)), [len(c) for c in codes])
+        keys, counts = np.unique(of * FEATURES + np.concatenate(codes), return_counts=True)
+        squares = self.weights[keys % FEATURES] ** 2 * counts
+        length = np.sqrt(np.bincount(keys // FEATURES, squares * counts))
+        return Parts(latent, length, np.array([i for i, _ in parts]), keys, squares / length[keys // FEATURES])
 
 
 def _parts(names: np.ndarray) -> list[np.ndarray]:
@@ -127,28 +146,78 @@ def _parts(names: np.ndarray) -> list[np.ndarray]:
     return np.array_split(names, -(-len(names) // (2 * STEP)))
 
 
-def _decomposed(parts: list[tuple[int, np.ndarray]], weights: np.ndarray) -> Block:
-    """The latent space of a block. It has as many dimensions as the parts need, so it holds each whole."""
-    codes = [_features(names) for _, names in parts]
-    some = np.unique(np.concatenate(codes))
+def _product(items: DataFrame, weights: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``A.T @ A @ right`` for the matrix ``A`` of all parts by hashed words, each part of length one.
+
+    Each task adds up its own parts; the sums travel in slices of rows and are added up again by slice. Their size depends on
+    the numbers of hashed words and columns only.
+    """
+    context, width, rows = items.sparkSession.sparkContext, right.shape[1], 256
+    shared = context.broadcast((weights, right))
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, right = shared.value
+        total = np.zeros(right.shape, np.float32)
+        for _, texts in grouped(batches, "text"):
+            names, bounds = texts.word_names(41, fold_case=True)
+            parts = [_features(part) for a, b in zip(bounds[:-1], bounds[1:], strict=True) if b > a for part in _parts(names[a:b])]
+            for i in range(0, len(parts), CHUNK):
+                some, column = np.unique(np.concatenate(parts[i : i + CHUNK]), return_inverse=True)
+                of = np.repeat(np.arange(len(parts[i : i + CHUNK])), [len(c) for c in parts[i : i + CHUNK]])
+                matrix = np.zeros((of[-1] + 1, len(some)), np.float32)
+                np.add.at(matrix, (of, column), weights[some[column]])
+                matrix /= np.linalg.norm(matrix, axis=1)[:, None]
+                total[some] += matrix.T @ (matrix @ right[some])
+        for i in np.unique(np.flatnonzero(total.any(axis=1)) // rows).tolist():
+            yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "sums": [total[i * rows : (i + 1) * rows].tobytes()]})
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for i, sums in zip(batch["slice"].to_pylist(), batch["sums"], strict=True):
+                totals[i] = totals.get(i, np.float32(0)) + np.frombuffer(sums.as_buffer(), np.float32)
+        for i, sums in totals.items():
+            yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "sums": [sums.tobytes()]})
+
+    schema = "slice int, sums binary"
+    result = np.zeros((FEATURES, width), np.float32)
+    for row in items.select("text").mapInArrow(multiply, schema).repartition("slice").mapInArrow(add_up, schema).toLocalIterator():
+        result[row["slice"] * rows : (row["slice"] + 1) * rows] = np.frombuffer(row["sums"], np.float32).reshape(-1, width)
+    shared.destroy()
+    return result
+
+
+def _decomposed(items: DataFrame, weights: np.ndarray, rank: int) -> Space:
+    """The strongest right singular vectors of all parts, by a randomised decomposition.
+
+    Each product with all parts draws random columns closer to the strongest directions. The last one also gives
+    the singular values within the plane that they span.
+    """
+    right = np.random.default_rng(7).standard_normal((FEATURES, rank + SPARE), np.float32)
+    drawn = _product(items, weights, right)
+    some = np.flatnonzero(drawn.any(axis=1))
     some = some[np.argsort(weights[some], kind="stable")]  # frequent words first
     row = np.full(FEATURES, -1, np.int32)
     row[some] = np.arange(len(some))
-    counts = np.array([np.bincount(row[c], minlength=len(some)) for c in codes]) * weights[some]
-    length = np.linalg.norm(counts, axis=1)
-    counts /= np.maximum(length, 1e-12)[:, None]
-    size, left = np.linalg.eigh(counts @ counts.T)  # squares of the singular values
-    full = size > 1e-8 * size[-1]
-    base = (left[:, full] / np.sqrt(size[full])).T @ counts
-    return Block(row, (base.T * weights[some, None]).astype(np.float32), (counts @ base.T).astype(np.float32), length.astype(np.float32), np.array([i for i, _ in parts]))
-
-
-def build_index(benchmark: DataFrame, counts: np.ndarray, item_id: str = "item_id", text: str = "text", answer: str | None = None) -> LatentIndex:
-    """The latent index of all items."""
+    if not len(some):
+        return Space(row, np.zeros((0, 1), np.float32))
+    for _ in range(PRODUCTS - 1):
+        plane = np.linalg.qr(drawn[some].astype(np.float64))[0]
+        right = np.zeros((FEATURES, plane.shape[1]), np.float32)
+        right[some] = plane
+        drawn = _product(items, weights, right)
+    squares, turn = np.linalg.eigh(plane.T @ drawn[some])
+    strong = np.flatnonzero(squares > 1e-5 * squares[-1])[-rank:]
+    return Space(row, (plane @ turn[:, strong] * weights[some, None]).astype(np.float32))
+
+
+def build_index(benchmark: DataFrame, counts: np.ndarray, item_id: str = "item_id", text: str = "text", answer: str | None = None, rank: int = RANK) -> LatentIndex:
+    """The latent index of all items, in a space of at most ``rank`` dimensions."""
     found = F.col(answer) if answer else F.lit(None).cast("string")
     # No weight is zero: the words of a passage that many documents copy are frequent as well.
     weights = np.maximum(np.log((counts[-1] + 2) / (counts[:-1] + 1)), 0.1).astype(np.float32)
-    return LatentIndex(benchmark.select(F.col(item_id).alias("item_id"), F.col(text).alias("text"), found.alias("answer")), weights)
+    items = benchmark.select(F.col(item_id).alias("item_id"), F.col(text).alias("text"), found.alias("answer"))
+    return LatentIndex(items, weights, _decomposed(items, weights, rank))
 
 
 def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
@@ -165,24 +234,45 @@ def common_subsequence(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
-def _near(x: Block, codes: np.ndarray, block: np.ndarray, joined: np.ndarray) -> np.ndarray:
-    """Products of every passage with every part of a block; parts have length one."""
-    known = np.flatnonzero(x.row[codes] >= 0)
-    where, rows = block[known], x.row[codes[known]]
-    usual, most = rows < FREQUENT, min(FREQUENT, len(x.words))
+def _projected(space: Space, codes: np.ndarray, block: np.ndarray, joined: np.ndarray) -> np.ndarray:
+    """The latent direction of every passage."""
+    known = np.flatnonzero(space.row[codes] >= 0)
+    where, rows = block[known], space.row[codes[known]]
+    usual, most = rows < FREQUENT, min(FREQUENT, len(space.words))
     # Frequent words are counted and multiplied at once, the others added one by one.
     counts = np.bincount(where[usual] * most + rows[usual], minlength=len(joined) * most)
-    latent = counts.reshape(-1, most).astype(np.float32) @ x.words[:most]
+    latent = counts.reshape(-1, most).astype(np.float32) @ space.words[:most]
     where, rows = where[~usual], rows[~usual]
     place = np.arange(len(where)) - np.searchsorted(where, where)
     order = np.argsort(place.astype(np.uint8), kind="stable")
     for own in np.split(order, np.cumsum(np.bincount(place))):  # the first word of every stretch, then the second
-        latent[where[own]] += x.words[rows[own]]
+        latent[where[own]] += space.words[rows[own]]
     latent[joined] += latent[np.flatnonzero(joined) + 1]
-    return latent @ x.parts.T
+    return latent / np.maximum(np.linalg.norm(latent, axis=1), 1e-6)[:, None]
+
 
+def _candidates(latent: np.ndarray, length: np.ndarray, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, parts: Parts, cosine: float) -> Iterator[tuple[int, int, float]]:
+    """Passages and parts that resemble each other, with their cosine.
 
-def _search(batches: Iterator[pa.RecordBatch], items: list[Item], blocks: list[Block], weights: np.ndarray, cosine: float, sure: float, likely: float) -> Iterator[pa.RecordBatch]:
+    A short part has a small cosine with a whole passage, even if all of it is there, so its limit is lower.
+    """
+    for i in range(0, len(parts.length), CHUNK):
+        limit = np.minimum(cosine, HELD * parts.length[i : i + CHUNK] / length[:, None])
+        passage, part = np.nonzero(latent @ parts.latent[i : i + CHUNK].T >= BLUR * limit)
+        limit, part = limit[passage, part], part + i
+        for a in range(0, len(part), 1 << 14):  # weighed by their own words
+            own, of = passage[a : a + (1 << 14)], part[a : a + (1 << 14)]
+            size = ends[own] - starts[own]
+            pair = np.repeat(np.arange(len(own)), size)
+            word = np.arange(len(pair)) - np.repeat(np.cumsum(size) - size, size) + starts[own][pair]
+            keys = of[pair] * FEATURES + codes[word]
+            at = np.minimum(np.searchsorted(parts.keys, keys), len(parts.keys) - 1)
+            near = np.bincount(pair, np.where(parts.keys[at] == keys, parts.adds[at], 0), len(own)) / length[own]
+            for j in np.flatnonzero(near >= limit[a : a + (1 << 14)]).tolist():
+                yield int(own[j]), int(of[j]), float(near[j])
+
+
+def _search(batches: Iterator[pa.RecordBatch], items: list[Item], parts: Parts, space: Space, weights: np.ndarray, cosine: float, sure: float, likely: float) -> Iterator[pa.RecordBatch]:
     for batch, texts in grouped(batches, "text"):
         names, bounds = texts.word_names(41, fold_case=True)
         block, count = _blocks(bounds)
@@ -195,26 +285,24 @@ def _search(batches: Iterator[pa.RecordBatch], items: list[Item], blocks: list[B
         # A passage is a stretch with the next one of the same text.
         joined = np.append(owner[1:] == owner[:-1], False)
         size[joined] += size[np.flatnonzero(joined) + 1]
-        length = np.sqrt(np.maximum(size, 1e-6))[:, None]
+        length = np.sqrt(np.maximum(size, 1e-6))
+        ends = np.append(heads[1:], len(codes))
+        ends[joined] = ends[np.flatnonzero(joined) + 1]
+        latent = _projected(space, codes, block, joined)
         best: dict[tuple[int, int], tuple[float, float]] = {}
-        for x in blocks:
-            near = _near(x, codes, block, joined)
-            # A short part has a small cosine with a whole passage, even if all of it is there.
-            found = (near > 0) & (near >= np.minimum(cosine * length, HELD * x.length))
-            near /= length
-            for passage, part in zip(*np.nonzero(found), strict=True):
-                item = items[x.owner[part]]
-                own, key = item.names, (int(owner[passage]), int(x.owner[part]))
-                if len(own) > 2 * STEP and key in best and best[key][0] == 1:
-                    continue  # a long item that was found whole
-                a, b = bounds[key[0]], bounds[key[0] + 1]
-                around = names[max(a, heads[passage] - len(own)) : min(b, heads[passage] + 2 * STEP + len(own))]
-                if item.shared(around) < likely * len(own):
-                    continue
-                share = common_subsequence(own, around) / len(own)
-                telling = item.answer if len(item.answer) else item.rare
-                if share >= sure or share >= likely and np.isin(telling, around).all():
-                    best[key] = max(best.get(key, (0.0, 0.0)), (share, float(near[passage, part])))
+        for passage, part, near in _candidates(latent, length, codes, heads, ends, parts, cosine):
+            item = items[parts.owner[part]]
+            own, key = item.names, (int(owner[passage]), int(parts.owner[part]))
+            if len(own) > 2 * STEP and key in best and best[key][0] == 1:
+                continue  # a long item that was found whole
+            a, b = bounds[key[0]], bounds[key[0] + 1]
+            around = names[max(a, heads[passage] - len(own)) : min(b, heads[passage] + 2 * STEP + len(own))]
+            if item.shared(around) < likely * len(own):
+                continue
+            share = common_subsequence(own, around) / len(own)
+            telling = item.answer if len(item.answer) else item.rare
+            if share >= sure or share >= likely and np.isin(telling, around).all():
+                best[key] = max(best.get(key, (0.0, 0.0)), (share, near))
         if best:
             ids = batch["doc_id"].take(pa.array([k[0] for k in best]))
             columns = [ids, pa.array([items[k[1]].id for k in best], pa.int64()), pa.array([v[1] for v in best.values()]), pa.array([v[0] for v in best.values()])]
@@ -231,7 +319,7 @@ def contaminated(documents: DataFrame, index: LatentIndex, cosine: float = 0.3,
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     leaks = documents.sparkSession.createDataFrame([], LEAK)
     for portion in index.portions():
-        shared = context.broadcast((*portion, weights))
+        shared = context.broadcast((*portion, index.space, weights))
         found = texts.mapInArrow(lambda batches, shared=shared: _search(batches, *shared.value, cosine, sure, likely), LEAK)
         leaks = leaks.union(stored(found, "benchmark-leaks"))
         shared.destroy()

@@ -3,6 +3,8 @@
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +53,45 @@ def test_every_item_of_a_large_benchmark(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in decontaminate.contaminated(documents, index).collect()) == [(i, i) for i, _ in rows]
 
 
+def test_reworded_items_of_a_benchmark_far_above_the_rank(spark):
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(20000)}" for _ in range(rng.randrange(15, 60))) for _ in range(5000)]  # made-up words
+    other = lambda n: " ".join(f"w{rng.randrange(20000)}" for _ in range(n))
+    changed = lambda text: " ".join(w if i % 6 else other(1) for i, w in enumerate(text.split(), 1))  # every sixth word is replaced
+    rows = [(i, f"{other(40)} {changed(texts[i])} {other(40)}") for i in range(0, 5000, 10)] + [(i, other(120)) for i in range(1, 5000, 10)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    index = decontaminate.build_index(benchmark, decontaminate.passage_counts(documents))
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.contaminated(documents, index).collect()}
+    reworded = {(i, i) for i in range(0, 5000, 10)}
+    assert len(found & reworded) >= 0.95 * len(reworded) and found <= reworded
+
+
+def test_latent_space_holds_the_strongest_directions(spark):
+    rng = np.random.default_rng(3)
+    topics = [[f"t{k}x{i}" for i in range(30)] for k in range(12)]  # made-up words, few of them shared by topics
+    texts = [" ".join(rng.choice(topics[i % 12], 20).tolist() + [f"u{i % 7}"]) for i in range(600)]
+    items = spark.createDataFrame([(t,) for t in texts], "text string").repartition(5)
+    space = decontaminate._decomposed(items, np.ones(decontaminate.FEATURES, np.float32), 12)
+    names = [decontaminate._features(decontaminate.Texts(pa.array([t])).word_names(41, True)[0]) for t in texts]
+    matrix = np.array([np.bincount(space.row[n], minlength=len(space.words)) for n in names], float)
+    matrix /= np.linalg.norm(matrix, axis=1)[:, None]
+    assert np.allclose(space.words.T @ space.words, np.eye(12), atol=1e-4)
+    best = np.linalg.svd(matrix, compute_uv=False)[:12]
+    assert np.linalg.norm(matrix @ space.words) >= 0.99 * np.linalg.norm(best)
+
+
+def test_leaks_in_odd_tables(spark):
+    item = " ".join(f"w{i}" for i in range(30))  # made up
+    rows = [(1, None, 0), (2, "", 0), (None, item, 1), (3, item, 2), (3, item, 2), (4, "x " * 5000 + item + " y" * 5000, 3)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, item_id long")
+    benchmark = spark.createDataFrame([(7, item), (7, item), (8, None), (9, " ")], "item_id long, text string")
+    leaks = lambda docs, items: decontaminate.contaminated(docs, decontaminate.build_index(items, decontaminate.passage_counts(docs)))
+    found = leaks(documents, benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == {(None, 7), (3, 7), (4, 7)} and len(found) == 8
+    assert leaks(documents.where("false"), benchmark).isEmpty() and leaks(documents, benchmark.where("false")).isEmpty()
+
+
 def test_long_and_short_items(spark):
     items = [" ".join(f"w{i}" for i in range(1500)), "three short words"]  # made up
     filler = lambda n: " ".join(f"v{n}x{i}" for i in range(100))
