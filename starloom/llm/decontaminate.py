@@ -35,7 +35,7 @@ FREQUENT = 256  # words of the space
 RANK = 128  # of the latent space
 SPARE = 16  # further columns that make the decomposition exact enough
 PRODUCTS = 3  # with all parts that the decomposition takes
-CHUNK = 512  # parts that are handled at once
+CHUNK = 256  # parts that are handled at once
 PORTION_PARTS = 1 << 14  # that are searched for at once
 LEAK = "doc_id long, item_id long, cosine double, common double"
 
@@ -251,12 +251,16 @@ def _projected(space: Space, codes: np.ndarray, block: np.ndarray, joined: np.nd
     return latent / np.maximum(np.linalg.norm(latent, axis=1), 1e-6)[:, None]
 
 
-def _candidates(latent: np.ndarray, length: np.ndarray, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, parts: Parts, cosine: float) -> Iterator[tuple[int, int, float]]:
+def _candidates(latent: np.ndarray, length: np.ndarray, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, parts: Parts, space: Space, cosine: float) -> Iterator[tuple[int, int, float]]:
     """Passages and parts that resemble each other, with their cosine.
 
     A short part has a small cosine with a whole passage, even if all of it is there, so its limit is lower.
     """
+    rows = space.row[codes]  # the last column of the table is for words that no part has
     for i in range(0, len(parts.length), CHUNK):
+        table = np.zeros((CHUNK, len(space.words) + 1), np.float32)
+        own = slice(*np.searchsorted(parts.keys, [i * FEATURES, (i + CHUNK) * FEATURES]))
+        table[parts.keys[own] // FEATURES - i, space.row[parts.keys[own] % FEATURES]] = parts.adds[own]
         limit = np.minimum(cosine, HELD * parts.length[i : i + CHUNK] / length[:, None])
         passage, part = np.nonzero(latent @ parts.latent[i : i + CHUNK].T >= BLUR * limit)
         limit, part = limit[passage, part], part + i
@@ -265,9 +269,7 @@ def _candidates(latent: np.ndarray, length: np.ndarray, codes: np.ndarray, start
             size = ends[own] - starts[own]
             pair = np.repeat(np.arange(len(own)), size)
             word = np.arange(len(pair)) - np.repeat(np.cumsum(size) - size, size) + starts[own][pair]
-            keys = of[pair] * FEATURES + codes[word]
-            at = np.minimum(np.searchsorted(parts.keys, keys), len(parts.keys) - 1)
-            near = np.bincount(pair, np.where(parts.keys[at] == keys, parts.adds[at], 0), len(own)) / length[own]
+            near = np.bincount(pair, table[(of - i)[pair], rows[word]], len(own)) / length[own]
             for j in np.flatnonzero(near >= limit[a : a + (1 << 14)]).tolist():
                 yield int(own[j]), int(of[j]), float(near[j])
 
@@ -290,7 +292,7 @@ def _search(batches: Iterator[pa.RecordBatch], items: list[Item], parts: Parts,
         ends[joined] = ends[np.flatnonzero(joined) + 1]
         latent = _projected(space, codes, block, joined)
         best: dict[tuple[int, int], tuple[float, float]] = {}
-        for passage, part, near in _candidates(latent, length, codes, heads, ends, parts, cosine):
+        for passage, part, near in _candidates(latent, length, codes, heads, ends, parts, space, cosine):
             item = items[parts.owner[part]]
             own, key = item.names, (int(owner[passage]), int(parts.owner[part]))
             if len(own) > 2 * STEP and key in best and best[key][0] == 1:
