@@ -36,15 +36,17 @@ def fill_gaps(df: DataFrame, key: str, ordering: Sequence[Column], value_col: st
     groups = ranged.groupBy(_PART, key).agg(F.min_by(value, filled_at).alias("__first"), F.max_by(value, filled_at).alias("__last"))
     parts = Window.partitionBy(key).orderBy(_PART)
     beyond = groups.select(
-        _PART, key,
+        _PART, key, "__first",
         F.last("__last", ignorenulls=True).over(parts.rowsBetween(Window.unboundedPreceding, -1)).alias("__earlier"),
         F.first("__first", ignorenulls=True).over(parts.rowsBetween(1, Window.unboundedFollowing)).alias("__later"),
     )
     rows = Window.partitionBy(_PART, key).orderBy(_POS)
+    # A row without any earlier value takes the group's first one: all values of the group are later than it. A window
+    # over the following rows would read the rest of the group again for every row.
     known = F.coalesce(
         F.last(value, ignorenulls=True).over(rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
         F.col("__earlier"),
-        F.first(value, ignorenulls=True).over(rows.rowsBetween(Window.currentRow, Window.unboundedFollowing)),
+        F.col("__first"),
         F.col("__later"),
     )
     return ranged.join(beyond, [_PART, key]).withColumn(value_col, known).select(df.columns)

@@ -1,6 +1,7 @@
 """Customer versions and facts pointing at them, against a plain reading of the same rules."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,6 +75,14 @@ def test_gaps_take_the_nearest_earlier_value_else_the_nearest_later(spark):
     assert [r.v for r in found] == ["a", "a", "a", "a", "b", "b", None, "c"]
 
 
+def test_filling_reads_no_row_of_a_busy_key_again_for_every_row(spark):
+    table = spark.createDataFrame([(1, t, None if t % 9 else "a") for t in range(50)], "k int, t int, v string")
+    plan = fill_gaps(table, "k", [F.col("t")], "v")._jdf.queryExecution().optimizedPlan().toString()
+    windows = re.findall(r"windowspecdefinition\(.*?specifiedwindowframe\(.*?\)\)", plan)
+    over_rows = [w for w in windows if "__pos" in w]
+    assert over_rows and not [w for w in over_rows if "unboundedfollowing" in w]
+
+
 def test_customer_columns_are_those_the_attributes_need(spark):
     empty = spark.createDataFrame([], ", ".join(f"{c} {'double' if c == 'customer_zipcode' else 'string'}" for c in CUSTOMER_COLUMNS))
     assert len(empty.select(*customer_values()).columns) == 6
