@@ -16,6 +16,8 @@ TIME = "order_date_dateorders"
 CUSTOMER_COLUMNS = [
     "customer_fname", "customer_lname", "customer_segment", "customer_city", "customer_state", "customer_country", "customer_zipcode",
 ]
+# The staged columns that the versions are made of.
+VERSION_COLUMNS = ["customer_id", TIME, "order_item_id", *CUSTOMER_COLUMNS]
 
 
 def customer_versions(staged: DataFrame) -> DataFrame:
@@ -25,7 +27,7 @@ def customer_versions(staged: DataFrame) -> DataFrame:
     have no others. Zip codes are mostly missing, so a NULL zip code is no change: it takes the nearest earlier
     one, else the nearest later one. Other NULLs are values. Of lines with one time, the last counts.
     """
-    lines = staged.filter(F.col("customer_id").isNotNull()).select("customer_id", TIME, "order_item_id", *CUSTOMER_COLUMNS)
+    lines = staged.filter(F.col("customer_id").isNotNull()).select(*VERSION_COLUMNS)
     dated = lines.filter(F.col(TIME).isNotNull())
     undated = lines.filter(F.col(TIME).isNull()).join(dated.select("customer_id").distinct(), "customer_id", "left_anti")
     filled = fill_gaps(dated.unionByName(undated), "customer_id", [F.col(TIME), F.col("order_item_id")], "customer_zipcode")
