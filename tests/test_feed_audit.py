@@ -38,7 +38,10 @@ def test_trend_compares_with_the_month_before_only(spark):
 def test_last_version_is_the_staged_line(spark, sf_small):
     staged = Warehouse.from_export(spark, sf_small).staged
     feed, deliveries = read_order_feed(spark, sf_small), read_feed_deliveries(spark, sf_small)
-    versions = feed_line_versions(staged, feed, deliveries).cache()
+    versions = feed_line_versions(staged, feed, deliveries)
+    # The drop files are parsed once and stored: the plan over them splits no line into fields.
+    assert "regexp_extract_all" not in versions._jdf.queryExecution().optimizedPlan().toString()
+    versions = versions.cache()
     assert versions.where("version > 1 AND size(changed_columns) = 0 OR version = 1 AND size(changed_columns) > 0").isEmpty()
     last = versions.groupBy("order_item_id").agg(F.max("version").alias("version"))
     last = versions.join(last, ["order_item_id", "version"]).select(*staged.columns)
