@@ -28,6 +28,12 @@ LATE_RISK_NUMBERS = ["days_for_shipment_scheduled"]
 FRAUD_CATEGORIES = ["type", "market", "order_region", "customer_segment", "shipping_mode", "department_name"]
 FRAUD_NUMBERS = ["order_item_quantity", "sales", "order_item_discount_rate", "order_item_product_price"]
 
+# The staged columns that the two models read.
+MODEL_COLUMNS = sorted(
+    {"order_item_id", "order_date_dateorders", "late_delivery_risk", "order_status",
+     *LATE_RISK_CATEGORIES, *LATE_RISK_NUMBERS, *FRAUD_CATEGORIES, *FRAUD_NUMBERS} - {"order_month"}
+)
+
 
 @dataclass
 class ScoredLines:
@@ -42,13 +48,14 @@ def with_split(df: DataFrame, key: str = "order_item_id") -> DataFrame:
 
 
 def _pipeline(categories: list[str], numbers: list[str], label: str) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}__ix", handleInvalid="keep") for c in categories]
+    # One indexer for all columns counts their values in a single pass over the lines.
+    indexer = StringIndexer(inputCols=categories, outputCols=[f"{c}__ix" for c in categories], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}__ix" for c in categories], outputCols=[f"{c}__oh" for c in categories],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}__oh" for c in categories] + numbers, outputCol="features",
                                 handleInvalid="keep")
     model = LogisticRegression(featuresCol="features", labelCol=label, maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def _train_and_score(lines: DataFrame, categories: list[str], numbers: list[str], label: str) -> ScoredLines:

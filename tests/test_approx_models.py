@@ -3,10 +3,11 @@
 import os
 
 import pytest
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
 from starloom import jobs
-from starloom.plans.models import held_out_auc, late_delivery_risk_model, suspected_fraud_scoring
+from starloom.plans.models import FRAUD_CATEGORIES, FRAUD_NUMBERS, _pipeline, held_out_auc, late_delivery_risk_model, suspected_fraud_scoring
 from starloom.plans.staging import stage_lines
 from starloom.sources.tables import read_order_lines
 
@@ -65,3 +66,8 @@ def test_models_score_every_line_and_beat_chance(spark, folder):
     fraud = suspected_fraud_scoring(staged)
     assert fraud.scores.filter(F.col("risk").isNull()).count() == 0
     assert held_out_auc(fraud) > 0.5
+
+
+def test_values_of_all_attributes_are_counted_in_one_pass():
+    stages = _pipeline(FRAUD_CATEGORIES, FRAUD_NUMBERS, "is_fraud").getStages()
+    assert [s.getInputCols() for s in stages if isinstance(s, StringIndexer)] == [FRAUD_CATEGORIES]
