@@ -5,7 +5,8 @@ import os
 import pytest
 
 from starloom.plans import feed as feed_plan
-from starloom.sources.tables import read_feed_deliveries, read_order_feed
+from starloom.sources.feed import header_layouts, parse_feed_lines
+from starloom.sources.tables import SOURCE_COLUMN_NAMES, read_feed_deliveries, read_order_feed
 from tests.feed_reference import read_feed, stage
 from tests.oracle import compare, normalized
 
@@ -51,3 +52,12 @@ def test_manifest_reconciliation_matches_sql(spark, feed_case):
     folder, feed, _ = feed_case
     df = feed_plan.feed_manifest_reconciliation(feed, read_feed_deliveries(spark, folder))
     assert not compare(df, folder, feed_plan.FEED_MANIFEST_RECONCILIATION_SQL)
+
+
+def test_names_of_columns_are_looked_up_once_a_file(spark):
+    """The layout gives positions in source order, so lines need no search by name. The file is made up for the test."""
+    feed = spark.createDataFrame([("a.csv", 1, b"Sales,Type,Sales"), ("a.csv", 2, b"1.5,CASH,2.5")], "file_name string, line_no bigint, raw binary")
+    layout = header_layouts(feed).first()["__layout"]
+    assert layout == [{"sales": 1, "type": 2}.get(name) for name in SOURCE_COLUMN_NAMES]
+    line = parse_feed_lines(feed).first()
+    assert (line["type"], line["sales"], line["market"]) == ("CASH", 1.5, None)
