@@ -1,6 +1,7 @@
 """Stored tables that change by whole partitions, several of them in one run.
 
-Every table is partitioned by a whole number, ``part``. A run first writes the new rows of each partition
+Every table is partitioned by a whole number, ``part``. A table with a column ``run`` only grows: it is partitioned
+by that as well, so that a run adds rows and leaves those of earlier runs as they are. A run first writes the new rows of each partition
 that it changes to a folder of its own, then records them as prepared, and only then puts them in
 place by Spark's dynamic partition overwrite. A run that stops before its record has changed nothing; one
 that stops later is put in place again from what it prepared, so no partition stays half replaced.
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 PART = "part"
+RUN = "run"
 
 _PREPARED = "run bigint, table string, path string, parts array<bigint>, columns string"
 
@@ -65,12 +67,19 @@ class StoredTables:
         return self.table(name).where(~F.col(PART).isin(parts)).unionByName(changed)
 
     def prepare(self, name: str, rows: DataFrame, parts: list[int]) -> DataFrame:
-        """Write ``rows`` as the whole new content of the partitions ``parts`` of a table, and read them back."""
+        """Write ``rows`` as the whole new content of the partitions ``parts`` of a table, and read them back.
+
+        Rows with a ``run`` are added to a table that only grows, which takes no ``parts``.
+        """
         path = f"{self.root}/changes/{uuid.uuid4().hex}/{name}"
-        rows.write.partitionBy(PART).parquet(path)
+        rows.write.partitionBy(*self._keys(rows)).parquet(path)
         self._new.append((self.next_run(), name, path, parts, rows.schema.json()))
         return self._read(path, self._new[-1][4])
 
+    @staticmethod
+    def _keys(rows: DataFrame) -> list[str]:
+        return [c for c in (PART, RUN) if c in rows.columns]
+
     def discard(self) -> None:
         """Forget what was prepared and not published."""
         self._new = []
@@ -94,7 +103,7 @@ class StoredTables:
     def _replace(self, name: str, path: str, parts: list[int], columns: str) -> None:
         target = f"{self.root}/tables/{name}"
         rows = self._read(path, columns)
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PART).parquet(target)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*self._keys(rows)).parquet(target)
         # The overwrite only sees partitions with rows; those left without any are emptied here.
         filled = {r[0] for r in rows.select(PART).distinct().collect()}
         for part in set(parts) - filled:

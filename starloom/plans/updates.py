@@ -1,9 +1,10 @@
 """Regular updates of stored tables from delivered drop files, corrections included.
 
-Staged lines are stored in partitions of neighbouring order line ids. A line stays in its partition
-whatever is corrected on it, so a delivery rewrites only the partitions that hold its lines. Every line
-keeps the delivery it came from, and a line gives way only to one from a later delivery; files may
-therefore be picked up in any order, and applying one again changes nothing.
+The staging table stores every version of a line with the delivery it came from, and its readers get the newest one
+of each line. A delivery thus adds its own lines and rewrites none. A line gives way only to one from a later
+delivery; files may therefore be picked up in any order, and applying one again changes nothing. Lines are
+partitioned by neighbouring ids, which corrections never change, so tables made of them are rewritten in the
+partitions that a delivery names only.
 """
 
 from __future__ import annotations
@@ -17,11 +18,11 @@ from pyspark.sql import functions as F
 
 from starloom.operators.checks import DataQualityError
 from starloom.operators.dedup import keep_first
-from starloom.operators.partitioned import PART, StoredTables
+from starloom.operators.partitioned import PART, RUN, StoredTables
 from starloom.plans import incremental, marts, quality
 from starloom.plans.dimensions import GEOGRAPHY_KEY, SHIPPING_KEY, build_dim_date
 from starloom.plans.fact import FACT_COLUMNS, load_fact_orders
-from starloom.plans.warehouse import Warehouse
+from starloom.plans.warehouse import STAR_COLUMNS, Warehouse
 from starloom.session import materialize
 from starloom.sources.tables import STAGED_COLUMNS
 
@@ -29,7 +30,7 @@ LINES_PER_PARTITION = 1_000_000
 # Neighbouring lines that one task writes; adaptive execution joins small slices.
 LINES_PER_SLICE = 10_000
 
-# The delivery a staged line came from; all NULL for the export's lines, which any delivery replaces.
+# The delivery a staged line came from. The export's lines have no time, so any delivery replaces them.
 ORIGIN = {"delivered_at": "timestamp_ntz", "file_name": "string", "line_no": "bigint"}
 
 
@@ -37,11 +38,9 @@ class LineChange(NamedTuple):
     """What the files of one run change in the staged lines."""
 
     parts: list[int]
-    #: The versions before and after of all lines that the files hold.
+    #: All versions, old and new, of the lines that the files hold.
     versions: DataFrame
-    #: All lines of the partitions ``parts`` after the change.
-    lines: DataFrame
-    #: The whole staging table after the change.
+    #: All lines after the change, with their ``part``. They are found anew by each read.
     staged: DataFrame
 
 
@@ -66,29 +65,34 @@ class StagingUpdates:
 
     def current(self) -> DataFrame:
         """The staging table."""
-        return self.tables.table("staging").select(*STAGED_COLUMNS)
+        return self._newest(self.tables.table("staging")).select(*STAGED_COLUMNS)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        """The newest version of each line. Neighbours stay together, as they compress well."""
+        sliced = versions.select("*", self._slice()).repartition("slice")
+        return keep_first(sliced, ["slice", "order_item_id"], [F.col(c).desc_nulls_last() for c in ORIGIN]).drop("slice")
 
     def applied(self) -> DataFrame:
         """The files applied so far, with the number of their run."""
         return self.tables.table("applied").withColumnRenamed(PART, "run")
 
     def start(self, staged: DataFrame) -> None:
-        """Prepare the first version of all tables from the staged export."""
-        origin = [F.lit(None).cast(kind).alias(name) for name, kind in ORIGIN.items()]
-        self._prepare_all("staging", staged.select(*STAGED_COLUMNS, *origin, self.part()).repartition(self._slice()))
+        """Prepare the first version of all tables from the lines of the export."""
+        origin = [(F.col(name) if name in staged.columns else F.lit(None)).cast(kind).alias(name) for name, kind in ORIGIN.items()]
+        self.tables.prepare("staging", staged.select(*STAGED_COLUMNS, *origin, self.part(), self._run()), [])
         self.tables.prepare("applied", staged.sparkSession.createDataFrame([], f"file_name string, delivered_at timestamp_ntz, watermark timestamp_ntz, {PART} bigint"), [])
 
     def derive(self, change: LineChange) -> None:
         """Prepare what changes in tables made of the staged lines."""
 
-    def _prepare_all(self, name: str, rows: DataFrame) -> DataFrame:
-        """Prepare a table as a whole."""
-        return self.tables.prepare(name, rows, [])
+    def _run(self) -> Column:
+        return F.lit(self.tables.next_run()).cast("bigint").alias(RUN)
 
     def run(self, export: DataFrame, feed: DataFrame, deliveries: DataFrame, watermark: dt.datetime | None = None) -> DataFrame:
         """Apply every file that the manifest lists, delivered after ``watermark`` and not applied yet.
 
-        The first run starts from the staged lines of ``export``. Returns the staging table.
+        The first run starts from ``export``: its staged lines, or all its lines with their ``file_name`` and ``line_no``,
+        of which the last counts. Returns the staging table.
         """
         self.tables.discard()
         self.tables.finish()
@@ -108,11 +112,9 @@ class StagingUpdates:
         newest = materialize(newest.select(*STAGED_COLUMNS, *ORIGIN, self.part()), "newest-lines")
         parts = [r[0] for r in newest.select(PART).distinct().collect()]  # at most one number for each partition
         held = self.tables.table("staging").where(F.col(PART).isin(parts))
-        both = held.unionByName(newest).select("*", self._slice()).repartition("slice")
-        rows = keep_first(both, ["slice", "order_item_id"], [F.col(c).desc_nulls_last() for c in ORIGIN]).drop("slice")
-        lines = self.tables.prepare("staging", rows, parts)
         replaced = held.join(newest.select("order_item_id"), "order_item_id", "left_semi").select(newest.columns)
-        self.derive(LineChange(parts, replaced.unionByName(newest), lines, self.tables.upcoming("staging")))
+        self.tables.prepare("staging", newest.select("*", self._run()), [])
+        self.derive(LineChange(parts, replaced.unionByName(newest), self._newest(self.tables.upcoming("staging"))))
         self.tables.prepare("quarantine", broken.withColumn(PART, F.lit(run).cast("bigint")), [run])
         mark = files.agg(F.max("__delivered_at")).first()[0]
         entries = files.select("file_name", F.col("__delivered_at").alias("delivered_at"), F.lit(mark).cast("timestamp_ntz").alias("watermark"), F.lit(run).cast("bigint").alias(PART))
@@ -135,16 +137,21 @@ class WarehouseUpdates(StagingUpdates):
 
     def start(self, staged: DataFrame) -> None:
         super().start(staged)
-        built = Warehouse(self.tables.upcoming("staging"))
+        built = Warehouse(self._star_lines(self._newest(self.tables.upcoming("staging"))))
         built.build_dimensions("dim_date", "dim_customer", "dim_product", "dim_geography", "dim_shipping")
         self._prepare_star(built.staged, {n: getattr(built, n) for n in ("dim_date", "dim_customer", "dim_product", "dim_geography", "dim_shipping")}, None)
 
+    def _star_lines(self, lines: DataFrame) -> DataFrame:
+        """What the warehouse needs of the lines, stored as all its tables read them."""
+        return materialize(lines.select(*STAR_COLUMNS, PART), "star-lines")
+
     def derive(self, change: LineChange) -> None:
+        staged = self._star_lines(change.staged)
         named = change.versions.select("order_date_dateorders", "customer_id", "product_card_id", *GEOGRAPHY_KEY, *SHIPPING_KEY)
         named = materialize(named, "changed-members")
 
         def lines_of(*keys: str) -> DataFrame:
-            return change.staged.join(named.select(*keys).distinct(), list(keys), "left_semi")
+            return staged.join(named.select(*keys).distinct(), list(keys), "left_semi")
 
         merges = {
             "dim_customer": lambda old: incremental.merge_customer_dimension(old, lines_of("customer_id")),
@@ -155,7 +162,7 @@ class WarehouseUpdates(StagingUpdates):
         }
         with ThreadPoolExecutor(len(merges)) as pool:
             merged = dict(zip(merges, pool.map(lambda name: merges[name](self.table(name)), merges), strict=True))
-        self._prepare_star(change.lines, merged, change.parts)
+        self._prepare_star(staged.where(F.col(PART).isin(change.parts)), merged, change.parts)
 
     def _prepare_star(self, lines: DataFrame, dims: dict[str, DataFrame], parts: list[int] | None) -> None:
         """Prepare the dimensions, the facts of ``lines`` and the marts, and check them."""

@@ -161,7 +161,7 @@ class RevenueUpdates(StagingUpdates):
 
     def start(self, staged: DataFrame) -> None:
         super().start(staged)
-        self.tables.prepare("revenue", self._by_month(self.tables.upcoming("staging")), [])
+        self.tables.prepare("revenue", self._by_month(self._newest(self.tables.upcoming("staging"))), [])
 
     def derive(self, change: LineChange) -> None:
         months = [r[0] for r in change.versions.select(self._month()).distinct().collect() if r[0] is not None]

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from starloom.operators.checks import DataQualityError
 from starloom.operators.partitioned import PART, StoredTables
 from starloom.plans.incremental import incremental_staging
+from starloom.plans.staging import export_versions
 from starloom.plans.updates import StagingUpdates, WarehouseUpdates
 from starloom.plans.warehouse import Warehouse
-from starloom.sources.tables import SOURCE_COLUMN_NAMES, read_feed_deliveries, read_order_feed
+from starloom.sources.tables import SOURCE_COLUMN_NAMES, SOURCE_COLUMNS, read_feed_deliveries, read_order_feed
 
 DIMENSIONS = {
     "dim_customer": ("customer_sk", ["customer_id"]),
@@ -151,3 +152,24 @@ def test_emptied_partition_holds_no_rows(spark, workdir):
     assert [r.v for r in tables.upcoming("t").collect()] == ["a"]
     tables.publish()
     assert [r.v for r in tables.table("t").collect()] == ["a"]
+
+
+def test_deliveries_add_lines_and_rewrite_none(spark, given, workdir):
+    wh, feed, deliveries = given
+    job = StagingUpdates(spark, workdir)
+    job.run(wh.staged, feed, deliveries.where("false"))
+    before = {f: at for f, at in modified(workdir).items() if "/staging/" in f}
+    job.run(wh.staged, feed, deliveries)
+    after = modified(workdir)
+    assert before.items() <= after.items()
+    assert same(job.current(), incremental_staging(wh.staged, feed, deliveries))
+
+
+def test_last_line_of_the_export_counts(spark, workdir):
+    """Both lines are made up for the test."""
+    row = dict.fromkeys(SOURCE_COLUMN_NAMES) | {"order_item_id": 7, "source_file": "a.csv"}
+    schema = ", ".join(f"{n} {t}" for n, t in SOURCE_COLUMNS) + ", source_file string, source_line bigint"
+    lines = spark.createDataFrame([tuple((row | {"market": m, "source_line": n}).values()) for m, n in (("new", 10), ("old", 9))], schema)
+    feed = small_file(spark, "none.csv", [{"x": 1}])
+    found = StagingUpdates(spark, workdir).run(export_versions(lines), feed, delivered(spark)).collect()
+    assert [r.market for r in found] == ["new"]
