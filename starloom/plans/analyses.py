@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -124,28 +126,47 @@ def lines_in_transit_by_day(lines: DataFrame, dim_date: DataFrame) -> DataFrame:
     )
 
 
+_TIME_LEVELS = {"all": [], "year": ["year"], "month": ["year", "month"]}
+_PLACE_LEVELS = {"all": [], "market": ["market"], "region": ["market", "order_region"]}
+_FINEST = ["year", "month", "market", "order_region"]
+
+
+def _subtotal_groups(cells: Column) -> Column:
+    """The groups of all nine combinations of levels that an array of months and regions falls into, each once."""
+    def groups(time: str, place: str) -> Column:
+        shown = _TIME_LEVELS[time] + _PLACE_LEVELS[place]
+        names = [F.lit(time).alias("time_level"), F.lit(place).alias("place_level")]
+        value = lambda cell, c: (cell[c] if c in shown else F.when(F.lit(False), cell[c])).alias(c)
+        return F.array_distinct(F.transform(cells, lambda cell: F.struct(*names, *[value(cell, c) for c in _FINEST])))
+
+    return F.flatten(F.array(*[groups(t, p) for t in _TIME_LEVELS for p in _PLACE_LEVELS]))
+
+
 def revenue_subtotals(fact: DataFrame, dim_date: DataFrame, dim_geography: DataFrame) -> DataFrame:
     """Revenue by all, year or month and by all, market or region, with orders and customers counted anew on each level.
 
-    ``time_level`` and ``place_level`` tell a subtotal's NULL from a missing market. Lines of one order are added up
-    before they are repeated for the nine combinations of levels.
+    ``time_level`` and ``place_level`` tell a subtotal's NULL from a missing market. The months and regions of each order
+    and each customer are brought together first. It then counts once in every group they fall into, so no task
+    has to remember which ones it has counted.
     """
     joined = fact.join(dim_date.select("date_id", "year", "month"), "date_id").join(dim_geography.select("geography_id", "market", "order_region"), "geography_id")
-    orders = joined.groupBy("year", "month", "market", "order_region", "order_id", "customer_sk").agg(
-        F.count(F.lit(1)).alias("lines"), exact_sum("sales", 2).alias("sales"), exact_sum("profit", 2).alias("profit")
-    )
-    times, places = [[], ["year"], ["year", "month"]], [[], ["market"], ["market", "order_region"]]
-    sets = [[F.col(c) for c in t + p] for t in times for p in places]
-    level = lambda fine, coarse, names: F.when(F.grouping(fine) == 0, names[2]).when(F.grouping(coarse) == 0, names[1]).otherwise(names[0])
-    return orders.groupingSets(sets, "year", "month", "market", "order_region").agg(
-        level("month", "year", ("all", "year", "month")).alias("time_level"),
-        level("order_region", "market", ("all", "market", "region")).alias("place_level"),
-        F.count_distinct("order_id").alias("total_orders"),
-        F.count_distinct("customer_sk").alias("total_customers"),
+    lines = materialize(joined.select(*_FINEST, "order_id", "customer_sk", "sales", "profit"), "revenue-lines")
+    group = ["time_level", "place_level", *_FINEST]
+
+    def counted(key: str, name: str) -> DataFrame:
+        cells = lines.where(F.col(key).isNotNull()).groupBy(key).agg(F.collect_set(F.struct(*_FINEST)).alias("cells"))
+        return cells.select(F.inline(_subtotal_groups(F.col("cells")))).groupBy(*group).agg(F.count(F.lit(1)).alias(name))
+
+    sums = lines.groupBy(*_FINEST).agg(F.count(F.lit(1)).alias("lines"), exact_sum("sales", 2).alias("sales"), exact_sum("profit", 2).alias("profit"))
+    sums = sums.select("lines", "sales", "profit", F.inline(_subtotal_groups(F.array(F.struct(*_FINEST)))))
+    parts = [sums, counted("order_id", "orders"), counted("customer_sk", "customers")]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).groupBy(*group).agg(
+        F.coalesce(F.sum("orders"), F.lit(0)).alias("total_orders"),
+        F.coalesce(F.sum("customers"), F.lit(0)).alias("total_customers"),
         F.sum("lines").alias("total_line_items"),
         F.sum("sales").cast("decimal(38,2)").alias("total_revenue"),
         F.sum("profit").cast("decimal(38,2)").alias("total_profit"),
-    ).select("time_level", "place_level", "year", "month", "market", "order_region", "total_orders", "total_customers", "total_line_items", "total_revenue", "total_profit")
+    )
 
 
 def customer_purchase_sessions(lines: DataFrame, pause_days: int = 30) -> DataFrame:

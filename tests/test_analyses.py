@@ -144,3 +144,8 @@ def test_customers_who_return_by_month_of_their_first_order(spark, sold):
     assert sum(r.revenue for r in whole) == sum(cents(r.sales) for r in dated)
     assert sum(r.cohort_customers for r in whole if r.months_since == 0) == len({r.customer_id for r in dated})
     assert analyses.customer_retention_cohorts(table.where("false")).isEmpty()
+
+
+def test_subtotals_do_not_repeat_lines_for_their_levels(wh):
+    found = analyses.revenue_subtotals(wh.fact, wh.dim_date, wh.dim_geography)
+    assert "Expand" not in found._jdf.queryExecution().toString()
