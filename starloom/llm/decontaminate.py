@@ -146,17 +146,28 @@ def _parts(names: np.ndarray) -> list[np.ndarray]:
     return np.array_split(names, -(-len(names) // (2 * STEP)))
 
 
-def _product(items: DataFrame, weights: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _used_features(items: DataFrame) -> np.ndarray:
+    """The hashed words that occur in the items."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        used = np.zeros(FEATURES, bool)
+        for _, texts in grouped(batches, "text"):
+            used[_features(texts.word_names(41, fold_case=True)[0])] = True
+        yield pa.RecordBatch.from_pydict({"feature": np.flatnonzero(used)})
+
+    return np.sort(np.array([r[0] for r in items.select("text").mapInArrow(run, "feature long").distinct().collect()], np.int64))
+
+
+def _product(items: DataFrame, weights: np.ndarray, place: np.ndarray, right: np.ndarray) -> np.ndarray:
     """``A.T @ A @ right`` for the matrix ``A`` of all parts by hashed words, each part of length one.
 
-    Each task adds up its own parts; the sums travel in slices of rows and are added up again by slice. Their size depends on
-    the numbers of hashed words and columns only.
+    ``right`` has rows for the words of the items only, and ``place`` gives the row of each hashed word. Each task adds up its
+    own parts; the sums travel in slices of rows and are added up again by slice.
     """
     context, width, rows = items.sparkSession.sparkContext, right.shape[1], 256
-    shared = context.broadcast((weights, right))
+    shared = context.broadcast((weights, place, right))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, right = shared.value
+        weights, place, right = shared.value
         total = np.zeros(right.shape, np.float32)
         for _, texts in grouped(batches, "text"):
             names, bounds = texts.word_names(41, fold_case=True)
@@ -167,7 +178,7 @@ def _product(items: DataFrame, weights: np.ndarray, right: np.ndarray) -> np.nda
                 matrix = np.zeros((of[-1] + 1, len(some)), np.float32)
                 np.add.at(matrix, (of, column), weights[some[column]])
                 matrix /= np.linalg.norm(matrix, axis=1)[:, None]
-                total[some] += matrix.T @ (matrix @ right[some])
+                total[place[some]] += matrix.T @ (matrix @ right[place[some]])
         for i in np.unique(np.flatnonzero(total.any(axis=1)) // rows).tolist():
             yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "sums": [total[i * rows : (i + 1) * rows].tobytes()]})
 
@@ -180,7 +191,7 @@ def _product(items: DataFrame, weights: np.ndarray, right: np.ndarray) -> np.nda
             yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "sums": [sums.tobytes()]})
 
     schema = "slice int, sums binary"
-    result = np.zeros((FEATURES, width), np.float32)
+    result = np.zeros(right.shape, np.float32)
     for row in items.select("text").mapInArrow(multiply, schema).repartition("slice").mapInArrow(add_up, schema).toLocalIterator():
         result[row["slice"] * rows : (row["slice"] + 1) * rows] = np.frombuffer(row["sums"], np.float32).reshape(-1, width)
     shared.destroy()
@@ -193,20 +204,21 @@ def _decomposed(items: DataFrame, weights: np.ndarray, rank: int) -> Space:
     Each product with all parts draws random columns closer to the strongest directions. The last one also gives
     the singular values within the plane that they span.
     """
-    right = np.random.default_rng(7).standard_normal((FEATURES, rank + SPARE), np.float32)
-    drawn = _product(items, weights, right)
-    some = np.flatnonzero(drawn.any(axis=1))
+    some = _used_features(items)
     some = some[np.argsort(weights[some], kind="stable")]  # frequent words first
     row = np.full(FEATURES, -1, np.int32)
     row[some] = np.arange(len(some))
     if not len(some):
         return Space(row, np.zeros((0, 1), np.float32))
+    random, right = np.random.default_rng(7), np.zeros((len(some), rank + SPARE), np.float32)
+    for i in range(0, FEATURES, CHUNK):  # the same numbers for a word whatever other words there are
+        own = np.flatnonzero(row[i : i + CHUNK] >= 0)
+        right[row[i + own]] = random.standard_normal((CHUNK, rank + SPARE), np.float32)[own]
+    drawn = _product(items, weights, row, right)
     for _ in range(PRODUCTS - 1):
-        plane = np.linalg.qr(drawn[some].astype(np.float64))[0]
-        right = np.zeros((FEATURES, plane.shape[1]), np.float32)
-        right[some] = plane
-        drawn = _product(items, weights, right)
-    squares, turn = np.linalg.eigh(plane.T @ drawn[some])
+        plane = np.linalg.qr(drawn.astype(np.float64))[0]
+        drawn = _product(items, weights, row, plane.astype(np.float32))
+    squares, turn = np.linalg.eigh(plane.T @ drawn)
     strong = np.flatnonzero(squares > 1e-5 * squares[-1])[-rank:]
     return Space(row, (plane @ turn[:, strong] * weights[some, None]).astype(np.float32))
 

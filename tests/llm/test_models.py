@@ -119,3 +119,11 @@ def test_quality_separates_labelled_documents(spark, documents, data_root):
     held_out = scored.join(labels.where("doc_id % 3 = 0").select("doc_id", good.alias("good")).dropna(), "doc_id").groupBy("good").agg(F.avg(F.col("kept").cast("int"))).collect()
     shares = {r[0]: r[1] for r in held_out}
     assert shares[True] > 0.95 and shares[False] < 0.5
+
+
+def test_space_is_fitted_on_the_words_of_the_benchmark_only(spark, monkeypatch):
+    """The items are made up for the test."""
+    items, rows, product = spark.createDataFrame([("one two three",), ("three four",)], "text string"), [], decontaminate._product
+    monkeypatch.setattr(decontaminate, "_product", lambda *given: rows.append(len(given[-1])) or product(*given))
+    decontaminate._decomposed(items, np.ones(decontaminate.FEATURES, np.float32), 4)
+    assert set(rows) == {4}
