@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -149,9 +150,10 @@ def refresh_marts(
         "mart_product_profitability": (marts.mart_product_profitability(fact_table, dim_product), "total_orders"),
         "mart_monthly_revenue": (marts.mart_monthly_revenue(fact_table, dim_date, dim_geography), "total_line_items"),
     }
+    with ThreadPoolExecutor(len(built)) as pool:
+        list(pool.map(lambda name: built[name][0].write.mode("errorifexists").parquet(f"{base}/{name}"), built))
     summaries = []
-    for name, (df, lines_col) in built.items():
-        df.write.mode("errorifexists").parquet(f"{base}/{name}")
+    for name, (_, lines_col) in built.items():
         stored = spark.read.parquet(f"{base}/{name}")
         summaries.append(stored.agg(
             F.lit(version).alias("version"),
