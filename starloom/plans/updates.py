@@ -2,8 +2,8 @@
 
 The staging table stores every version of a line with the delivery it came from, and its readers get the newest one
 of each line. A delivery thus adds its own lines and rewrites none. A line gives way only to one from a later
-delivery; files may therefore be picked up in any order, and applying one again changes nothing. Lines are
-partitioned by neighbouring ids, which corrections never change, so tables made of them are rewritten in the
+delivery; files may therefore be picked up in any order, and applying one again changes nothing. Tables made of the
+lines are partitioned by neighbouring line ids, which corrections never change, so they are rewritten in the
 partitions that a delivery names only.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.checks import DataQualityError
 from starloom.operators.dedup import keep_first
-from starloom.operators.partitioned import PART, RUN, StoredTables
+from starloom.operators.partitioned import PART, StoredTables
 from starloom.plans import incremental, marts, quality
 from starloom.plans.dimensions import GEOGRAPHY_KEY, SHIPPING_KEY, build_dim_date
 from starloom.plans.fact import FACT_COLUMNS, load_fact_orders
@@ -70,7 +70,8 @@ class StagingUpdates:
     def _newest(self, versions: DataFrame) -> DataFrame:
         """The newest version of each line. Neighbours stay together, as they compress well."""
         sliced = versions.select("*", self._slice()).repartition("slice")
-        return keep_first(sliced, ["slice", "order_item_id"], [F.col(c).desc_nulls_last() for c in ORIGIN]).drop("slice")
+        newest = keep_first(sliced, ["slice", "order_item_id"], [F.col(c).desc_nulls_last() for c in ORIGIN])
+        return newest.drop("slice").select("*", self.part())
 
     def applied(self) -> DataFrame:
         """The files applied so far, with the number of their run."""
@@ -79,15 +80,12 @@ class StagingUpdates:
     def start(self, staged: DataFrame) -> None:
         """Prepare the first version of all tables from the lines of the export."""
         origin = [(F.col(name) if name in staged.columns else F.lit(None)).cast(kind).alias(name) for name, kind in ORIGIN.items()]
-        self.tables.prepare("staging", staged.select(*STAGED_COLUMNS, *origin, self.part(), self._run()), [])
+        self.tables.add("staging", staged.select(*STAGED_COLUMNS, *origin))
         self.tables.prepare("applied", staged.sparkSession.createDataFrame([], f"file_name string, delivered_at timestamp_ntz, watermark timestamp_ntz, {PART} bigint"), [])
 
     def derive(self, change: LineChange) -> None:
         """Prepare what changes in tables made of the staged lines."""
 
-    def _run(self) -> Column:
-        return F.lit(self.tables.next_run()).cast("bigint").alias(RUN)
-
     def run(self, export: DataFrame, feed: DataFrame, deliveries: DataFrame, watermark: dt.datetime | None = None) -> DataFrame:
         """Apply every file that the manifest lists, delivered after ``watermark`` and not applied yet.
 
@@ -109,18 +107,17 @@ class StagingUpdates:
         run = self.tables.next_run()
         good, broken, parsed = incremental.file_lines(feed, files, persist=True)
         newest = incremental.latest_file_versions(good).withColumnRenamed("__delivered_at", "delivered_at")
-        newest = materialize(newest.select(*STAGED_COLUMNS, *ORIGIN, self.part()), "newest-lines")
-        parts = [r[0] for r in newest.select(PART).distinct().collect()]  # at most one number for each partition
-        held = self.tables.table("staging").where(F.col(PART).isin(parts))
+        held = self.tables.table("staging")
+        newest = self.tables.add("staging", newest.select(*STAGED_COLUMNS, *ORIGIN))
+        self.tables.prepare("quarantine", broken.withColumn(PART, F.lit(run).cast("bigint")), [run])
+        parsed.unpersist()  # the steps below need the memory
+        parts = [r[0] for r in newest.select(self.part()).distinct().collect()]  # at most one number for each partition
         replaced = held.join(newest.select("order_item_id"), "order_item_id", "left_semi").select(newest.columns)
-        self.tables.prepare("staging", newest.select("*", self._run()), [])
         self.derive(LineChange(parts, replaced.unionByName(newest), self._newest(self.tables.upcoming("staging"))))
-        self.tables.prepare("quarantine", broken.withColumn(PART, F.lit(run).cast("bigint")), [run])
         mark = files.agg(F.max("__delivered_at")).first()[0]
         entries = files.select("file_name", F.col("__delivered_at").alias("delivered_at"), F.lit(mark).cast("timestamp_ntz").alias("watermark"), F.lit(run).cast("bigint").alias(PART))
         self.tables.prepare("applied", entries, [run])
         self.tables.publish()
-        parsed.unpersist()
 
 
 class WarehouseUpdates(StagingUpdates):

@@ -3,12 +3,13 @@
 import datetime as dt
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.checks import DataQualityError
 from starloom.operators.partitioned import PART, StoredTables
-from starloom.plans.incremental import incremental_staging
+from starloom.plans.incremental import incremental_staging, newest_lines
 from starloom.plans.staging import export_versions
 from starloom.plans.updates import StagingUpdates, WarehouseUpdates
 from starloom.plans.warehouse import Warehouse
@@ -165,6 +166,37 @@ def test_deliveries_add_lines_and_rewrite_none(spark, given, workdir):
     assert same(job.current(), incremental_staging(wh.staged, feed, deliveries))
 
 
+def staged_rows(root):
+    """Rows of every stored file of staged lines."""
+    paths = [os.path.join(d, f) for d, _, fs in os.walk(root) for f in fs if "/staging" in d and f.endswith("parquet")]
+    return {p: pq.read_metadata(p).num_rows for p in paths}
+
+
+def test_staged_lines_are_written_once(spark, given, workdir):
+    wh, feed, deliveries = given
+    job = StagingUpdates(spark, workdir)
+    job.run(wh.staged, feed, deliveries.where("false"))
+    before = staged_rows(workdir)
+    assert sum(before.values()) == wh.staged.count()
+    job.run(wh.staged, feed, deliveries)
+    after = staged_rows(workdir)
+    assert before.items() <= after.items()
+    assert sum(after.values()) - sum(before.values()) == newest_lines(feed, deliveries).count()
+
+
+def test_parsed_files_leave_the_memory_before_tables_are_derived(spark, given, workdir):
+    wh, feed, deliveries = given
+    cached = lambda: spark.sparkContext._jsc.getPersistentRDDs().size()
+    before, during = cached(), []
+
+    class Watched(StagingUpdates):
+        def derive(self, change):
+            during.append(cached())
+
+    Watched(spark, workdir).run(wh.staged, feed, deliveries)
+    assert during == [before]
+
+
 def test_last_line_of_the_export_counts(spark, workdir):
     """Both lines are made up for the test."""
     row = dict.fromkeys(SOURCE_COLUMN_NAMES) | {"order_item_id": 7, "source_file": "a.csv"}
