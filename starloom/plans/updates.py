@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.checks import DataQualityError
-from starloom.operators.dedup import keep_first
+from starloom.operators.dedup import keep_first, part_repeated
 from starloom.operators.partitioned import PART, StoredTables
 from starloom.plans import incremental, marts, quality
 from starloom.plans.dimensions import GEOGRAPHY_KEY, SHIPPING_KEY, build_dim_date
@@ -68,10 +68,14 @@ class StagingUpdates:
         return self._newest(self.tables.table("staging")).select(*STAGED_COLUMNS)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        """The newest version of each line. Neighbours stay together, as they compress well."""
-        sliced = versions.select("*", self._slice()).repartition("slice")
+        """The newest version of each line. Lines with a single version stay where they are stored.
+
+        Neighbours among the others stay together, as they compress well.
+        """
+        single, several = part_repeated(versions, "order_item_id")
+        sliced = several.select("*", self._slice()).repartition("slice")
         newest = keep_first(sliced, ["slice", "order_item_id"], [F.col(c).desc_nulls_last() for c in ORIGIN])
-        return newest.drop("slice").select("*", self.part())
+        return single.unionByName(newest.drop("slice")).select("*", self.part())
 
     def applied(self) -> DataFrame:
         """The files applied so far, with the number of their run."""

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.operators.checks import DataQualityError
+from starloom.operators.dedup import part_repeated
 from starloom.operators.partitioned import PART, StoredTables
 from starloom.plans.incremental import incremental_staging, newest_lines
 from starloom.plans.staging import export_versions
@@ -197,6 +198,29 @@ def test_parsed_files_leave_the_memory_before_tables_are_derived(spark, given, w
     assert during == [before]
 
 
+def test_only_lines_with_several_versions_are_shuffled(spark, given, workdir):
+    wh, feed, deliveries = given
+    job = StagingUpdates(spark, workdir)
+    job.run(wh.staged, feed, deliveries)
+    versions = job.tables.table("staging")
+    single, several = part_repeated(versions, "order_item_id")
+    repeated = versions.groupBy("order_item_id").count().where("count > 1")
+    assert single.join(repeated, "order_item_id", "left_semi").isEmpty()
+    assert 0 < several.count() < versions.count() / 4
+    assert single.unionByName(several).count() == versions.count()
+    # Whole lines are dealt out by slice, and only those that are marked as repeated.
+    plan = job.current()._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    dealt = next(i for i, line in enumerate(plan) if "RepartitionByExpression" in line)
+    assert any("Filter" in line and "getbit" in line for line in plan[dealt:])
+
+
+def test_missing_keys_are_parted_like_others(spark):
+    rows = [(None, "a"), (None, "b"), (1, "c"), (2, "d"), (2, "e")]
+    single, several = part_repeated(spark.createDataFrame(rows, "k bigint, v string"), "k")
+    assert [r.v for r in single.collect()] == ["c"]
+    assert sorted(r.v for r in several.collect()) == ["a", "b", "d", "e"]
+
+
 def test_last_line_of_the_export_counts(spark, workdir):
     """Both lines are made up for the test."""
     row = dict.fromkeys(SOURCE_COLUMN_NAMES) | {"order_item_id": 7, "source_file": "a.csv"}
